@@ -27,11 +27,11 @@ PROGRAM_MARK = ",FN"
 RE_TOOL = r"T([0-9]+)"
 RE_COUNTER = r"NU([0-9]+)"
 # A plain decimal number with optional sign, fraction and exponent.
-RE_DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
-RE_INTEGER = r"^ *[+-]?[0-9]+ *$"
+RE_DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+RE_INTEGER = r"^ *[+-]?[0-9]+ *\z"
 # Error payloads may start with a controller date stamp 'dd/MM/yy HH:mm:ss '.
 RE_ERROR_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} "
-RE_ALARM_CODE = r";\s*([0-9]+)\s*$"
+RE_ALARM_CODE = r";\s*([0-9]+)\s*\z"
 
 
 def _col(c) -> Column:

@@ -16,6 +16,7 @@ from spindlewise.functions import durations as du
 from spindlewise.operators.asof import asof_label
 from spindlewise.plans.common import MACHINE, SGT_ORDER, machine_sequence
 from spindlewise.plans.cycles import staged_for
+from spindlewise.plans.staging import STAGED_READINGS_SQL
 
 # Mode tokens by machine state: waiting (state code 6) and stopping (state code 1).
 WAITING_MODES = ["MOWAIT", "MOIDLE"]
@@ -88,3 +89,39 @@ def alarm_report(staged: DataFrame, chunk_seconds: int) -> DataFrame:
 def alarm_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     staged, width = staged_for(spark, data_dir, d.STATUS, d.ERROR)
     return alarm_report(staged, width)
+
+
+# ---- DuckDB SQL stating the same results, used to cross-check the job ------------------
+
+_SGT_ORDER_SQL = ("timestamp_sgt, timestamp_utc, value NULLS FIRST, ingested_at, "
+                  "status NULLS FIRST, pointname NULLS FIRST")
+
+# Segments with plain windows; the alarm is found by an inequality join and a top-1.
+ALARM_REPORT_SQL = f"""
+WITH st AS (SELECT * FROM ({STAGED_READINGS_SQL}) s),
+m AS (SELECT *, lag(machine_mode) OVER (PARTITION BY monitor_machineno ORDER BY {_SGT_ORDER_SQL}) AS prev_state
+      FROM st WHERE opctag = 'Status' AND machine_mode IS NOT NULL),
+k AS (SELECT * FROM m WHERE machine_mode IN ('MOWAIT', 'MOIDLE', 'MOSTOP', 'MOALAM')
+                        AND machine_mode IS DISTINCT FROM prev_state),
+seg AS (SELECT *, lead(timestamp_sgt) OVER (PARTITION BY monitor_machineno ORDER BY {_SGT_ORDER_SQL}) AS alarm_end,
+               row_number() OVER () AS seg_id FROM k),
+al AS (SELECT monitor_machineno, timestamp_sgt, timestamp_utc, value, alarm_alarmcode, alarm_content
+       FROM st WHERE opctag = 'Error' AND alarm_alarmcode IS NOT NULL),
+j AS (SELECT seg.*, al.alarm_alarmcode AS code, al.alarm_content AS msg,
+             row_number() OVER (PARTITION BY seg.seg_id ORDER BY al.timestamp_utc DESC, al.value DESC) AS rn
+      FROM seg JOIN al ON seg.monitor_machineno IS NOT DISTINCT FROM al.monitor_machineno
+                      AND al.timestamp_sgt <= seg.timestamp_sgt),
+r AS (SELECT *, CAST(round(date_diff('microsecond', timestamp_sgt, alarm_end) / 1000000.0) AS INTEGER) AS dur
+      FROM j WHERE rn = 1)
+SELECT CAST(timestamp_sgt AS DATE) AS alarm_day, monitor_machineno AS machine_code,
+       substr(CAST(code AS VARCHAR), 1, 6) AS alarm_code, msg AS alarm_msg,
+       timestamp_sgt AS alarm_start, alarm_end,
+       CAST(CASE WHEN machine_mode IN ('MOWAIT', 'MOIDLE') AND alarm_end IS NOT NULL THEN dur ELSE 0 END AS INTEGER)
+         AS alarm_waitingtime,
+       CAST(CASE WHEN machine_mode IN ('MOSTOP', 'MOALAM') AND alarm_end IS NOT NULL THEN dur ELSE 0 END AS INTEGER)
+         AS alarm_stoppingtime,
+       CAST(CASE WHEN machine_mode IN ('MOWAIT', 'MOIDLE') THEN 6 ELSE 1 END AS INTEGER) AS alarm_machinestate,
+       CASE WHEN alarm_end IS NULL THEN 'T' ELSE 'F' END AS alarm_continue,
+       dur AS duration_s, monitor_program, prev_state
+FROM r
+"""

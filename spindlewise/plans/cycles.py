@@ -17,7 +17,7 @@ from spindlewise.functions import decode as d
 from spindlewise.functions import durations as du
 from spindlewise.plans.common import (MACHINE, UTC_ORDER, chunk_seconds_for,
                                       machine_sequence)
-from spindlewise.plans.staging import staged_readings, tag_filter
+from spindlewise.plans.staging import STAGED_READINGS_SQL, staged_readings, tag_filter
 from spindlewise.sources.tables import tag_log
 
 CYCLE_COLUMNS = [
@@ -99,3 +99,43 @@ def production_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_deltas_job(spark: SparkSession, data_dir: str) -> DataFrame:
     staged, width = staged_for(spark, data_dir, d.TOOLS)
     return counter_deltas(staged, width)
+
+
+# ---- DuckDB SQL stating the same results, used to cross-check the jobs ------------------
+
+_UTC_ORDER_SQL = ("timestamp_utc, value NULLS FIRST, ingested_at, timestamp_sgt, "
+                  "status NULLS FIRST, pointname NULLS FIRST")
+
+# Cycles with plain per-machine windows.
+PRODUCTION_CYCLES_SQL = f"""
+WITH st AS (SELECT * FROM ({STAGED_READINGS_SQL}) s
+            WHERE opctag = 'Status' AND monitor_progress IS NOT NULL),
+f AS (SELECT *, lag(monitor_progress) OVER (PARTITION BY monitor_machineno
+                 ORDER BY {_UTC_ORDER_SQL}) AS prev_p FROM st),
+g AS (SELECT *, sum(CASE WHEN monitor_progress > 0 AND (prev_p IS NULL OR prev_p = 0) THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY monitor_machineno ORDER BY {_UTC_ORDER_SQL}
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cid FROM f),
+c AS (SELECT monitor_machineno, cid, min(timestamp_sgt) AS s, max(monitor_program) AS p
+      FROM g WHERE cid > 0 GROUP BY monitor_machineno, cid),
+e AS (SELECT *, lead(s) OVER (PARTITION BY monitor_machineno ORDER BY s, cid) AS en FROM c),
+d AS (SELECT *, CAST(round(date_diff('microsecond', s, en) / 1000000.0) AS INTEGER) AS dur FROM e)
+SELECT CAST(s AS DATE) AS production_day, monitor_machineno, p AS monitor_program,
+       s AS cycle_start_sgt, en AS cycle_end_sgt, dur AS cycle_duration_s,
+       CAST(CAST((dur * 100 + 30) // 60 AS DECIMAL(18,2)) * 0.01 AS DECIMAL(18,2)) AS cycle_duration_mins,
+       CAST(CAST((dur * 100 + 1800) // 3600 AS DECIMAL(18,2)) * 0.01 AS DECIMAL(18,2)) AS cycle_duration_hrs,
+       en IS NOT NULL AS production_hitscountfinish, en IS NOT NULL AS production_endtimefinish,
+       CAST(cid AS BIGINT) AS production_cycle_id
+FROM d WHERE dur IS NULL OR dur >= 0
+"""
+
+COUNTER_DELTAS_SQL = f"""
+WITH t AS (SELECT * FROM ({STAGED_READINGS_SQL}) s WHERE opctag = 'Tools' AND monitor_nu > 0),
+w AS (SELECT *, lag(monitor_nu) OVER (PARTITION BY monitor_machineno ORDER BY {_UTC_ORDER_SQL}) AS prev_nu,
+             lead(timestamp_sgt) OVER (PARTITION BY monitor_machineno ORDER BY {_UTC_ORDER_SQL}) AS ts_end
+      FROM t)
+SELECT monitor_machineno, CAST(timestamp_sgt AS DATE) AS production_day, timestamp_sgt AS ts_start,
+       ts_end, monitor_nu AS nu, prev_nu,
+       CAST(CASE WHEN prev_nu IS NULL OR monitor_nu <= prev_nu THEN 0 ELSE monitor_nu - prev_nu END
+            AS INTEGER) AS nu_delta
+FROM w
+"""

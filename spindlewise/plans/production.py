@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from spindlewise.functions import decode as d
 from spindlewise.operators.asof import asof_label
-from spindlewise.plans.alarms import alarm_report
+from spindlewise.plans.alarms import ALARM_REPORT_SQL, alarm_report
 from spindlewise.plans.common import MACHINE
-from spindlewise.plans.cycles import counter_deltas, production_cycles, staged_for
+from spindlewise.plans.cycles import (COUNTER_DELTAS_SQL, PRODUCTION_CYCLES_SQL, counter_deltas,
+                                      production_cycles, staged_for)
 
 PRODUCTION_COLUMNS = [
     "production_day", "production_machineno", "production_progname", "production_starttime",
@@ -120,3 +121,36 @@ def production_report_from_staged(staged: DataFrame, chunk_seconds: int) -> Data
 def production_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     staged, width = staged_for(spark, data_dir, d.STATUS, d.TOOLS, d.ERROR)
     return production_report_from_staged(staged, width)
+
+
+# ---- DuckDB SQL stating the same result, used to cross-check the job -------------------
+
+# Hits and alarms attached by plain inequality joins on each cycle's range.
+PRODUCTION_REPORT_SQL = f"""
+WITH cyc AS ({PRODUCTION_CYCLES_SQL}),
+del AS ({COUNTER_DELTAS_SQL}),
+alm AS ({ALARM_REPORT_SQL}),
+hits AS (SELECT c.monitor_machineno AS m, c.production_cycle_id AS id, sum(d.nu_delta) AS h
+         FROM cyc c JOIN del d ON c.monitor_machineno IS NOT DISTINCT FROM d.monitor_machineno
+          AND d.ts_start >= c.cycle_start_sgt AND (c.cycle_end_sgt IS NULL OR d.ts_start < c.cycle_end_sgt)
+         GROUP BY 1, 2),
+al AS (SELECT c.monitor_machineno AS m, c.production_cycle_id AS id, sum(a.alarm_waitingtime) AS w,
+              sum(a.alarm_stoppingtime) AS s, count(*) AS n
+       FROM cyc c JOIN alm a ON c.monitor_machineno IS NOT DISTINCT FROM a.machine_code
+        AND a.alarm_start >= c.cycle_start_sgt
+        AND (c.cycle_end_sgt IS NULL OR (a.alarm_end IS NOT NULL AND a.alarm_end <= c.cycle_end_sgt))
+       GROUP BY 1, 2)
+SELECT c.production_day, substr(c.monitor_machineno, 1, 20) AS production_machineno,
+       substr(c.monitor_program, 1, 50) AS production_progname,
+       c.cycle_start_sgt AS production_starttime, c.cycle_end_sgt AS production_endtime,
+       CAST(coalesce(h.h, 0) AS INTEGER) AS production_hitscount,
+       CAST(c.cycle_duration_s - coalesce(al.w, 0) - coalesce(al.s, 0) AS BIGINT) AS production_processtime,
+       CAST(coalesce(al.w, 0) AS INTEGER) AS production_waitiingtime,
+       CAST(coalesce(al.s, 0) AS INTEGER) AS production_stoppingtime,
+       CAST(greatest(coalesce(al.n, 0), 1) AS INTEGER) AS production_alarmcount,
+       c.production_hitscountfinish, c.production_endtimefinish,
+       c.cycle_end_sgt AS production_timelog
+FROM cyc c
+LEFT JOIN hits h ON c.monitor_machineno IS NOT DISTINCT FROM h.m AND c.production_cycle_id = h.id
+LEFT JOIN al ON c.monitor_machineno IS NOT DISTINCT FROM al.m AND c.production_cycle_id = al.id
+"""

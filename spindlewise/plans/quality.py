@@ -14,13 +14,14 @@ from spindlewise.functions import decode as d
 from spindlewise.operators import checks as q
 from spindlewise.plans.alarms import alarm_report
 from spindlewise.plans.common import DEFAULT_AS_OF, MACHINE, chunk_seconds_for
-from spindlewise.plans.cycles import counter_deltas, production_cycles, staged_for
+from spindlewise.plans.cycles import (PRODUCTION_CYCLES_SQL, counter_deltas, production_cycles,
+                                      staged_for)
 from spindlewise.plans.production import production_report
 from spindlewise.plans.snapshot import fleet_snapshot
-from spindlewise.plans.staging import decode_status, staged_readings
+from spindlewise.plans.staging import (DECODE_STATUS_SQL, STAGED_READINGS_SQL, decode_status,
+                                       publish_and_read, staged_readings)
 from spindlewise.plans.utilization import utilization_report
-from spindlewise.session import output_dir
-from spindlewise.sources.tables import TAG_LOG_COLUMNS, publish_table, read_table, tag_log
+from spindlewise.sources.tables import TAG_LOG_COLUMNS, read_table, tag_log
 
 # Placeholder payloads that controllers send instead of a reading.
 DEFAULT_DENY = ["n/a", "NaN", "null", "#ERR comm timeout"]
@@ -94,15 +95,9 @@ def build_report_tables(staged: DataFrame, roster: DataFrame, as_of: str,
     }
 
 
-def _publish_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = f"{output_dir(spark)}/{name}"
-    publish_table(df, path, name=name)
-    return spark.read.parquet(path)
-
-
 def staging_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     report = staging_checks(staged_readings(tag_log(spark, data_dir)), _roster(spark, data_dir))
-    return _publish_and_read(spark, report.select(*REPORT_COLUMNS), "staging_checks")
+    return publish_and_read(spark, report.select(*REPORT_COLUMNS), "staging_checks")
 
 
 def model_checks_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -111,7 +106,7 @@ def model_checks_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
     roster = _roster(spark, data_dir)
     tables = build_report_tables(staged_readings(raw), roster, as_of, width)
     report = model_checks(tables, roster)
-    return _publish_and_read(spark, report.select("table_name", *REPORT_COLUMNS), "model_checks")
+    return publish_and_read(spark, report.select("table_name", *REPORT_COLUMNS), "model_checks")
 
 
 # ---- raw log checks ----------------------------------------------------------
@@ -214,3 +209,117 @@ def check_fewer_cycles_than_status_job(spark, data_dir):
         d.machine_code("machine_no").alias(MACHINE))
     return q.fewer_rows(cycles, status, [MACHINE]).select(
         MACHINE, "count_a", "count_b", "row_count_delta")
+
+
+# ---- DuckDB SQL stating the same results, used to cross-check the jobs ------------------
+
+TAG_LOG_SQL_COLUMNS = "machine_no, timestamp_utc, timestamp_sgt, status, value, pointname, ingested_at"
+
+CHECK_NULL_MACHINES_SQL = f"SELECT {TAG_LOG_SQL_COLUMNS} FROM tag_log WHERE machine_no IS NULL"
+
+CHECK_BLANK_VALUES_SQL = f"SELECT {TAG_LOG_SQL_COLUMNS} FROM tag_log WHERE trim(value, ' ') = ''"
+
+CHECK_REJECTED_PAYLOADS_SQL = """
+SELECT DISTINCT value FROM tag_log WHERE value IN ('n/a', 'NaN', 'null', '#ERR comm timeout')
+"""
+
+CHECK_CLOCK_OFFSET_SQL = f"""
+SELECT {TAG_LOG_SQL_COLUMNS} FROM tag_log WHERE timestamp_sgt <> timestamp_utc + INTERVAL 8 HOUR
+"""
+
+CHECK_UNIQUE_READINGS_SQL = """
+SELECT machine_no, timestamp_utc, pointname, count(*) AS n_records
+FROM tag_log GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+CHECK_ROSTER_RELATIONSHIP_SQL = """
+SELECT t.machine_no FROM tag_log t
+WHERE t.machine_no IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM machine_roster r WHERE r.machine_no = t.machine_no)
+"""
+
+CHECK_QUALITY_PROPORTION_SQL = """
+SELECT monitor_machineno, not_null_share FROM (
+  SELECT CASE WHEN machine_no IS NOT NULL THEN printf('%03d', machine_no) END AS monitor_machineno,
+         count(status) / count(*) AS not_null_share
+  FROM tag_log GROUP BY 1) g
+WHERE not_null_share < 0.99 OR not_null_share > 1
+"""
+
+CHECK_ACCEPTED_MACHINES_SQL = f"""
+SELECT monitor_machineno AS value_field, count(*) AS n_records
+FROM ({STAGED_READINGS_SQL}) s
+WHERE monitor_machineno IS NOT NULL
+  AND monitor_machineno NOT IN (SELECT machine_code FROM machine_roster)
+GROUP BY 1
+"""
+
+CHECK_PROGRESS_RANGE_SQL = f"""
+SELECT machine_no, timestamp_utc, value, monitor_progress FROM ({DECODE_STATUS_SQL}) s
+WHERE monitor_progress < 0 OR monitor_progress > 100
+"""
+
+CHECK_DIAMETER_REPORTED_SQL = f"""
+SELECT monitor_machineno FROM ({STAGED_READINGS_SQL}) s
+GROUP BY 1 HAVING count(monitor_diameter) = 0
+"""
+
+CHECK_PROGRAM_VARIES_SQL = f"""
+SELECT CASE WHEN machine_no IS NOT NULL THEN printf('%03d', machine_no) END AS monitor_machineno
+FROM ({DECODE_STATUS_SQL}) s GROUP BY 1 HAVING count(DISTINCT monitor_program) = 1
+"""
+
+CHECK_STAGED_ROWCOUNT_SQL = f"""
+WITH a AS (SELECT CASE WHEN machine_no IS NOT NULL THEN printf('%03d', machine_no) END AS m, count(*) AS count_a
+           FROM tag_log GROUP BY 1),
+b AS (SELECT monitor_machineno AS m, count(*) AS count_b FROM ({STAGED_READINGS_SQL}) s GROUP BY 1)
+SELECT a.m AS monitor_machineno, count_a, count_b, abs(count_a - count_b) AS diff
+FROM a JOIN b ON a.m IS NOT DISTINCT FROM b.m
+"""
+
+CHECK_UNIQUE_CYCLE_ID_SQL = f"""
+SELECT production_cycle_id AS unique_field, count(*) AS n_records
+FROM ({PRODUCTION_CYCLES_SQL}) c WHERE production_cycle_id IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1
+"""
+
+CHECK_CYCLE_SEQUENCE_SQL = f"""
+SELECT monitor_machineno, production_cycle_id, previous_id FROM (
+  SELECT *, lag(production_cycle_id) OVER (PARTITION BY monitor_machineno ORDER BY production_cycle_id) AS previous_id
+  FROM ({PRODUCTION_CYCLES_SQL}) c) t
+WHERE previous_id IS NOT NULL AND production_cycle_id <> previous_id + 1
+"""
+
+CHECK_CYCLE_RANGES_SQL = f"""
+SELECT monitor_machineno, production_cycle_id, cycle_start_sgt, cycle_end_sgt, next_start FROM (
+  SELECT *, lead(cycle_start_sgt) OVER w AS next_start, lead(1) OVER w AS has_next
+  FROM ({PRODUCTION_CYCLES_SQL}) c
+  WINDOW w AS (PARTITION BY monitor_machineno ORDER BY cycle_start_sgt, cycle_end_sgt)) t
+WHERE NOT coalesce(cycle_start_sgt IS NOT NULL AND cycle_end_sgt IS NOT NULL
+                   AND cycle_start_sgt < cycle_end_sgt
+                   AND (has_next IS NULL OR cycle_end_sgt = next_start), false)
+"""
+
+CHECK_FEWER_CYCLES_THAN_STATUS_SQL = f"""
+WITH a AS (SELECT monitor_machineno AS m, count(*) AS count_a FROM ({PRODUCTION_CYCLES_SQL}) c GROUP BY 1),
+b AS (SELECT CASE WHEN machine_no IS NOT NULL THEN printf('%03d', machine_no) END AS m, count(*) AS count_b
+      FROM ({DECODE_STATUS_SQL}) s GROUP BY 1)
+SELECT a.m AS monitor_machineno, count_a, count_b,
+       CAST(CASE WHEN count_a > count_b THEN count_a - count_b WHEN count_a = count_b THEN 1 ELSE 0 END AS BIGINT)
+         AS row_count_delta
+FROM a JOIN b ON a.m IS NOT DISTINCT FROM b.m
+"""
+
+STAGING_CHECKS_SQL = f"""
+WITH s AS ({STAGED_READINGS_SQL}),
+r AS (
+SELECT 'not_null' AS check_name, 'machine_no' AS column_name, count(*) FILTER (WHERE machine_no IS NULL) AS failures FROM s
+UNION ALL SELECT 'not_null', 'timestamp_utc', count(*) FILTER (WHERE timestamp_utc IS NULL) FROM s
+UNION ALL SELECT 'not_null', 'timestamp_sgt', count(*) FILTER (WHERE timestamp_sgt IS NULL) FROM s
+UNION ALL SELECT 'not_null', 'ingested_at', count(*) FILTER (WHERE ingested_at IS NULL) FROM s
+UNION ALL SELECT 'accepted_values', 'machine_no', count(DISTINCT machine_no) FROM s
+  WHERE machine_no IS NOT NULL AND machine_no NOT IN (SELECT machine_no FROM machine_roster))
+SELECT check_name, column_name, CAST(failures AS BIGINT) AS failures,
+       failures <> 0 AS should_warn, failures <> 0 AS should_error
+FROM r
+"""

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewise.functions import decode as d
-from spindlewise.sources.tables import read_table, tag_log
+from spindlewise.session import output_dir
+from spindlewise.sources.tables import publish_table, read_table, tag_log
 
 STAGED_COLUMNS = [
     "monitor_machineno", "timestamp_sgt", "timestamp_utc", "status", "value", "pointname",
@@ -161,9 +162,92 @@ def decode_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staged_readings(tag_log(spark, data_dir))
+    """Decode the whole tag log and publish it as the staged table, replacing
+    any earlier version; returns the published table."""
+    return publish_and_read(spark, staged_readings(tag_log(spark, data_dir)), "staged_readings")
+
+
+def publish_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write `df` in full as table `name` under the output folder and read it back."""
+    path = f"{output_dir(spark)}/{name}"
+    publish_table(df, path, name=name)
+    return spark.read.parquet(path)
 
 
 def conform_decoded_feed_job(spark: SparkSession, data_dir: str,
                              as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return conform_decoded(read_table(spark, data_dir, "decoded_feed"), as_of)
+    """Conform the upstream feed and publish it as its staged table."""
+    feed = conform_decoded(read_table(spark, data_dir, "decoded_feed"), as_of)
+    return publish_and_read(spark, feed, "staged_decoded_feed")
+
+
+# ---- DuckDB SQL stating the same results, used to cross-check the jobs ------------------
+
+# The staged table computed from a `tag_log` view with plain SQL string functions.
+STAGED_READINGS_SQL = r"""
+SELECT
+  CASE WHEN machine_no IS NOT NULL THEN printf('%03d', machine_no) END AS monitor_machineno,
+  timestamp_sgt, timestamp_utc, status, value, pointname, opctag,
+  CASE WHEN opctag = 'Diameter'
+        AND regexp_matches(value, '^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$')
+       THEN TRY_CAST(trim(value) AS DOUBLE) / 1000 END AS monitor_diameter,
+  CASE WHEN opctag = 'Status' AND regexp_matches(value, 'AR[0-9]{2}:[0-9]{2}:[0-9]{2}')
+       THEN CAST(regexp_extract(value, 'AR([0-9]{2}):([0-9]{2}):([0-9]{2})', 1) AS INTEGER) * 3600
+          + CAST(regexp_extract(value, 'AR([0-9]{2}):([0-9]{2}):([0-9]{2})', 2) AS INTEGER) * 60
+          + CAST(regexp_extract(value, 'AR([0-9]{2}):([0-9]{2}):([0-9]{2})', 3) AS INTEGER)
+  END AS monitor_elapsed,
+  CASE WHEN opctag = 'Status'
+       THEN TRY_CAST(NULLIF(regexp_extract(value, 'AH\s*([0-9]{1,7})', 1), '') AS INTEGER) END AS monitor_phdt,
+  CASE WHEN opctag = 'Status'
+       THEN TRY_CAST(NULLIF(regexp_extract(value, 'AP\s*([0-9]{1,3})', 1), '') AS INTEGER) END AS monitor_progress,
+  CASE WHEN opctag = 'Status' THEN NULLIF(regexp_extract(value, '(ZS[^,]*)', 1), '') END AS spindlefieldraw,
+  CASE WHEN opctag = 'Status' THEN right(NULLIF(regexp_extract(value, '(ZS[^,]*)', 1), ''), 6) END AS monitor_spindle,
+  CASE WHEN opctag = 'Status' THEN NULLIF(regexp_extract(value, ',(MO[^,]*)', 1), '') END AS machine_mode,
+  CASE WHEN opctag = 'Error' AND star_pos > 0 AND semi_pos > 0 AND semi_pos >= msg_start
+       THEN trim(substr(value, msg_start, semi_pos - msg_start), ' ') END AS alarm_content,
+  CASE WHEN opctag = 'Error'
+       THEN TRY_CAST(NULLIF(regexp_extract(value, ';\s*([0-9]+)\s*$', 1), '') AS INTEGER) END AS alarm_alarmcode,
+  CASE WHEN opctag = 'Status' THEN NULLIF(regexp_extract(value, ',(EC[^,]*)', 1), '') END AS statuserrorcode,
+  CASE WHEN opctag = 'Status' THEN
+         CASE WHEN strpos(value, ',FN') > 0 THEN trim(substr(value, strpos(value, ',FN') + 3), ' ') END
+       WHEN opctag = 'Error' AND star_pos > 0 THEN
+         CASE WHEN regexp_matches(value, '^[0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} ')
+              THEN CASE WHEN star_pos - 21 >= 0 THEN trim(substr(value, 19, star_pos - 21), ' ') END
+              ELSE trim(substr(value, 1, star_pos - 1), ' ') END
+  END AS monitor_program,
+  CASE WHEN opctag = 'MachineState' AND regexp_matches(value, '^ *[+-]?[0-9]+ *$')
+       THEN TRY_CAST(trim(value) AS INTEGER) END AS machinestate,
+  CASE WHEN opctag = 'Tools'
+       THEN TRY_CAST(NULLIF(regexp_extract(value, 'T([0-9]+)', 1), '') AS INTEGER) END AS monitor_toolno,
+  CASE WHEN opctag = 'Tools'
+       THEN TRY_CAST(NULLIF(regexp_extract(value, 'NU([0-9]+)', 1), '') AS INTEGER) END AS monitor_nu,
+  CAST(machine_no AS INTEGER) AS machine_no, ingested_at
+FROM (
+  SELECT *, regexp_extract(pointname, '[^.]*$') AS opctag,
+         strpos(value, '*') AS star_pos,
+         CASE WHEN strpos(reverse(value), ';') > 0
+              THEN length(value) - strpos(reverse(value), ';') + 1 ELSE 0 END AS semi_pos,
+         CASE WHEN strpos(value, ' * ') > 0 THEN strpos(value, ' * ') + 3
+              ELSE strpos(value, '*') + 1 END AS msg_start
+  FROM tag_log
+) t
+"""
+
+DECODE_STATUS_SQL = f"""
+SELECT CAST(machine_no AS SMALLINT) AS machine_no, timestamp_utc, timestamp_sgt, value,
+       monitor_elapsed, monitor_phdt, monitor_progress, spindlefieldraw, monitor_spindle,
+       machine_mode, statuserrorcode, monitor_program
+FROM ({STAGED_READINGS_SQL}) s WHERE opctag = 'Status'
+"""
+
+DECODE_TOOLS_MEASUREMENTS_SQL = f"""
+SELECT CAST(machine_no AS SMALLINT) AS machine_no, timestamp_utc, timestamp_sgt, opctag, value,
+       monitor_toolno, monitor_nu, monitor_diameter, machinestate
+FROM ({STAGED_READINGS_SQL}) s WHERE opctag IN ('Tools', 'Diameter', 'MachineState')
+"""
+
+DECODE_ERRORS_SQL = f"""
+SELECT CAST(machine_no AS SMALLINT) AS machine_no, timestamp_utc, timestamp_sgt, value,
+       monitor_program AS error_program, alarm_content, alarm_alarmcode
+FROM ({STAGED_READINGS_SQL}) s WHERE opctag = 'Error'
+"""
