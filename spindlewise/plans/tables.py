@@ -14,6 +14,7 @@ from spindlewise.operators import reshape as r
 from spindlewise.plans.common import MACHINE
 from spindlewise.plans.staging import (DEFAULT_AS_OF, conform_decoded, decode_status,
                                        decode_tools_measurements, staged_readings)
+from spindlewise.sources.export import LATEST_READING_DEDUPE_SQL
 from spindlewise.sources.tables import TAG_LOG_COLUMNS, read_table, tag_log
 
 READING_KEY = ["machine_no", "timestamp_utc", "pointname"]

@@ -54,3 +54,10 @@ def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return int(obs.get.get("n", 0))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whichever Hadoop file system holds it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
