@@ -37,8 +37,9 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that cut lineage or keep restart state write below it.  It must be
     set by the cluster (or by a test); a machine-local default is never used.
     """
+    sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or \
-        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     spark.sparkContext.setCheckpointDir(path)

@@ -19,8 +19,8 @@ def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"}
     s = build_session("local[8]", "spindlewise-tests", conf)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="spindlewise-ckpt-"))
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="spindlewise-ckpt-"))
     if not s.conf.get("spindlewise.outputDir", None):
         s.conf.set("spindlewise.outputDir", tempfile.mkdtemp(prefix="spindlewise-out-"))
     yield s
