@@ -50,9 +50,12 @@ def machine_code(machine_no) -> Column:
 
 
 def extract(value, pattern: str, group: int = 1) -> Column:
-    """The group of the leftmost match, NULL when the pattern does not match."""
-    v = _col(value)
-    return F.when(v.rlike(pattern), F.regexp_extract(v, pattern, group))
+    """The group of the leftmost match, NULL when the pattern does not match.
+
+    Every pattern here captures at least one character when it matches, so
+    an empty result means "no match" and one regex pass suffices.
+    """
+    return F.nullif(F.regexp_extract(_col(value), pattern, group), F.lit(""))
 
 
 def trim_spaces(c) -> Column:
@@ -67,11 +70,12 @@ def _try_cast(c: Column, type_name: str) -> Column:
 # ---- Status ---------------------------------------------------------------
 
 def status_elapsed(value) -> Column:
-    v = _col(value)
-    h = F.regexp_extract(v, RE_ELAPSED, 1).cast("int")
-    m = F.regexp_extract(v, RE_ELAPSED, 2).cast("int")
-    s = F.regexp_extract(v, RE_ELAPSED, 3).cast("int")
-    return F.when(v.rlike(RE_ELAPSED), h * 3600 + m * 60 + s)
+    """Run time 'ARhh:mm:ss' in seconds; hours may exceed 23."""
+    hms = extract(value, RE_ELAPSED, 0)
+    h = F.substring(hms, 3, 2).cast("int")
+    m = F.substring(hms, 6, 2).cast("int")
+    s = F.substring(hms, 9, 2).cast("int")
+    return h * 3600 + m * 60 + s
 
 
 def status_hits(value) -> Column:

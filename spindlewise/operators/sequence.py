@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 CHUNK_SECONDS_CONF = "spindlewise.sequence.chunkSeconds"
 ROWS_PER_CHUNK_CONF = "spindlewise.sequence.rowsPerChunk"
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
-# Used when the input is empty or all times are NULL: one chunk per key.
-WHOLE_RANGE_SECONDS = 400 * 86400
+# Chunk width meaning "one chunk per key" (every key is small enough).
+SINGLE_CHUNK = 0
 
 _EPOCH = "1970-01-01 00:00:00"
 _NULL_CHUNK = -(2 ** 62)
@@ -45,7 +45,8 @@ def plan_chunk_seconds(df: DataFrame, keys: list[str], time_col: str,
     """Chunk width so that the busiest key gets about `rows_per_chunk` rows per chunk.
 
     Runs one small aggregation (per-key counts, then their maximum) and
-    brings back a single row.
+    brings back a single row.  Returns 0 when even the busiest key fits in
+    one chunk: each key is then one window partition and no carry is needed.
     """
     spark = df.sparkSession
     fixed = spark.conf.get(CHUNK_SECONDS_CONF, None)
@@ -58,11 +59,9 @@ def plan_chunk_seconds(df: DataFrame, keys: list[str], time_col: str,
                                     F.min(t).alias("lo"), F.max(t).alias("hi"))
     row = per_key.agg(F.max("n").alias("n"), epoch_seconds(F.min("lo")).alias("lo"),
                       epoch_seconds(F.max("hi")).alias("hi")).first()
-    if row is None or not row["n"] or row["lo"] is None:
-        return WHOLE_RANGE_SECONDS
+    if row is None or not row["n"] or row["lo"] is None or row["n"] <= target:
+        return SINGLE_CHUNK
     span = int(row["hi"]) - int(row["lo"]) + 1
-    if row["n"] <= target:
-        return max(span + 1, 1)
     return max(1, int(math.floor(span * target / row["n"])))
 
 
@@ -81,6 +80,11 @@ class Sequence:
     chunk_seconds: int
     _pk: list[str] = field(default_factory=list, init=False)
 
+    @property
+    def single(self) -> bool:
+        """One chunk per key: plain per-key windows, no carry across chunks."""
+        return not self.chunk_seconds
+
     def __post_init__(self):
         self._pk = [f"_sq_k{i}" for i in range(len(self.keys))] + \
                    [f"_sq_n{i}" for i in range(len(self.keys))]
@@ -96,6 +100,9 @@ class Sequence:
             fill = F.lit("") if isinstance(dt, T.StringType) else F.lit(0).cast(dt)
             cols[f"_sq_k{i}"] = F.coalesce(F.col(k), fill)
             cols[f"_sq_n{i}"] = F.col(k).isNull()
+        if self.single:
+            cols["_sq_chunk"] = F.lit(0).cast("long")
+            return df.withColumns(cols)
         if isinstance(df.schema[self.time_col].dataType, T.NumericType):
             position = F.col(self.time_col)
         else:
@@ -127,6 +134,19 @@ class Sequence:
         """
         base = self.prepare(df)
         w = self._window()
+        if self.single:
+            new = {}
+            if prev:
+                new["_sq_prev_in"] = F.lag(_pack(prev)).over(w)
+            if next:
+                new["_sq_next_in"] = F.lead(_pack(next)).over(w)
+            out = base.withColumns(new)
+            fields = {}
+            if prev:
+                fields.update({n: F.col("_sq_prev_in").getField(n) for n in prev})
+            if next:
+                fields.update({n: F.col("_sq_next_in").getField(n) for n in next})
+            return out.withColumns(fields).drop("_sq_prev_in", "_sq_next_in")
         out = base
         aggs = []
         if prev:
@@ -166,6 +186,8 @@ class Sequence:
         agg = {"sum": F.sum, "max": F.max, "min": F.min}[func]
         base = self.prepare(df).withColumn("_sq_val", _as_col(value))
         frame = self._window().rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        if self.single:
+            return base.withColumn(out_col, agg("_sq_val").over(frame)).drop("_sq_val")
         out = base.withColumn("_sq_run_in", agg("_sq_val").over(frame))
         summary = base.groupBy(*self._pk, "_sq_chunk").agg(agg("_sq_val").alias("_sq_tot"))
         before = self._chunk_window().rowsBetween(Window.unboundedPreceding, -1)

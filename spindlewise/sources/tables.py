@@ -36,7 +36,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def tag_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tag_log")
+    return balanced(read_table(spark, data_dir, "tag_log"))
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large table is already split into many scan tasks and is returned
+    as is; a table stored as a few big row groups would otherwise decode on
+    a few cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
