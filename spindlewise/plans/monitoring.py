@@ -68,3 +68,37 @@ def silent_periods_job(spark: SparkSession, data_dir: str):
 
 
 __all__ = ["freshness", "late_arrivals", "silent_periods", "epoch_seconds"]
+
+
+# ---- DuckDB SQL stating the same results, used to cross-check the jobs ------------------
+
+_CODE_SQL = "CASE WHEN machine_no IS NOT NULL THEN printf('%03d', machine_no) END"
+
+FRESHNESS_CHECK_SQL = f"""
+SELECT monitor_machineno, last_reading_utc, lag_minutes FROM (
+  SELECT {_CODE_SQL} AS monitor_machineno, max(timestamp_utc) AS last_reading_utc,
+         date_diff('microsecond', max(timestamp_utc), TIMESTAMP '2025-03-01 00:00:00') / 60000000.0
+           AS lag_minutes
+  FROM tag_log GROUP BY 1) t
+WHERE lag_minutes > 30
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT monitor_machineno, reading_day, count(*) AS n_rows,
+       count(*) FILTER (WHERE lag > 30) AS n_late, max(lag) AS max_lag_minutes
+FROM (SELECT {_CODE_SQL} AS monitor_machineno, CAST(timestamp_sgt AS DATE) AS reading_day,
+             (epoch_us(ingested_at) - epoch_us(timestamp_utc)) / 60000000.0 AS lag
+      FROM tag_log) t
+GROUP BY 1, 2
+"""
+
+SILENT_PERIODS_SQL = f"""
+SELECT monitor_machineno, gap_start, gap_end, gap_minutes FROM (
+  SELECT {_CODE_SQL} AS monitor_machineno,
+         lag(timestamp_utc) OVER (PARTITION BY {_CODE_SQL} ORDER BY timestamp_utc) AS gap_start,
+         timestamp_utc AS gap_end,
+         date_diff('microsecond', lag(timestamp_utc) OVER (PARTITION BY {_CODE_SQL} ORDER BY timestamp_utc),
+                   timestamp_utc) / 60000000.0 AS gap_minutes
+  FROM tag_log) t
+WHERE gap_minutes > 30
+"""

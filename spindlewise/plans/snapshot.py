@@ -16,7 +16,7 @@ from spindlewise.functions import decode as d
 from spindlewise.functions import durations as du
 from spindlewise.plans.alarms import STOPPING_MODES, WAITING_MODES, WORKING_MODE, alarm_code_text
 from spindlewise.plans.common import DEFAULT_AS_OF, MACHINE, local_now
-from spindlewise.plans.staging import staged_readings, tag_filter
+from spindlewise.plans.staging import STAGED_READINGS_SQL, staged_readings, tag_filter
 from spindlewise.sources.tables import read_table, tag_log
 
 STATUS_LABELS = {1: "Stopping", 2: "Working", 6: "Waiting"}
@@ -175,3 +175,64 @@ def completion_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_snapshot_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     staged = _staged_status_errors(spark, data_dir, d.STATUS, d.ERROR, d.DIAMETER)
     return fleet_snapshot(staged, read_table(spark, data_dir, "machine_roster"), as_of)
+
+
+# ---- DuckDB SQL stating the same results, used to cross-check the jobs ------------------
+
+_LATEST_SQL = f"""
+st AS ({STAGED_READINGS_SQL}),
+ls AS (SELECT * FROM (
+         SELECT *, row_number() OVER (PARTITION BY monitor_machineno
+                                      ORDER BY timestamp_sgt DESC, timestamp_utc DESC, value DESC NULLS LAST) AS rn
+         FROM st WHERE opctag = 'Status') x WHERE rn = 1),
+la AS (SELECT * FROM (
+         SELECT ls.monitor_machineno, ls.timestamp_sgt AS status_sgt, e.timestamp_sgt AS alarm_start_sgt,
+                substr(CAST(e.alarm_alarmcode AS VARCHAR), 1, 6) AS alarm_code, e.alarm_content AS alarm_msg,
+                row_number() OVER (PARTITION BY ls.monitor_machineno
+                                   ORDER BY e.timestamp_sgt DESC, e.timestamp_utc DESC, e.value DESC) AS rn
+         FROM ls JOIN st e ON e.opctag = 'Error' AND e.alarm_alarmcode IS NOT NULL
+          AND e.monitor_machineno IS NOT DISTINCT FROM ls.monitor_machineno
+          AND e.timestamp_sgt <= ls.timestamp_sgt) y WHERE rn = 1)
+"""
+
+LATEST_ALARM_PER_MACHINE_SQL = f"""
+WITH {_LATEST_SQL}
+SELECT monitor_machineno, status_sgt, alarm_start_sgt, alarm_code, alarm_msg FROM la
+"""
+
+_STATUS_CODE_SQL = """
+CAST(CASE WHEN ls.machine_mode = 'MOWORK' AND ls.monitor_elapsed > 0 THEN 2
+          WHEN la.alarm_code IS NOT NULL AND ls.machine_mode IN ('MOSTOP', 'MOALAM') THEN 1
+          WHEN la.alarm_code IS NOT NULL AND ls.machine_mode IN ('MOWAIT', 'MOIDLE') THEN 6
+          WHEN ls.monitor_progress >= 1 THEN 2
+          WHEN (ls.monitor_progress IS NULL OR ls.monitor_progress = 0) AND ls.monitor_elapsed > 0 THEN 2
+     END AS INTEGER)"""
+
+LIVE_STATUS_SQL = f"""
+WITH {_LATEST_SQL},
+j AS (SELECT r.machine_code, ls.timestamp_sgt AS status_sgt, ls.machine_mode, {_STATUS_CODE_SQL} AS monitor_status
+      FROM machine_roster r LEFT JOIN ls ON ls.monitor_machineno = r.machine_code
+      LEFT JOIN la ON la.monitor_machineno = r.machine_code)
+SELECT *, CASE monitor_status WHEN 1 THEN 'Stopping' WHEN 2 THEN 'Working' WHEN 6 THEN 'Waiting' END
+            AS monitor_status_desc
+FROM j
+"""
+
+_CLOCK_SQL = ("CASE WHEN {x} IS NULL THEN NULL ELSE (CASE WHEN {x} < 0 THEN '-' ELSE '' END) || "
+              "printf('%02d:%02d:%02d', abs({x}) // 3600, (abs({x}) % 3600) // 60, abs({x}) % 60) END")
+
+COMPLETION_FORECAST_SQL = f"""
+WITH {_LATEST_SQL},
+f AS (SELECT r.machine_code, ls.timestamp_sgt AS t, ls.monitor_elapsed AS e, ls.monitor_phdt AS h,
+             ls.monitor_progress AS p
+      FROM machine_roster r LEFT JOIN ls ON ls.monitor_machineno = r.machine_code),
+g AS (SELECT *, t - to_seconds(e) AS monitor_start,
+             CASE WHEN p <> 0 THEN CAST(trunc(100.0 * e / p) AS INTEGER) END AS total_time FROM f)
+SELECT machine_code, monitor_start,
+       CASE WHEN p > 0 THEN CAST(floor(CAST(h AS DOUBLE) * (100 - p) / p) AS INTEGER) END AS monitor_remain,
+       total_time, CAST(total_time - e AS INTEGER) AS remaining_seconds,
+       CASE WHEN p >= 100 THEN monitor_start + to_seconds(e) END AS end_time,
+       {_CLOCK_SQL.format(x="e")} AS elapsed_time,
+       {_CLOCK_SQL.format(x="(total_time - e)")} AS remaining_time
+FROM g
+"""

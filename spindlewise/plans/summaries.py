@@ -10,12 +10,12 @@ from spindlewise.functions import decode as d
 from spindlewise.functions import durations as du
 from spindlewise.functions.keys import safe_add, safe_divide
 from spindlewise.operators.asof import asof_label
-from spindlewise.plans.alarms import alarm_report, coded_alarms, mode_readings
+from spindlewise.plans.alarms import ALARM_REPORT_SQL, alarm_report, mode_readings
 from spindlewise.plans.common import DEFAULT_AS_OF, MACHINE, SGT_ORDER
 from spindlewise.plans.cycles import counter_deltas, production_cycles, staged_for
-from spindlewise.plans.production import production_report
-from spindlewise.plans.staging import decode_errors, decode_status
-from spindlewise.plans.utilization import utilization_report
+from spindlewise.plans.production import PRODUCTION_REPORT_SQL, production_report
+from spindlewise.plans.staging import STAGED_READINGS_SQL, decode_errors, decode_status
+from spindlewise.plans.utilization import UTILIZATION_REPORT_SQL, utilization_report
 from spindlewise.sources.tables import tag_log
 
 # Span of the history covered by the status timeline (local time, end excluded).
@@ -187,4 +187,74 @@ def approx_alarm_code_frequencies_job(spark, data_dir):
     return frequent_alarm_codes(tag_log(spark, data_dir))
 
 
-__all__ = ["coded_alarms"]
+
+# ---- DuckDB SQL stating the same results, used to cross-check the jobs ------------------
+
+PROGRAM_PERFORMANCE_SQL = f"""
+SELECT production_machineno, production_progname, count(*) AS n_cycles,
+       sum(production_hitscount) AS total_hits,
+       avg(round(date_diff('microsecond', production_starttime, production_endtime) / 1000000.0))
+         AS mean_duration_s,
+       avg(production_processtime) AS mean_process_s,
+       sum(production_stoppingtime) AS total_stopping_s
+FROM ({PRODUCTION_REPORT_SQL}) p WHERE production_endtime IS NOT NULL GROUP BY 1, 2
+"""
+
+ALARM_CODE_PARETO_SQL = f"""
+WITH g AS (SELECT alarm_code, count(*) AS n_segments, count(DISTINCT machine_code) AS n_machines,
+                  sum(alarm_stoppingtime) AS stopping_s, sum(alarm_waitingtime) AS waiting_s
+           FROM ({ALARM_REPORT_SQL}) a GROUP BY 1)
+SELECT alarm_code, n_segments, n_machines, stopping_s, waiting_s,
+       CASE WHEN sum(stopping_s) OVER () <> 0 THEN stopping_s / sum(stopping_s) OVER () END AS stopping_share,
+       CAST(row_number() OVER (ORDER BY n_segments DESC, alarm_code) AS INTEGER) AS rank_no
+FROM g
+"""
+
+SAFE_PRODUCTION_MEASURES_SQL = f"""
+SELECT production_machineno, production_starttime, production_progname,
+       CAST(coalesce(production_waitiingtime, 0) + coalesce(production_stoppingtime, 0) AS BIGINT) AS downtime_s,
+       CASE WHEN production_processtime <> 0
+            THEN CAST(production_hitscount AS DOUBLE) / production_processtime END AS hits_per_process_s
+FROM ({PRODUCTION_REPORT_SQL}) p
+"""
+
+MACHINE_DAY_SUMMARY_SQL = f"""
+WITH u AS (SELECT utilization_machineno AS machine_code, utilization_day AS day,
+                  sum(utilization_working) AS working_s, sum(utilization_waiting) AS waiting_s,
+                  sum(utilization_stopping) AS stopping_s, sum(utilization_poweron) AS poweron_s,
+                  sum(utilization_hitscount) AS slot_hits
+           FROM ({UTILIZATION_REPORT_SQL}) x GROUP BY 1, 2),
+p AS (SELECT production_machineno AS machine_code, production_day AS day, count(*) AS cycles_started,
+             count(production_endtime) AS cycles_closed, sum(production_hitscount) AS cycle_hits
+      FROM ({PRODUCTION_REPORT_SQL}) y GROUP BY 1, 2),
+a AS (SELECT machine_code, alarm_day AS day, count(*) AS downtime_segments,
+             sum(alarm_stoppingtime) AS alarm_stopping_s
+      FROM ({ALARM_REPORT_SQL}) z GROUP BY 1, 2),
+k AS (SELECT machine_code, day FROM u UNION SELECT machine_code, day FROM p
+      UNION SELECT machine_code, day FROM a)
+SELECT k.machine_code, k.day,
+       coalesce(u.working_s, 0) AS working_s, coalesce(u.waiting_s, 0) AS waiting_s,
+       coalesce(u.stopping_s, 0) AS stopping_s, coalesce(u.poweron_s, 0) AS poweron_s,
+       coalesce(u.slot_hits, 0) AS slot_hits, coalesce(p.cycles_started, 0) AS cycles_started,
+       coalesce(p.cycles_closed, 0) AS cycles_closed, coalesce(p.cycle_hits, 0) AS cycle_hits,
+       coalesce(a.downtime_segments, 0) AS downtime_segments,
+       coalesce(a.alarm_stopping_s, 0) AS alarm_stopping_s
+FROM k
+LEFT JOIN u ON u.machine_code IS NOT DISTINCT FROM k.machine_code AND u.day = k.day
+LEFT JOIN p ON p.machine_code IS NOT DISTINCT FROM k.machine_code AND p.day = k.day
+LEFT JOIN a ON a.machine_code IS NOT DISTINCT FROM k.machine_code AND a.day = k.day
+"""
+
+FLEET_STATUS_TIMELINE_SQL = f"""
+WITH m AS (SELECT * FROM ({STAGED_READINGS_SQL}) s WHERE opctag = 'Status' AND machine_mode IS NOT NULL),
+b AS (SELECT k.monitor_machineno, g.generate_series AS boundary_sgt
+      FROM (SELECT DISTINCT monitor_machineno FROM m) k
+      CROSS JOIN generate_series(TIMESTAMP '2025-02-01 00:00:00', TIMESTAMP '2025-02-28 23:30:00',
+                                 INTERVAL 30 MINUTE) g),
+j AS (SELECT b.monitor_machineno, b.boundary_sgt, m.machine_mode, m.timestamp_sgt AS mode_since,
+             row_number() OVER (PARTITION BY b.monitor_machineno, b.boundary_sgt
+                                ORDER BY m.timestamp_sgt DESC, m.timestamp_utc DESC, m.value DESC) AS rn
+      FROM b LEFT JOIN m ON m.monitor_machineno IS NOT DISTINCT FROM b.monitor_machineno
+                        AND m.timestamp_sgt <= b.boundary_sgt)
+SELECT monitor_machineno, boundary_sgt, machine_mode, mode_since FROM j WHERE rn = 1
+"""

@@ -12,8 +12,9 @@ from spindlewise.functions.keys import surrogate_key
 from spindlewise.functions.web import url_host, url_parameter, url_path
 from spindlewise.operators import reshape as r
 from spindlewise.plans.common import MACHINE
-from spindlewise.plans.staging import (DEFAULT_AS_OF, conform_decoded, decode_status,
-                                       decode_tools_measurements, staged_readings)
+from spindlewise.plans.staging import (DECODE_STATUS_SQL, DECODE_TOOLS_MEASUREMENTS_SQL,
+                                       DEFAULT_AS_OF, STAGED_READINGS_SQL, conform_decoded,
+                                       decode_status, decode_tools_measurements, staged_readings)
 from spindlewise.sources.export import LATEST_READING_DEDUPE_SQL
 from spindlewise.sources.tables import TAG_LOG_COLUMNS, read_table, tag_log
 
@@ -134,3 +135,97 @@ def union_tag_sources_job(spark, data_dir, as_of: str = DEFAULT_AS_OF):
     staged = staged_readings(tag_log(spark, data_dir))
     feed = conform_decoded(read_table(spark, data_dir, "decoded_feed"), as_of)
     return r.union_tables({"tag_log": staged, "decoded_feed": feed})
+
+
+# ---- DuckDB SQL stating the same results, used to cross-check the jobs ------------------
+
+_CODE_SQL = "CASE WHEN machine_no IS NOT NULL THEN printf('%03d', machine_no) END"
+
+MODE_COUNTS_PIVOT_SQL = f"""
+SELECT {_CODE_SQL} AS monitor_machineno, CAST(timestamp_sgt AS DATE) AS reading_day,
+       count(*) FILTER (WHERE machine_mode = 'MOWORK') AS mowork,
+       count(*) FILTER (WHERE machine_mode = 'MOWAIT') AS mowait,
+       count(*) FILTER (WHERE machine_mode = 'MOIDLE') AS moidle,
+       count(*) FILTER (WHERE machine_mode = 'MOSTOP') AS mostop,
+       count(*) FILTER (WHERE machine_mode = 'MOALAM') AS moalam
+FROM ({DECODE_STATUS_SQL}) s GROUP BY 1, 2
+"""
+
+TOP_PROGRAMS_SQL = f"""
+SELECT monitor_program, n_readings, CAST(rank_no AS INTEGER) AS rank_no FROM (
+  SELECT monitor_program, count(*) AS n_readings,
+         row_number() OVER (ORDER BY count(*) DESC, monitor_program) AS rank_no
+  FROM ({DECODE_STATUS_SQL}) s WHERE monitor_program IS NOT NULL GROUP BY 1) t
+WHERE rank_no <= 10
+"""
+
+SELECT_EXCEPT_SQL = """
+SELECT machine_no AS raw_machine_no, timestamp_utc AS raw_timestamp_utc,
+       timestamp_sgt AS raw_timestamp_sgt, value AS raw_value, pointname AS raw_pointname
+FROM tag_log
+"""
+
+BLANK_TO_NULL_SQL = """
+SELECT NULLIF(monitor_machineno, '') AS monitor_machineno, NULLIF(timestamp_utc, '') AS timestamp_utc,
+       NULLIF(timestamp_sgt, '') AS timestamp_sgt, NULLIF(quality, '') AS quality,
+       NULLIF(value, '') AS value, NULLIF(pointname, '') AS pointname,
+       NULLIF(source_file, '') AS source_file
+FROM tag_export
+"""
+
+READING_KEYS_SQL = """
+SELECT machine_no, timestamp_utc, pointname,
+       md5(concat_ws('-', coalesce(CAST(machine_no AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
+                     coalesce(CAST(timestamp_utc AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
+                     coalesce(pointname, '_dbt_utils_surrogate_key_null_'))) AS reading_key
+FROM tag_log
+"""
+
+URL_PARTS_SQL = """
+SELECT page_id,
+  split_part(split_part(replace(replace(replace(url, 'android-app://', ''), 'http://', ''), 'https://', ''),
+                        '/', 1), '?', 1) AS url_host,
+  split_part(CASE WHEN s < 1 THEN u ELSE substr(u, s + 1) END, '?', 1) AS url_path,
+  CASE WHEN strpos(url, 'utm_source=') > 0
+       THEN NULLIF(split_part(substr(url, strpos(url, 'utm_source=') + 11), '&', 1), '') END AS param_utm_source,
+  CASE WHEN strpos(url, 'ref=') > 0
+       THEN NULLIF(split_part(substr(url, strpos(url, 'ref=') + 4), '&', 1), '') END AS param_ref
+FROM (SELECT *, CASE WHEN strpos(u, '/') > 0 THEN strpos(u, '/') ELSE strpos(u, '?') - 1 END AS s
+      FROM (SELECT *, replace(replace(url, 'http://', ''), 'https://', '') AS u FROM pages) a) b
+"""
+
+SITE_DISTANCES_SQL = """
+SELECT machine_code,
+       1.60934 * 2 * 3961 * asin(sqrt(pow(sin(radians(site_lat - 1.3521) / 2), 2)
+         + cos(radians(1.3521)) * cos(radians(site_lat)) * pow(sin(radians(site_lon - 103.8198) / 2), 2)))
+         AS distance_km
+FROM machine_roster
+"""
+
+DIAMETER_HISTOGRAM_SQL = f"""
+SELECT CAST(CASE WHEN monitor_diameter < 0 THEN 0 WHEN monitor_diameter >= 4 THEN 17
+                 ELSE floor(monitor_diameter / 0.25) + 1 END AS INTEGER) AS bucket,
+       count(*) AS n_readings
+FROM ({DECODE_TOOLS_MEASUREMENTS_SQL}) t WHERE monitor_diameter IS NOT NULL GROUP BY 1
+"""
+
+UNPIVOT_DECODED_FIELDS_SQL = " UNION ALL ".join(
+    f"SELECT monitor_machineno, timestamp_utc, opctag, '{c}' AS field_name, "
+    f"CAST({c} AS VARCHAR) AS field_value FROM decoded_feed" for c in UNPIVOT_FIELDS)
+
+CONFORM_DECODED_FEED_SQL = """
+SELECT monitor_machineno, timestamp_sgt, timestamp_utc, quality AS status, value, pointname, opctag,
+       monitor_diameter, monitor_elapsed, monitor_phdt, monitor_progress, spindlefieldraw,
+       monitor_spindle, machine_mode, alarm_content, alarm_alarmcode, statuserrorcode,
+       monitor_program, machinestate, monitor_toolno, monitor_nu,
+       CASE WHEN regexp_matches(monitor_machineno, '^[0-9]+$') THEN TRY_CAST(monitor_machineno AS INTEGER) END
+         AS machine_no,
+       TIMESTAMPTZ '2025-03-01 00:00:00+00' AS ingested_at
+FROM decoded_feed
+"""
+
+UNION_TAG_SOURCES_SQL = f"""
+SELECT 'tag_log' AS source_relation, * FROM ({STAGED_READINGS_SQL}) a
+UNION ALL
+SELECT 'decoded_feed' AS source_relation, * FROM ({CONFORM_DECODED_FEED_SQL}) b
+"""
