@@ -54,11 +54,14 @@ def plan_chunk_seconds(df: DataFrame, keys: list[str], time_col: str,
         return max(1, int(fixed))
     target = int(rows_per_chunk or spark.conf.get(ROWS_PER_CHUNK_CONF, None)
                  or DEFAULT_ROWS_PER_CHUNK)
-    t = F.col(time_col).cast("timestamp_ntz")
+    if isinstance(df.schema[time_col].dataType, T.NumericType):
+        t = F.col(time_col).cast("long")
+    else:
+        t = epoch_seconds(time_col)
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
                                     F.min(t).alias("lo"), F.max(t).alias("hi"))
-    row = per_key.agg(F.max("n").alias("n"), epoch_seconds(F.min("lo")).alias("lo"),
-                      epoch_seconds(F.max("hi")).alias("hi")).first()
+    row = per_key.agg(F.max("n").alias("n"), F.min("lo").alias("lo"),
+                      F.max("hi").alias("hi")).first()
     if row is None or not row["n"] or row["lo"] is None or row["n"] <= target:
         return SINGLE_CHUNK
     span = int(row["hi"]) - int(row["lo"]) + 1

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from spindlewise.functions import decode as d
 from spindlewise.operators import checks as q
 from spindlewise.plans.alarms import alarm_report
-from spindlewise.plans.common import DEFAULT_AS_OF, MACHINE, chunk_seconds_for
+from spindlewise.operators.sequence import plan_chunk_seconds
+from spindlewise.plans.common import DEFAULT_AS_OF, MACHINE, chunk_seconds_for, machine_sequence
 from spindlewise.plans.cycles import (PRODUCTION_CYCLES_SQL, counter_deltas, production_cycles,
                                       staged_for)
 from spindlewise.plans.production import production_report
@@ -190,17 +191,40 @@ def check_unique_cycle_id_job(spark, data_dir):
     return q.unique(_cycles(spark, data_dir), "production_cycle_id")
 
 
+def cycle_sequence_violations(cycles: DataFrame) -> DataFrame:
+    """Cycle ids that do not follow the machine's previous id by one.
+
+    Ordered per machine with chunked windows on the id, so a machine with
+    very many cycles is spread over several tasks.
+    """
+    c = cycles.select(MACHINE, "production_cycle_id")
+    seq = machine_sequence(["production_cycle_id"], "production_cycle_id",
+                           plan_chunk_seconds(c, [MACHINE], "production_cycle_id"))
+    s = seq.finish(seq.neighbours(c, prev={"previous_id": "production_cycle_id"}))
+    return s.filter(F.col("previous_id").isNotNull() &
+                    (F.col("production_cycle_id") != F.col("previous_id") + 1))
+
+
+def cycle_range_violations(cycles: DataFrame) -> DataFrame:
+    """Cycles that are empty, open, or do not end exactly where the next one starts."""
+    c = cycles.select(MACHINE, "production_cycle_id", "cycle_start_sgt", "cycle_end_sgt")
+    seq = machine_sequence(["cycle_start_sgt", "cycle_end_sgt", "production_cycle_id"],
+                           "cycle_start_sgt", plan_chunk_seconds(c, [MACHINE], "cycle_start_sgt"))
+    s = seq.finish(seq.neighbours(c, next={"next_start": "cycle_start_sgt",
+                                           "_has_next": F.lit(True)}))
+    lo, hi, n = F.col("cycle_start_sgt"), F.col("cycle_end_sgt"), F.col("next_start")
+    ok = lo.isNotNull() & hi.isNotNull() & (lo < hi) & (F.col("_has_next").isNull() | (hi == n))
+    return s.filter(~F.coalesce(ok, F.lit(False))).drop("_has_next")
+
+
 def check_cycle_sequence_job(spark, data_dir):
-    seq = q.sequential(_cycles(spark, data_dir), "production_cycle_id", 1, [MACHINE])
-    return seq.select(MACHINE, "production_cycle_id",
-                      F.col("previous_production_cycle_id").alias("previous_id"))
+    return cycle_sequence_violations(_cycles(spark, data_dir)).select(
+        MACHINE, "production_cycle_id", "previous_id")
 
 
 def check_cycle_ranges_job(spark, data_dir):
-    bad = q.exclusive_ranges(_cycles(spark, data_dir), "cycle_start_sgt", "cycle_end_sgt",
-                             [MACHINE], gaps="not_allowed")
-    return bad.select(MACHINE, "production_cycle_id", "cycle_start_sgt", "cycle_end_sgt",
-                      F.col("next_cycle_start_sgt").alias("next_start"))
+    return cycle_range_violations(_cycles(spark, data_dir)).select(
+        MACHINE, "production_cycle_id", "cycle_start_sgt", "cycle_end_sgt", "next_start")
 
 
 def check_fewer_cycles_than_status_job(spark, data_dir):

@@ -69,20 +69,20 @@ def program_performance(prod: DataFrame) -> DataFrame:
 def alarm_code_pareto(alarms: DataFrame) -> DataFrame:
     """Alarm codes ranked by downtime segments with their share of all stopping.
 
-    Codes are at most six characters, so the ranked set is bounded.
+    The fleet total is one scalar aggregate.  The ranking sorts the per-code
+    rows, whose number is bounded by the six-character code space.
     """
     g = alarms.groupBy("alarm_code").agg(
         F.count(F.lit(1)).alias("n_segments"),
         F.count_distinct("machine_code").alias("n_machines"),
         F.sum("alarm_stoppingtime").cast("long").alias("stopping_s"),
         F.sum("alarm_waitingtime").cast("long").alias("waiting_s"))
-    everything = Window.partitionBy()
-    total = F.sum("stopping_s").over(everything)
+    total = alarms.agg(F.sum("alarm_stoppingtime").cast("long")).first()[0] or 0
     rank = F.row_number().over(Window.orderBy(F.desc("n_segments"), F.asc("alarm_code")))
+    share = (F.col("stopping_s") / F.lit(total)).cast("double") if total else \
+        F.lit(None).cast("double")
     return g.select("alarm_code", "n_segments", "n_machines", "stopping_s", "waiting_s",
-                    F.when(total != 0, F.col("stopping_s") / total).cast("double")
-                    .alias("stopping_share"),
-                    rank.cast("int").alias("rank_no"))
+                    share.alias("stopping_share"), rank.cast("int").alias("rank_no"))
 
 
 def safe_production_measures(prod: DataFrame) -> DataFrame:
@@ -129,15 +129,14 @@ def approx_cycle_duration_quantiles(cycles: DataFrame, accuracy: int = 10000) ->
 def frequent_alarm_codes(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Alarm codes making up at least `min_share` of coded Error readings.
 
-    Counts are combined map-side per code; the share threshold compares each
-    count with the total over all codes.
+    Counts are combined map-side per code; the threshold is a share of the
+    total number of coded readings, computed first as one scalar.
     """
     e = decode_errors(raw).filter(F.col("alarm_alarmcode").isNotNull())
     counts = e.groupBy("alarm_alarmcode").agg(F.count(F.lit(1)).alias("est_count"))
-    total = F.sum("est_count").over(Window.partitionBy())
-    return (counts.withColumn("_total", total)
-            .filter(F.col("est_count") >= F.lit(min_share) * F.col("_total"))
-            .select("alarm_alarmcode", "est_count"))
+    total = counts.agg(F.sum("est_count")).first()[0] or 0
+    return counts.filter(F.col("est_count") >= F.lit(min_share * total)) \
+        .select("alarm_alarmcode", "est_count")
 
 
 # ---- jobs ----------------------------------------------------------------------
