@@ -20,7 +20,9 @@ def test_approx_distinct_programs(spark, data_root):
     exact = s.groupBy(d.machine_code("machine_no").alias("monitor_machineno"),
                       F.to_date("timestamp_sgt").alias("reading_day")).agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("monitor_program").alias("k"))
-    j = got.join(exact, ["monitor_machineno", "reading_day"], "full").collect()
+    e = exact.withColumnRenamed("monitor_machineno", "m").withColumnRenamed("reading_day", "day")
+    cond = F.col("monitor_machineno").eqNullSafe(F.col("m")) & (F.col("reading_day") == F.col("day"))
+    j = got.join(e, cond, "full").collect()
     assert all(r.n_readings == r.n for r in j)
     within = [abs(r.approx_programs - r.k) <= math.ceil(0.05 * r.k) for r in j]
     assert sum(within) >= 0.95 * len(within)
