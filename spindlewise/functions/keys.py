@@ -29,3 +29,14 @@ def safe_divide(numerator, denominator) -> Column:
     n = F.col(numerator) if isinstance(numerator, str) else numerator
     d = F.col(denominator) if isinstance(denominator, str) else denominator
     return F.when(d != 0, n.cast("double") / d.cast("double"))
+
+
+def width_bucket(value, low: float, high: float, buckets: int) -> Column:
+    """Equal-width bin of `value` in [low, high): 0 below, buckets + 1 at or above.
+
+    A value on an edge goes to the upper bin.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    width = (high - low) / buckets
+    return (F.when(v < low, F.lit(0)).when(v >= high, F.lit(buckets + 1))
+            .otherwise(F.floor((v - low) / width) + 1).cast("int"))

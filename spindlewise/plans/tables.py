@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spindlewise.functions import decode as d
 from spindlewise.functions.geo import haversine
-from spindlewise.functions.keys import surrogate_key
+from spindlewise.functions.keys import surrogate_key, width_bucket
 from spindlewise.functions.web import url_host, url_parameter, url_path
 from spindlewise.operators import reshape as r
 from spindlewise.plans.common import MACHINE
@@ -67,9 +67,7 @@ def diameter_histogram(raw: DataFrame, low: float = 0.0, high: float = 4.0,
                        buckets: int = 16) -> DataFrame:
     """Counts per equal-width bin; 0 below the range, buckets + 1 at or above it."""
     dia = F.col("monitor_diameter")
-    width = (high - low) / buckets
-    b = (F.when(dia < low, F.lit(0)).when(dia >= high, F.lit(buckets + 1))
-         .otherwise(F.floor((dia - low) / width) + 1).cast("int"))
+    b = width_bucket(dia, low, high, buckets)
     return (decode_tools_measurements(raw).filter(dia.isNotNull())
             .groupBy(b.alias("bucket")).agg(F.count(F.lit(1)).alias("n_readings")))
 
