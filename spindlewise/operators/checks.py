@@ -155,27 +155,38 @@ def _count_by(df: DataFrame, group_by: list[str], name: str) -> DataFrame:
     return df.groupBy(*group_by).agg(F.count(F.lit(1)).alias(name))
 
 
-def _join_groups(a: DataFrame, b: DataFrame, group_by: list[str]) -> DataFrame:
+def _join_groups(a: DataFrame, b: DataFrame, group_by: list[str],
+                 missing_as_zero: bool = False) -> DataFrame:
     b2 = b.select(*[F.col(k).alias(f"_b_{k}") for k in group_by], "count_b")
     cond = F.lit(True)
     for k in group_by:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_b_{k}"))
-    return a.join(b2, cond, "inner").drop(*[f"_b_{k}" for k in group_by])
+    if not missing_as_zero:
+        return a.join(b2, cond, "inner").drop(*[f"_b_{k}" for k in group_by])
+    j = a.join(b2, cond, "full")
+    keys = [F.coalesce(F.col(k), F.col(f"_b_{k}")).alias(k) if k in a.columns else F.col(k)
+            for k in group_by]
+    return j.select(*keys, F.coalesce("count_a", F.lit(0)).alias("count_a"),
+                    F.coalesce("count_b", F.lit(0)).alias("count_b"))
 
 
-def equal_rowcount(a: DataFrame, b: DataFrame, group_by: list[str]) -> DataFrame:
+def equal_rowcount(a: DataFrame, b: DataFrame, group_by: list[str],
+                   missing_as_zero: bool = False) -> DataFrame:
     """Groups present on both sides with count_a, count_b and diff = |a - b|.
 
-    A group missing from one side adds no failures; the check fails when the
-    sum of diff is not 0.
+    A group missing from one side adds no failures unless `missing_as_zero`;
+    the check fails when the sum of diff is not 0.
     """
-    j = _join_groups(_count_by(a, group_by, "count_a"), _count_by(b, group_by, "count_b"), group_by)
+    j = _join_groups(_count_by(a, group_by, "count_a"), _count_by(b, group_by, "count_b"),
+                     group_by, missing_as_zero)
     return j.withColumn("diff", F.abs(F.col("count_a") - F.col("count_b")))
 
 
-def fewer_rows(a: DataFrame, b: DataFrame, group_by: list[str]) -> DataFrame:
+def fewer_rows(a: DataFrame, b: DataFrame, group_by: list[str],
+               missing_as_zero: bool = False) -> DataFrame:
     """Groups on both sides with row_count_delta: a - b if a > b, 1 if equal, else 0."""
-    j = _join_groups(_count_by(a, group_by, "count_a"), _count_by(b, group_by, "count_b"), group_by)
+    j = _join_groups(_count_by(a, group_by, "count_a"), _count_by(b, group_by, "count_b"),
+                     group_by, missing_as_zero)
     ca, cb = F.col("count_a"), F.col("count_b")
     return j.withColumn("row_count_delta",
                         F.when(ca > cb, ca - cb).when(ca == cb, F.lit(1)).otherwise(F.lit(0))

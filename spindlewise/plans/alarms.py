@@ -43,12 +43,23 @@ def coded_alarms(staged: DataFrame) -> DataFrame:
                 "alarm_content")
 
 
-def downtime_segments(modes: DataFrame, chunk_seconds: int) -> DataFrame:
-    """Changes into a downtime mode; each lasts until the next kept change."""
+def downtime_segments(modes: DataFrame, chunk_seconds: int,
+                      end_at: str = "next_downtime") -> DataFrame:
+    """Changes into a downtime mode.
+
+    With `end_at="next_downtime"` (the report's rule) a segment lasts until
+    the next kept change, so work in between counts as downtime; with
+    `end_at="any_change"` it ends at the next change of mode of any kind.
+    """
     seq = machine_sequence(SGT_ORDER, "timestamp_sgt", chunk_seconds)
     m = seq.neighbours(modes, prev={"prev_state": "machine_mode"})
-    kept = m.filter(F.col("machine_mode").isin(*DOWNTIME_MODES) &
-                    ~F.col("machine_mode").eqNullSafe(F.col("prev_state")))
+    changed = ~F.col("machine_mode").eqNullSafe(F.col("prev_state"))
+    if end_at == "any_change":
+        changes = seq.neighbours(m.filter(changed), next={"alarm_end": "timestamp_sgt"})
+        return seq.finish(changes.filter(F.col("machine_mode").isin(*DOWNTIME_MODES)))
+    if end_at != "next_downtime":
+        raise ValueError("end_at must be 'next_downtime' or 'any_change'")
+    kept = m.filter(F.col("machine_mode").isin(*DOWNTIME_MODES) & changed)
     kept = seq.neighbours(kept, next={"alarm_end": "timestamp_sgt"})
     return seq.finish(kept)
 
@@ -59,8 +70,8 @@ def alarm_code_text(code) -> F.Column:
     return F.substring(c.cast("string"), 1, 6)
 
 
-def alarm_report(staged: DataFrame, chunk_seconds: int) -> DataFrame:
-    segments = downtime_segments(mode_readings(staged), chunk_seconds)
+def alarm_report(staged: DataFrame, chunk_seconds: int, end_at: str = "next_downtime") -> DataFrame:
+    segments = downtime_segments(mode_readings(staged), chunk_seconds, end_at)
     alarms = coded_alarms(staged)
     ranked = F.struct("timestamp_utc", "value", "alarm_alarmcode", "alarm_content")
     seg = asof_label(segments, alarms, [MACHINE], "timestamp_sgt", ranked, "_alarm",

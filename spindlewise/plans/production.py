@@ -88,7 +88,9 @@ def _left_join_by_cycle(cycles: DataFrame, measures: DataFrame) -> DataFrame:
 
 
 def production_report(cycles: DataFrame, deltas: DataFrame, alarms: DataFrame,
-                      chunk_seconds: int) -> DataFrame:
+                      chunk_seconds: int, at_least_one_alarm: bool = True) -> DataFrame:
+    """One row per cycle.  The alarm count is at least 1 by default (the report's
+    rule); `at_least_one_alarm=False` gives the true count."""
     out = _left_join_by_cycle(cycles, hits_per_cycle(cycles, deltas, chunk_seconds))
     out = _left_join_by_cycle(out, alarms_per_cycle(cycles, alarms, chunk_seconds))
     waiting = F.coalesce(F.col("waiting"), F.lit(0))
@@ -104,8 +106,8 @@ def production_report(cycles: DataFrame, deltas: DataFrame, alarms: DataFrame,
         .alias("production_processtime"),
         waiting.cast("int").alias("production_waitiingtime"),
         stopping.cast("int").alias("production_stoppingtime"),
-        F.greatest(F.coalesce(F.col("n_alarms"), F.lit(0)), F.lit(1)).cast("int")
-        .alias("production_alarmcount"),
+        (F.greatest(F.coalesce(F.col("n_alarms"), F.lit(0)), F.lit(1)) if at_least_one_alarm
+         else F.coalesce(F.col("n_alarms"), F.lit(0))).cast("int").alias("production_alarmcount"),
         "production_hitscountfinish", "production_endtimefinish",
         F.col("cycle_end_sgt").alias("production_timelog"),
     )

@@ -135,3 +135,10 @@ def test_quality_report_flags(spark):
             for r in q.quality_report({"nn": q.not_null(d, "x"),
                                        "ok": q.not_null(d.filter("x = 1"), "x")}).collect()}
     assert rows == {"nn": (1, True, True), "ok": (0, False, False)}
+
+
+def test_rowcount_checks_counting_missing_groups(spark):
+    a = df(spark, [("x",), ("z",)], "g string")
+    b = df(spark, [("x",), ("w",)], "g string")
+    got = {r.g: r.diff for r in q.equal_rowcount(a, b, ["g"], missing_as_zero=True).collect()}
+    assert got == {"x": 0, "z": 1, "w": 1}

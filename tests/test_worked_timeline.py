@@ -93,3 +93,16 @@ def test_snapshot(spark, built):
     assert r.alarm_elapsed_time == dt.timedelta(seconds=5760)
     assert r.end_time is None and r.machine_status is None
     assert all(snap[f"{n:03d}"].monitor_timelog is None for n in range(85, 92))
+
+
+def test_downtime_ending_at_any_change(spark):
+    staged = staged_readings(frame(spark, worked_rows()))
+    rows = sorted(alarm_report(staged, 0, end_at="any_change").collect(), key=lambda r: r.alarm_start)
+    assert [(r.alarm_start, r.alarm_end, r.duration_s) for r in rows] == [
+        (t("08:10"), t("08:20"), 600), (t("08:40"), t("09:00"), 1200), (t("09:10"), t("09:20"), 600)]
+
+
+def test_true_alarm_count(built):
+    cycles, deltas, alarms = built["cycles"], built["deltas"], built["alarms"]
+    rows = production_report(cycles, deltas, alarms, 0, at_least_one_alarm=False).collect()
+    assert sorted(r.production_alarmcount for r in rows) == [0, 0, 1]
