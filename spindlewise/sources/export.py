@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewise.operators import checks as q
-from spindlewise.operators.reshape import latest_per_key
 from spindlewise.session import output_dir
 from spindlewise.sources.tables import (TAG_EXPORT_SCHEMA, TAG_LOG_COLUMNS, path_exists,
                                         publish_table, read_table, tag_log)
@@ -96,22 +95,22 @@ def ingest(text: DataFrame, target: str, as_of: str = DEFAULT_AS_OF) -> int:
 def merge_batch(raw: DataFrame, text: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Upsert a typed export batch into the raw log: one row per reading key.
 
-    Adds `_from_batch` (winner came from the batch) and `_existed` (the key
-    was already stored) so that callers can count inserts and replacements.
+    One aggregation per key picks the winner (latest load, then payload,
+    quality and local time; NULL lowest) and notes whether the key was
+    already stored.  Adds `_from_batch` (winner came from the batch) and
+    `_existed` (1 when the key was already stored).
     """
     batch = type_export(text, as_of).filter(
         F.col("machine_no").isNotNull() & F.col("timestamp_utc").isNotNull())
-    both = (raw.select(*TAG_LOG_COLUMNS).withColumn("_src", F.lit(0))
-            .unionByName(batch.withColumn("_src", F.lit(1))))
-    merged = latest_per_key(both.withColumn("_old", F.lit(1) - F.col("_src")),
-                            READING_KEY, LATEST_RANK + ["_src"])
-    existed = both.groupBy(*READING_KEY).agg(F.max(F.lit(1) - F.col("_src")).alias("_existed"))
-    cond = F.lit(True)
-    e = existed.select(*[F.col(k).alias(f"_e_{k}") for k in READING_KEY], "_existed")
-    for k in READING_KEY:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_e_{k}"))
-    return (merged.join(e, cond, "left").drop(*[f"_e_{k}" for k in READING_KEY], "_old")
-            .withColumn("_from_batch", F.col("_src") == 1).drop("_src"))
+    both = (raw.select(*TAG_LOG_COLUMNS).withColumn("_src", F.lit(1))
+            .unionByName(batch.withColumn("_src", F.lit(2))))
+    rest = [c for c in TAG_LOG_COLUMNS if c not in READING_KEY + LATEST_RANK]
+    best = F.max(F.struct(*LATEST_RANK, *rest, "_src")).alias("_best")
+    merged = both.groupBy(*READING_KEY).agg(
+        best, F.max(F.when(F.col("_src") == 1, F.lit(1)).otherwise(F.lit(0))).alias("_existed"))
+    return merged.select(*READING_KEY, *[F.col(f"_best.{c}").alias(c) for c in LATEST_RANK + rest],
+                         (F.col("_best._src") == 2).alias("_from_batch"), "_existed") \
+        .select(*TAG_LOG_COLUMNS, "_from_batch", "_existed")
 
 
 def merge_into(raw: DataFrame, text: DataFrame, target: str,
