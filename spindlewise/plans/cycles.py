@@ -17,7 +17,7 @@ from spindlewise.functions import decode as d
 from spindlewise.functions import durations as du
 from spindlewise.plans.common import (MACHINE, UTC_ORDER, chunk_seconds_for,
                                       machine_sequence)
-from spindlewise.plans.staging import STAGED_READINGS_SQL, staged_readings, tag_filter
+from spindlewise.plans.staging import STAGED_READINGS_SQL, staged_readings
 from spindlewise.sources.tables import tag_log
 
 CYCLE_COLUMNS = [
@@ -88,7 +88,7 @@ def staged_for(spark: SparkSession, data_dir: str, *tags: str) -> tuple[DataFram
     """Staged readings of the given tags, and the chunk width for the tag log."""
     raw = tag_log(spark, data_dir)
     width = chunk_seconds_for(raw)
-    return staged_readings(raw.filter(tag_filter(*tags))), width
+    return staged_readings(raw, tags), width
 
 
 def production_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:

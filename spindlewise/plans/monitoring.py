@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewise.functions import decode as d
-from spindlewise.operators.sequence import epoch_seconds
 from spindlewise.plans.common import DEFAULT_AS_OF, MACHINE, chunk_seconds_for, machine_sequence
 from spindlewise.sources.tables import tag_log
 
@@ -67,8 +66,6 @@ def silent_periods_job(spark: SparkSession, data_dir: str):
     return silent_periods(raw, chunk_seconds_for(raw))
 
 
-__all__ = ["freshness", "late_arrivals", "silent_periods", "epoch_seconds"]
-
 
 # ---- DuckDB SQL stating the same results, used to cross-check the jobs ------------------
 

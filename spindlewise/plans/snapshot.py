@@ -16,7 +16,7 @@ from spindlewise.functions import decode as d
 from spindlewise.functions import durations as du
 from spindlewise.plans.alarms import STOPPING_MODES, WAITING_MODES, WORKING_MODE, alarm_code_text
 from spindlewise.plans.common import DEFAULT_AS_OF, MACHINE, local_now
-from spindlewise.plans.staging import STAGED_READINGS_SQL, staged_readings, tag_filter
+from spindlewise.plans.staging import STAGED_READINGS_SQL, staged_readings
 from spindlewise.sources.tables import read_table, tag_log
 
 STATUS_LABELS = {1: "Stopping", 2: "Working", 6: "Waiting"}
@@ -155,7 +155,7 @@ def fleet_snapshot(staged: DataFrame, roster: DataFrame, as_of: str = DEFAULT_AS
 
 
 def _staged_status_errors(spark: SparkSession, data_dir: str, *tags: str) -> DataFrame:
-    return staged_readings(tag_log(spark, data_dir).filter(tag_filter(*tags)))
+    return staged_readings(tag_log(spark, data_dir), tags)
 
 
 def latest_alarm_per_machine_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,43 +92,71 @@ def decode_errors(raw: DataFrame) -> DataFrame:
     )
 
 
-def staged_readings(raw: DataFrame) -> DataFrame:
-    """Decode every raw reading into the staged contract, one row per row."""
-    tag = F.col("opctag")
-    v = "value"
-    status = status_fields(v)
+KNOWN_TAGS = (d.STATUS, d.TOOLS, d.DIAMETER, d.MACHINE_STATE, d.ERROR)
 
-    def only(t, c):
-        return F.when(tag == t, c)
 
-    fields = {
+def _staged_branch(rows: DataFrame, fields: dict) -> DataFrame:
+    """Project rows of some tags onto the staged contract; other fields are NULL."""
+    common = {
         "monitor_machineno": d.machine_code("machine_no"),
-        "timestamp_sgt": F.col("timestamp_sgt"),
-        "timestamp_utc": F.col("timestamp_utc"),
-        "status": F.col("status"),
-        "value": F.col("value"),
-        "pointname": F.col("pointname"),
-        "opctag": tag,
-        "monitor_diameter": only(d.DIAMETER, d.diameter_mm(v)),
-        "monitor_elapsed": only(d.STATUS, status["monitor_elapsed"]),
-        "monitor_phdt": only(d.STATUS, status["monitor_phdt"]),
-        "monitor_progress": only(d.STATUS, status["monitor_progress"]),
-        "spindlefieldraw": only(d.STATUS, status["spindlefieldraw"]),
-        "monitor_spindle": only(d.STATUS, status["monitor_spindle"]),
-        "machine_mode": only(d.STATUS, status["machine_mode"]),
-        "alarm_content": only(d.ERROR, d.error_message(v)),
-        "alarm_alarmcode": only(d.ERROR, d.error_code(v)),
-        "statuserrorcode": only(d.STATUS, status["statuserrorcode"]),
-        "monitor_program": F.when(tag == d.STATUS, status["monitor_program"])
-                            .when(tag == d.ERROR, d.error_program(v)),
-        "machinestate": only(d.MACHINE_STATE, d.machine_state_code(v)),
-        "monitor_toolno": only(d.TOOLS, d.tools_number(v)),
-        "monitor_nu": only(d.TOOLS, d.tools_counter(v)),
+        "opctag": d.tag_of("pointname"),
         "machine_no": F.col("machine_no").cast("int"),
-        "ingested_at": F.col("ingested_at"),
     }
-    return (raw.withColumn("opctag", d.tag_of("pointname"))
-            .select(*[c.cast(STAGED_TYPES[n]).alias(n) for n, c in fields.items()]))
+    cols = []
+    for n in STAGED_COLUMNS:
+        if n in fields:
+            c = fields[n]
+        elif n in common:
+            c = common[n]
+        elif n in rows.columns:
+            c = F.col(n)
+        else:
+            c = F.lit(None)
+        cols.append(c.cast(STAGED_TYPES[n]).alias(n))
+    return rows.select(*cols)
+
+
+def staged_readings(raw: DataFrame, tags: tuple | None = None) -> DataFrame:
+    """Decode raw readings into the staged contract, one row out per row in.
+
+    Rows are decoded in one branch per tag family (Status; Tools, Diameter
+    and MachineState; Error; everything else) and the branches are unioned.
+    Each branch filters at the scan and compiles to a small generated
+    method; a single projection holding every decoder is about twice as
+    slow because its generated code grows too large to be compiled well.
+    With `tags`, only the branches for those tags are built.
+    """
+    tag = d.tag_of("pointname")
+    v = "value"
+    wanted = set(tags) if tags else None
+
+    def want(*names):
+        return wanted is None or bool(wanted & set(names))
+
+    branches = []
+    if want(d.STATUS):
+        branches.append(_staged_branch(raw.filter(tag_filter(d.STATUS)), status_fields(v)))
+    if want(d.TOOLS, d.DIAMETER, d.MACHINE_STATE):
+        measures = [t for t in (d.TOOLS, d.DIAMETER, d.MACHINE_STATE) if want(t)]
+        branches.append(_staged_branch(raw.filter(tag_filter(*measures)), {
+            "monitor_toolno": F.when(tag == d.TOOLS, d.tools_number(v)),
+            "monitor_nu": F.when(tag == d.TOOLS, d.tools_counter(v)),
+            "monitor_diameter": F.when(tag == d.DIAMETER, d.diameter_mm(v)),
+            "machinestate": F.when(tag == d.MACHINE_STATE, d.machine_state_code(v)),
+        }))
+    if want(d.ERROR):
+        branches.append(_staged_branch(raw.filter(tag_filter(d.ERROR)), {
+            "alarm_content": d.error_message(v),
+            "alarm_alarmcode": d.error_code(v),
+            "monitor_program": d.error_program(v),
+        }))
+    if wanted is None:
+        other = ~F.coalesce(tag.isin(*KNOWN_TAGS), F.lit(False))
+        branches.append(_staged_branch(raw.filter(other), {}))
+    out = branches[0]
+    for b in branches[1:]:
+        out = out.unionByName(b)
+    return out
 
 
 def conform_decoded(feed: DataFrame, as_of) -> DataFrame:

@@ -48,7 +48,9 @@ def balanced(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # hashing all columns is deterministic on retry without the sort a
+        # round-robin repartition needs, and repeated rows stay together
+        return df.repartition(cores, *df.columns)
     return df
 
 

@@ -170,8 +170,7 @@ def _replace_machines(result: DataFrame, table: str) -> None:
 def _ordered_state_job(spark: SparkSession, source_dir: str, readings_table: str, result_table: str,
                        checkpoint: str, tags: tuple, compute, files_per_batch, available_now,
                        trigger_interval) -> StreamingQuery:
-    staged = staged_readings(read_landed(spark, source_dir, files_per_batch)
-                             .filter(tag_filter(*tags)))
+    staged = staged_readings(read_landed(spark, source_dir, files_per_batch), tags)
 
     def step(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
@@ -221,8 +220,7 @@ def stream_fleet_snapshot(spark: SparkSession, source_dir: str, state_dir: str,
     older than the attached one (the attached alarm plus those after the
     latest Status, which a later Status may still make current).
     """
-    staged = staged_readings(read_landed(spark, source_dir, files_per_batch)
-                             .filter(tag_filter(d.STATUS, d.ERROR)))
+    staged = staged_readings(read_landed(spark, source_dir, files_per_batch), (d.STATUS, d.ERROR))
     status_table, alarm_table = f"{state_dir}/status", f"{state_dir}/alarms"
 
     def step(batch: DataFrame, epoch_id: int) -> None:
