@@ -16,7 +16,7 @@ from spindlewise.functions import durations as du
 from spindlewise.operators.asof import asof_label
 from spindlewise.plans.common import MACHINE, SGT_ORDER, machine_sequence
 from spindlewise.plans.cycles import staged_for
-from spindlewise.plans.staging import STAGED_READINGS_SQL
+from spindlewise.plans.staging import STAGED_READINGS_SQL, publish_and_read
 
 # Mode tokens by machine state: waiting (state code 6) and stopping (state code 1).
 WAITING_MODES = ["MOWAIT", "MOIDLE"]
@@ -98,8 +98,9 @@ def alarm_report(staged: DataFrame, chunk_seconds: int, end_at: str = "next_down
 
 
 def alarm_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the alarm table, publish it in full and return it."""
     staged, width = staged_for(spark, data_dir, d.STATUS, d.ERROR)
-    return alarm_report(staged, width)
+    return publish_and_read(spark, alarm_report(staged, width), "alarm_report")
 
 
 # ---- DuckDB SQL stating the same results, used to cross-check the job ------------------

@@ -17,7 +17,7 @@ from spindlewise.functions import decode as d
 from spindlewise.functions import durations as du
 from spindlewise.plans.common import (MACHINE, UTC_ORDER, chunk_seconds_for,
                                       machine_sequence)
-from spindlewise.plans.staging import STAGED_READINGS_SQL, staged_readings
+from spindlewise.plans.staging import STAGED_READINGS_SQL, publish_and_read, staged_readings
 from spindlewise.sources.tables import tag_log
 
 CYCLE_COLUMNS = [
@@ -92,13 +92,15 @@ def staged_for(spark: SparkSession, data_dir: str, *tags: str) -> tuple[DataFram
 
 
 def production_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the cycles table, publish it in full and return it."""
     staged, width = staged_for(spark, data_dir, d.STATUS)
-    return production_cycles(staged, width)
+    return publish_and_read(spark, production_cycles(staged, width), "production_cycles")
 
 
 def counter_deltas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the counter increase table, publish it in full and return it."""
     staged, width = staged_for(spark, data_dir, d.TOOLS)
-    return counter_deltas(staged, width)
+    return publish_and_read(spark, counter_deltas(staged, width), "counter_deltas")
 
 
 # ---- DuckDB SQL stating the same results, used to cross-check the jobs ------------------

@@ -15,6 +15,7 @@ from spindlewise.functions import decode as d
 from spindlewise.operators.asof import asof_label
 from spindlewise.plans.alarms import ALARM_REPORT_SQL, alarm_report
 from spindlewise.plans.common import MACHINE
+from spindlewise.plans.staging import publish_and_read
 from spindlewise.plans.cycles import (COUNTER_DELTAS_SQL, PRODUCTION_CYCLES_SQL, counter_deltas,
                                       production_cycles, staged_for)
 
@@ -121,8 +122,10 @@ def production_report_from_staged(staged: DataFrame, chunk_seconds: int) -> Data
 
 
 def production_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the production table, publish it in full and return it."""
     staged, width = staged_for(spark, data_dir, d.STATUS, d.TOOLS, d.ERROR)
-    return production_report_from_staged(staged, width)
+    return publish_and_read(spark, production_report_from_staged(staged, width),
+                            "production_report")
 
 
 # ---- DuckDB SQL stating the same result, used to cross-check the job -------------------
