@@ -170,3 +170,28 @@ def error_message(value) -> Column:
 
 def error_code(value) -> Column:
     return _try_cast(extract(value, RE_ALARM_CODE), "int")
+
+
+# ---- machine modes -------------------------------------------------------------
+
+# Mode tokens by machine state.
+WORKING_MODES = ["MOWORK"]
+WAITING_MODES = ["MOWAIT", "MOIDLE"]
+STOPPING_MODES = ["MOSTOP", "MOALAM"]
+# State codes used by the reports: stopping 1, working 2, waiting 6.
+STATE_CODES = {"stopping": 1, "working": 2, "waiting": 6}
+
+
+def mode_class(mode, mapping: dict | None = None) -> Column:
+    """Class of a mode token: 'working', 'waiting', 'stopping', else 'off'.
+
+    `mapping` (class -> list of tokens) replaces the default classes.
+    """
+    m = _col(mode)
+    classes = mapping or {"working": WORKING_MODES, "waiting": WAITING_MODES,
+                          "stopping": STOPPING_MODES}
+    out = None
+    for name, tokens in classes.items():
+        out = F.when(m.isin(*tokens), F.lit(name)) if out is None else \
+            out.when(m.isin(*tokens), F.lit(name))
+    return out.otherwise(F.lit("off"))

@@ -115,16 +115,24 @@ def relationship(child: DataFrame, column: str, parent: DataFrame, field: str,
 
 
 def sequential(df: DataFrame, column: str, step: int = 1,
-               group_by: list[str] | None = None) -> DataFrame:
-    """Rows whose value is not the previous value (in sorted order) plus `step`.
+               group_by: list[str] | None = None, part: str | None = None) -> DataFrame:
+    """Rows whose value is not the previous value (in sorted order) plus a step.
 
-    Adds `previous_<column>`; the first row of each group passes.
+    The step is `step` units of `part` ('hour', 'day', ...) for date and
+    timestamp columns, else the number `step`.  Adds `previous_<column>`;
+    the first row of each group passes.  Ungrouped, the sort runs in one
+    task; group the check for large tables.
     """
     w = Window.partitionBy(*(group_by or [])).orderBy(column)
-    prev = F.lag(column).over(w)
-    return (df.withColumn(f"previous_{column}", prev)
-            .filter(F.col(f"previous_{column}").isNotNull() &
-                    (F.col(column) != F.col(f"previous_{column}") + step)))
+    prev_name = f"previous_{column}"
+    out = df.withColumn(prev_name, F.lag(column).over(w))
+    if part:
+        expected = F.timestamp_add(part.upper(), F.lit(step), F.col(prev_name))
+        if df.schema[column].dataType.typeName() == "date":
+            expected = expected.cast("date")
+    else:
+        expected = F.col(prev_name) + step
+    return out.filter(F.col(prev_name).isNotNull() & (F.col(column) != expected))
 
 
 def exclusive_ranges(df: DataFrame, low: str, high: str, partition_by: list[str],

@@ -18,12 +18,10 @@ from spindlewise.plans.common import MACHINE, SGT_ORDER, machine_sequence
 from spindlewise.plans.cycles import staged_for
 from spindlewise.plans.staging import STAGED_READINGS_SQL, publish_and_read
 
-# Mode tokens by machine state: waiting (state code 6) and stopping (state code 1).
-WAITING_MODES = ["MOWAIT", "MOIDLE"]
-STOPPING_MODES = ["MOSTOP", "MOALAM"]
-WORKING_MODE = "MOWORK"
+WAITING_MODES, STOPPING_MODES = d.WAITING_MODES, d.STOPPING_MODES
+WORKING_MODE = d.WORKING_MODES[0]
 DOWNTIME_MODES = WAITING_MODES + STOPPING_MODES
-WAITING_STATE, STOPPING_STATE = 6, 1
+WAITING_STATE, STOPPING_STATE = d.STATE_CODES["waiting"], d.STATE_CODES["stopping"]
 
 ALARM_COLUMNS = [
     "alarm_day", "machine_code", "alarm_code", "alarm_msg", "alarm_start", "alarm_end",

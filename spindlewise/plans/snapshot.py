@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spindlewise.functions import decode as d
 from spindlewise.functions import durations as du
+from spindlewise.operators.asof import latest_before_anchor
 from spindlewise.plans.alarms import STOPPING_MODES, WAITING_MODES, WORKING_MODE, alarm_code_text
 from spindlewise.plans.common import DEFAULT_AS_OF, MACHINE, local_now
 from spindlewise.plans.staging import STAGED_READINGS_SQL, staged_readings
@@ -33,18 +34,18 @@ def latest_status(staged: DataFrame) -> DataFrame:
 
 
 def latest_alarm(staged: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Per machine, the latest coded alarm no later than its anchor time."""
-    alarms = staged.filter((F.col("opctag") == d.ERROR) & F.col("alarm_alarmcode").isNotNull()) \
-        .select(MACHINE, "timestamp_sgt", "timestamp_utc", "value", "alarm_alarmcode",
-                "alarm_content")
-    a = anchors.select(F.col(MACHINE).alias("_m"), F.col("timestamp_sgt").alias("status_sgt"))
-    joined = alarms.join(F.broadcast(a), F.col(MACHINE).eqNullSafe(F.col("_m")), "inner") \
-        .filter(F.col("timestamp_sgt") <= F.col("status_sgt"))
-    best = F.max(F.struct("timestamp_sgt", "timestamp_utc", "value", "alarm_alarmcode",
-                          "alarm_content", "status_sgt")).alias("a")
-    return joined.groupBy(MACHINE).agg(best).select(
-        MACHINE, F.col("a.status_sgt").alias("status_sgt"),
-        F.col("a.timestamp_sgt").alias("alarm_start_sgt"),
+    """Per machine, the latest coded alarm no later than its anchor time.
+
+    Anchors hold at most one row per machine number (a smallint), so they
+    are broadcast.
+    """
+    alarms = staged.filter((F.col("opctag") == d.ERROR) & F.col("alarm_alarmcode").isNotNull())
+    a = anchors.select(MACHINE, F.col("timestamp_sgt").alias("status_sgt"))
+    ranked = F.struct("timestamp_sgt", "timestamp_utc", "value", "alarm_alarmcode", "alarm_content")
+    best = latest_before_anchor(alarms, a, [MACHINE], "timestamp_sgt", "status_sgt", ranked, "a",
+                                broadcast_anchors=True)
+    return best.select(
+        MACHINE, "status_sgt", F.col("a.timestamp_sgt").alias("alarm_start_sgt"),
         alarm_code_text(F.col("a.alarm_alarmcode")).alias("alarm_code"),
         F.col("a.alarm_content").alias("alarm_msg"))
 

@@ -142,3 +142,12 @@ def test_rowcount_checks_counting_missing_groups(spark):
     b = df(spark, [("x",), ("w",)], "g string")
     got = {r.g: r.diff for r in q.equal_rowcount(a, b, ["g"], missing_as_zero=True).collect()}
     assert got == {"x": 0, "z": 1, "w": 1}
+
+
+def test_sequential_calendar_steps(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    d = df(spark, [(t0,), (t0 + dt.timedelta(hours=1),), (t0 + dt.timedelta(hours=3),)],
+           "t timestamp_ntz")
+    bad = q.sequential(d, "t", 1, part="hour").collect()
+    assert [r.t for r in bad] == [t0 + dt.timedelta(hours=3)]
+    assert q.sequential(d.limit(2), "t", 1, part="hour").count() == 0
