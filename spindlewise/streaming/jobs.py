@@ -16,12 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from spindlewise.functions import decode as d
 from spindlewise.operators.reshape import latest_per_key
 from spindlewise.plans.alarms import alarm_code_text
-from spindlewise.plans.common import DEFAULT_AS_OF, MACHINE
+from spindlewise.plans.common import DEFAULT_AS_OF, MACHINE, SGT_ORDER, machine_sequence
 from spindlewise.plans.cycles import CYCLE_COLUMNS, production_cycles
 from spindlewise.plans.monitoring import FRESHNESS_LIMIT_MINUTES, utc_micros
 from spindlewise.plans.snapshot import live_status_code
 from spindlewise.plans.staging import staged_readings, tag_filter
-from spindlewise.plans.utilization import slot_hits
 from spindlewise.session import shared_dir
 from spindlewise.sources.tables import TAG_LOG_COLUMNS, TAG_LOG_SCHEMA, path_exists
 
@@ -150,14 +149,20 @@ def _flag(state: DataFrame, as_of: str) -> DataFrame:
 
 # ---- jobs recomputing touched machines from stored readings ----------------------------
 
-def _append_state(batch: DataFrame, readings_table: str) -> None:
-    batch.withColumn("reading_day", F.to_date("timestamp_sgt")) \
-        .write.mode("append").partitionBy("reading_day").parquet(readings_table)
+def _append_state(batch: DataFrame, readings_table: str, epoch_id: int) -> None:
+    """Add a micro-batch's readings to the stored state, once per epoch.
+
+    Rows land in partitions (day, epoch) with dynamic overwrite, so a batch
+    that Spark re-runs after a failure replaces its own earlier rows.
+    """
+    (batch.withColumns({"reading_day": F.to_date("timestamp_sgt"), "epoch": F.lit(epoch_id)})
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("reading_day", "epoch").parquet(readings_table))
 
 
 def _touched_readings(spark: SparkSession, batch: DataFrame, readings_table: str) -> DataFrame:
     touched = batch.select(F.col(MACHINE).alias("_touched")).distinct()
-    return (spark.read.parquet(readings_table).drop("reading_day")
+    return (spark.read.parquet(readings_table).drop("reading_day", "epoch")
             .join(touched, F.col("_touched").eqNullSafe(F.col(MACHINE)), "left_semi"))
 
 
@@ -175,7 +180,7 @@ def _ordered_state_job(spark: SparkSession, source_dir: str, readings_table: str
     def step(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
         batch = batch.checkpoint()
-        _append_state(batch, readings_table)
+        _append_state(batch, readings_table, epoch_id)
         history = _touched_readings(s, batch, readings_table).checkpoint()
         _replace_machines(compute(history), result_table)
 
@@ -183,19 +188,77 @@ def _ordered_state_job(spark: SparkSession, source_dir: str, readings_table: str
     return _run(writer, available_now, trigger_interval)
 
 
+def _hits_from(history: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Counter rises of `history` rows, each machine's first row continuing from its seed.
+
+    `seeds` holds the last reading before the recomputed range (or nothing).
+    Returns (machine, window_start, hits, day) for the windows of `history`.
+    """
+    rows = history.select(MACHINE, *SGT_ORDER, "monitor_nu").withColumn("_seed", F.lit(False))
+    both = rows.unionByName(seeds.select(MACHINE, *SGT_ORDER, "monitor_nu")
+                            .withColumn("_seed", F.lit(True)))
+    seq = machine_sequence(SGT_ORDER, "timestamp_sgt", STATE_CHUNK_SECONDS)
+    t = seq.finish(seq.neighbours(both, prev={"_prev": "monitor_nu"})).filter(~F.col("_seed"))
+    nu, prev = F.col("monitor_nu"), F.col("_prev")
+    rise = F.when(prev.isNull() | (nu <= prev), F.lit(0)).otherwise(nu - prev)
+    day = F.to_date("timestamp_sgt")
+    slot = F.floor(F.timestamp_diff("SECOND", day.cast("timestamp_ntz"), F.col("timestamp_sgt"))
+                   / 1800).cast("int")
+    start = F.timestamp_add("SECOND", slot * 1800, day.cast("timestamp_ntz"))
+    return (t.select(MACHINE, start.alias("window_start"), rise.alias("rise"), day.alias("day"))
+            .groupBy(MACHINE, "window_start", "day").agg(F.sum("rise").cast("long").alias("hits")))
+
+
 def stream_halfhour_hits(spark: SparkSession, source_dir: str, readings_table: str,
                          result_table: str, checkpoint: str, files_per_batch: int | None = None,
                          available_now: bool = True,
                          trigger_interval: str = "5 minutes") -> StreamingQuery:
-    """Counter increases per machine and local half hour, updated as Tools readings arrive."""
-    def compute(history: DataFrame) -> DataFrame:
-        h = slot_hits(history, STATE_CHUNK_SECONDS)
-        start = F.timestamp_add("SECOND", F.col("slot") * 1800, F.col("day").cast("timestamp_ntz"))
-        return h.select(MACHINE, start.alias("window_start"), F.col("hits").cast("long"))
+    """Counter increases per machine and local half hour, updated as Tools readings arrive.
 
-    return _ordered_state_job(spark, source_dir, readings_table, result_table, checkpoint,
-                              (d.TOOLS,), compute, files_per_batch, available_now,
-                              trigger_interval)
+    Stored state: the Tools readings (partitioned by local day) and each
+    machine's last reading per day.  A micro-batch recomputes, per touched
+    machine, only the days from the earliest day the batch touches; the
+    counter before that day is seeded from the per-day last readings.  Result
+    partitions (machine, day) of those days are replaced whole.
+    """
+    staged = staged_readings(read_landed(spark, source_dir, files_per_batch), (d.TOOLS,))
+    last_table = f"{readings_table}_last_per_day"
+
+    def step(batch: DataFrame, epoch_id: int) -> None:
+        s = batch.sparkSession
+        tools = batch.filter(F.col("monitor_nu").isNotNull()).select(
+            MACHINE, *SGT_ORDER, "monitor_nu").checkpoint()
+        cuts = tools.groupBy(MACHINE).agg(F.min(F.to_date("timestamp_sgt")).alias("_cut"))
+        first_cut = cuts.agg(F.min("_cut")).first()[0]
+        if first_cut is None:
+            return
+        _append_state(tools, readings_table, epoch_id)
+        c = cuts.withColumnRenamed(MACHINE, "_m")
+        on_machine = F.col(MACHINE).eqNullSafe(F.col("_m"))
+        history = (s.read.parquet(readings_table)
+                   .filter(F.col("reading_day") >= F.lit(first_cut))
+                   .join(F.broadcast(c), on_machine, "inner")
+                   .filter(F.col("reading_day") >= F.col("_cut"))
+                   .drop("_m", "_cut", "epoch").checkpoint())
+        if path_exists(s, last_table):
+            before = (s.read.parquet(last_table).join(F.broadcast(c), on_machine, "inner")
+                      .filter(F.col("day") < F.col("_cut")))
+            seeds = before.groupBy(MACHINE).agg(F.max("last").alias("last")) \
+                .select(MACHINE, "last.*")
+        else:
+            seeds = s.createDataFrame([], history.drop("reading_day").schema)
+        result = _hits_from(history.drop("reading_day"), seeds)
+        (result.withColumn("machine_part", F.coalesce(F.col(MACHINE), F.lit("none")))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("machine_part", "day").parquet(result_table))
+        last = history.groupBy(MACHINE, F.col("reading_day").alias("day")).agg(
+            F.max(F.struct(*SGT_ORDER, "monitor_nu")).alias("last"))
+        (last.withColumn("machine_part", F.coalesce(F.col(MACHINE), F.lit("none")))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("machine_part", "day").parquet(last_table))
+
+    writer = staged.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    return _run(writer, available_now, trigger_interval)
 
 
 def stream_production_cycles(spark: SparkSession, source_dir: str, readings_table: str,
