@@ -96,7 +96,7 @@ KNOWN_TAGS = (d.STATUS, d.TOOLS, d.DIAMETER, d.MACHINE_STATE, d.ERROR)
 
 
 def _staged_branch(rows: DataFrame, fields: dict) -> DataFrame:
-    """Project rows of some tags onto the staged contract; other fields are NULL."""
+    """Project rows of some tags onto the staged schema; other fields are NULL."""
     common = {
         "monitor_machineno": d.machine_code("machine_no"),
         "opctag": d.tag_of("pointname"),
@@ -117,7 +117,7 @@ def _staged_branch(rows: DataFrame, fields: dict) -> DataFrame:
 
 
 def staged_readings(raw: DataFrame, tags: tuple | None = None) -> DataFrame:
-    """Decode raw readings into the staged contract, one row out per row in.
+    """Decode raw readings into the staged schema, one row out per row in.
 
     Rows are decoded in one branch per tag family (Status; Tools, Diameter
     and MachineState; Error; everything else) and the branches are unioned.
@@ -160,7 +160,7 @@ def staged_readings(raw: DataFrame, tags: tuple | None = None) -> DataFrame:
 
 
 def conform_decoded(feed: DataFrame, as_of) -> DataFrame:
-    """Conform an already decoded upstream feed to the staged contract.
+    """Conform an already decoded upstream feed to the staged schema.
 
     Nothing is re-decoded from the payload; the machine number is read from
     the machine code and the load time is the given instant.

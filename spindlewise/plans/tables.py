@@ -24,8 +24,8 @@ LATEST_RANK = ["ingested_at", "value", "status", "timestamp_sgt"]
 MODES = ["MOWORK", "MOWAIT", "MOIDLE", "MOSTOP", "MOALAM"]
 UNPIVOT_FIELDS = ["monitor_elapsed", "monitor_phdt", "monitor_progress", "alarm_alarmcode",
                   "machinestate", "monitor_toolno", "monitor_nu"]
-# Reference point for site distances (Singapore), degrees.
-REFERENCE_LAT, REFERENCE_LON = 1.3521, 103.8198
+# Origin for site distances (Singapore), degrees.
+ORIGIN_LAT, ORIGIN_LON = 1.3521, 103.8198
 
 
 def latest_reading_dedupe(raw: DataFrame) -> DataFrame:
@@ -57,8 +57,8 @@ def url_parts(pages: DataFrame) -> DataFrame:
                         url_parameter("url", "ref").alias("param_ref"))
 
 
-def site_distances(roster: DataFrame, lat0: float = REFERENCE_LAT,
-                   lon0: float = REFERENCE_LON) -> DataFrame:
+def site_distances(roster: DataFrame, lat0: float = ORIGIN_LAT,
+                   lon0: float = ORIGIN_LON) -> DataFrame:
     km = haversine(F.lit(lat0), F.lit(lon0), "site_lat", "site_lon", unit="km")
     return roster.select("machine_code", km.alias("distance_km"))
 

@@ -50,3 +50,17 @@ def scan_by_pattern(spark: SparkSession, data_dir: str, pattern: str,
 
 def union_matching_tables_job(spark: SparkSession, data_dir: str, pattern: str = "tag%"):
     return scan_by_pattern(spark, data_dir, pattern)
+
+
+# ---- DuckDB SQL stating the same result for the default pattern 'tag%' ------------------
+
+UNION_MATCHING_TABLES_SQL = """
+SELECT 'tag_export' AS source_relation, monitor_machineno, timestamp_utc, timestamp_sgt, quality,
+       value, pointname, source_file, CAST(NULL AS SMALLINT) AS machine_no,
+       CAST(NULL AS INTEGER) AS status, CAST(NULL AS TIMESTAMPTZ) AS ingested_at
+FROM tag_export
+UNION ALL
+SELECT 'tag_log', NULL, CAST(timestamp_utc AS VARCHAR), CAST(timestamp_sgt AS VARCHAR), NULL,
+       value, pointname, NULL, machine_no, status, ingested_at
+FROM tag_log
+"""

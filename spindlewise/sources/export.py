@@ -50,7 +50,7 @@ def typed_int(text, type_name: str) -> Column:
 
 
 def type_export(text: DataFrame, as_of: str = DEFAULT_AS_OF, keep_file: bool = False) -> DataFrame:
-    """Type export text rows into the raw tag log contract."""
+    """Type export text rows into the raw tag log schema."""
     cols = [
         typed_int("monitor_machineno", "smallint").alias("machine_no"),
         typed_timestamp("timestamp_utc").alias("timestamp_utc"),

@@ -1,4 +1,4 @@
-"""Refresh drivers on a three-day timeline built for the test (made-up readings)."""
+"""Refresh jobs on a three-day timeline built for the test (made-up readings)."""
 
 from __future__ import annotations
 
