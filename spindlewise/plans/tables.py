@@ -126,7 +126,9 @@ def diameter_histogram_job(spark, data_dir):
 
 
 def sample_readings_by_tag_job(spark, data_dir, fraction: float = 0.01, seed: int = 17):
-    return sample_readings(tag_log(spark, data_dir), fraction, seed)
+    # sampled straight from the scan: its row order is fixed, so a retried task
+    # draws the same rows (after a shuffle the order within a partition may differ)
+    return sample_readings(read_table(spark, data_dir, "tag_log"), fraction, seed)
 
 
 def union_tag_sources_job(spark, data_dir, as_of: str = DEFAULT_AS_OF):
