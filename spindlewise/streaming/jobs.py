@@ -16,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from spindlewise.functions import decode as d
 from spindlewise.operators.reshape import latest_per_key
 from spindlewise.plans.alarms import alarm_code_text
-from spindlewise.plans.common import DEFAULT_AS_OF, MACHINE, SGT_ORDER, machine_sequence
-from spindlewise.plans.cycles import CYCLE_COLUMNS, production_cycles
+from spindlewise.plans.common import (DEFAULT_AS_OF, MACHINE, SGT_ORDER, UTC_ORDER,
+                                      machine_sequence)
+from spindlewise.plans.cycles import CYCLE_COLUMNS, summarize_cycles
 from spindlewise.plans.monitoring import FRESHNESS_LIMIT_MINUTES, utc_micros
 from spindlewise.plans.snapshot import live_status_code
 from spindlewise.plans.staging import staged_readings, tag_filter
@@ -160,34 +161,6 @@ def _append_state(batch: DataFrame, readings_table: str, epoch_id: int) -> None:
      .partitionBy("reading_day", "epoch").parquet(readings_table))
 
 
-def _touched_readings(spark: SparkSession, batch: DataFrame, readings_table: str) -> DataFrame:
-    touched = batch.select(F.col(MACHINE).alias("_touched")).distinct()
-    return (spark.read.parquet(readings_table).drop("reading_day", "epoch")
-            .join(touched, F.col("_touched").eqNullSafe(F.col(MACHINE)), "left_semi"))
-
-
-def _replace_machines(result: DataFrame, table: str) -> None:
-    (result.withColumn("machine_part", F.coalesce(F.col(MACHINE), F.lit("none")))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("machine_part").parquet(table))
-
-
-def _ordered_state_job(spark: SparkSession, source_dir: str, readings_table: str, result_table: str,
-                       checkpoint: str, tags: tuple, compute, files_per_batch, available_now,
-                       trigger_interval) -> StreamingQuery:
-    staged = staged_readings(read_landed(spark, source_dir, files_per_batch), tags)
-
-    def step(batch: DataFrame, epoch_id: int) -> None:
-        s = batch.sparkSession
-        batch = batch.checkpoint()
-        _append_state(batch, readings_table, epoch_id)
-        history = _touched_readings(s, batch, readings_table).checkpoint()
-        _replace_machines(compute(history), result_table)
-
-    writer = staged.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now, trigger_interval)
-
-
 def _hits_from(history: DataFrame, seeds: DataFrame) -> DataFrame:
     """Counter rises of `history` rows, each machine's first row continuing from its seed.
 
@@ -261,17 +234,96 @@ def stream_halfhour_hits(spark: SparkSession, source_dir: str, readings_table: s
     return _run(writer, available_now, trigger_interval)
 
 
-def stream_production_cycles(spark: SparkSession, source_dir: str, readings_table: str,
+def _machine_cuts(batch: DataFrame, day_col: str) -> DataFrame:
+    return batch.groupBy(MACHINE).agg(F.min(day_col).alias("_cut")) \
+        .withColumnRenamed(MACHINE, "_m")
+
+
+def _on_machine() -> F.Column:
+    return F.col(MACHINE).eqNullSafe(F.col("_m"))
+
+
+def _replace_parts(df: DataFrame, table: str, *parts: str) -> None:
+    (df.withColumn("machine_part", F.coalesce(F.col(MACHINE), F.lit("none")))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("machine_part", *parts).parquet(table))
+
+
+def stream_production_cycles(spark: SparkSession, source_dir: str, state_dir: str,
                              result_table: str, checkpoint: str,
                              files_per_batch: int | None = None, available_now: bool = True,
                              trigger_interval: str = "5 minutes") -> StreamingQuery:
-    """Production cycles per machine, rewritten for machines whose readings arrived."""
-    def compute(history: DataFrame) -> DataFrame:
-        return production_cycles(history, STATE_CHUNK_SECONDS)
+    """Production cycles per machine, maintained as progress readings arrive.
+
+    Stored state, per machine and UTC day: the progress readings with their
+    cycle id, the day's last reading, and per-cycle partial aggregates
+    (earliest local time, greatest program).  A micro-batch recomputes cycle
+    ids only from the earliest UTC day it touches, seeded with the last
+    reading before that day (its progress and cycle id), then rebuilds the
+    touched machines' cycles from the partial aggregates, which are far
+    fewer than readings.  Late readings can therefore reopen or renumber
+    cycles exactly as a full rebuild would.
+    """
+    staged = staged_readings(read_landed(spark, source_dir, files_per_batch), (d.STATUS,))
+    readings_t, last_t, partial_t = (f"{state_dir}/{n}" for n in ("readings", "day_last",
+                                                                   "partials"))
+    cols = [MACHINE, *UTC_ORDER, "monitor_progress", "monitor_program"]
 
-    return _ordered_state_job(spark, source_dir, readings_table, result_table, checkpoint,
-                              (d.STATUS,), compute, files_per_batch, available_now,
-                              trigger_interval)
+    def step(batch: DataFrame, epoch_id: int) -> None:
+        s = batch.sparkSession
+        new = (batch.filter(F.col("monitor_progress").isNotNull()).select(*cols)
+               .withColumns({"utc_day": F.to_date("timestamp_utc"), "epoch": F.lit(epoch_id)})
+               .checkpoint())
+        cuts = _machine_cuts(new, "utc_day").checkpoint()
+        first_cut = cuts.agg(F.min("_cut")).first()[0]
+        if first_cut is None:
+            return
+        if path_exists(s, readings_t):
+            old = (s.read.parquet(readings_t).filter(F.col("utc_day") >= F.lit(first_cut))
+                   .join(F.broadcast(cuts), _on_machine(), "inner")
+                   .filter((F.col("utc_day") >= F.col("_cut")) & (F.col("epoch") != epoch_id))
+                   .select(*cols, "utc_day", "epoch"))
+            seeds = (s.read.parquet(last_t).join(F.broadcast(cuts), _on_machine(), "inner")
+                     .filter(F.col("utc_day") < F.col("_cut"))
+                     .groupBy(MACHINE).agg(F.max("last").alias("last")).select(MACHINE, "last.*"))
+        else:
+            old = s.createDataFrame([], new.schema)
+            seeds = s.createDataFrame([], f"{MACHINE} string").select(
+                MACHINE, *[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in cols[1:]],
+                F.lit(None).cast("long").alias("production_cycle_id"))
+        rows = old.unionByName(new).withColumn("_seed", F.lit(False))
+        seed_rows = seeds.withColumns({"utc_day": F.lit(None).cast("date"),
+                                       "epoch": F.lit(None).cast("int"), "_seed": F.lit(True)})
+        both = rows.withColumn("_offset", F.lit(None).cast("long")).unionByName(
+            seed_rows.withColumnRenamed("production_cycle_id", "_offset"))
+        seq = machine_sequence(UTC_ORDER, "timestamp_utc", STATE_CHUNK_SECONDS)
+        b = seq.neighbours(both, prev={"_prev": "monitor_progress"})
+        starts = (~F.col("_seed") & (F.col("monitor_progress") > 0) &
+                  (F.col("_prev").isNull() | (F.col("_prev") == 0))).cast("long")
+        b = seq.running(b.withColumn("_start", starts), "_n", "_start", "sum")
+        b = seq.running(b, "_base", F.coalesce(F.col("_offset"), F.lit(0)), "max")
+        ids = seq.finish(b).filter(~F.col("_seed")).withColumn(
+            "production_cycle_id", (F.col("_base") + F.col("_n")).cast("long")) \
+            .select(*cols, "utc_day", "epoch", "production_cycle_id").checkpoint()
+        _replace_parts(ids, readings_t, "utc_day")
+        last = ids.groupBy(MACHINE, "utc_day").agg(
+            F.max(F.struct(*cols[1:], "production_cycle_id")).alias("last"))
+        _replace_parts(last, last_t, "utc_day")
+        partial = (ids.filter(F.col("production_cycle_id") > 0)
+                   .groupBy(MACHINE, "utc_day", "production_cycle_id")
+                   .agg(F.min("timestamp_sgt").alias("start"),
+                        F.max("monitor_program").alias("program")))
+        _replace_parts(partial, partial_t, "utc_day")
+        touched = cuts.select("_m")
+        per_cycle = (s.read.parquet(partial_t).join(F.broadcast(touched), _on_machine(), "left_semi")
+                     .groupBy(MACHINE, "production_cycle_id")
+                     .agg(F.min("start").alias("timestamp_sgt"),
+                          F.max("program").alias("monitor_program")))
+        numbered = per_cycle.withColumn("monitor_progress", F.lit(1))
+        _replace_parts(summarize_cycles(numbered, STATE_CHUNK_SECONDS), result_table)
+
+    writer = staged.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    return _run(writer, available_now, trigger_interval)
 
 
 def stream_fleet_snapshot(spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str,
