@@ -47,10 +47,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession) -> str:
-    """Root folder for published tables when a job is not given a target."""
+    """Root folder for published tables when a job is not given a target.
+
+    `spindlewise.outputDir` if set, else below the shared checkpoint folder,
+    else below the session's warehouse folder.
+    """
     path = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not path:
-        path = shared_dir(spark) + "/spindlewise_tables"
+        try:
+            path = shared_dir(spark) + "/spindlewise_tables"
+        except RuntimeError:
+            path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/spindlewise_tables"
     return path.rstrip("/")
 
 
