@@ -55,6 +55,24 @@ def machine_day_summary(util: DataFrame, prod: DataFrame, alarms: DataFrame) ->
             .agg(*[F.sum(m).cast("long").alias(m) for m in measures]))
 
 
+def hourly_fleet_utilization(util: DataFrame) -> DataFrame:
+    """Fleet-wide utilization per local day and hour, summed over machines and slots.
+
+    Adds the number of machines reporting and the working share of powered-on time.
+    """
+    hour = F.substring("utilization_time", 1, 2).cast("int")
+    g = util.groupBy(F.col("utilization_day").alias("day"), hour.alias("hour")).agg(
+        F.count_distinct("utilization_machineno").alias("n_machines"),
+        F.sum("utilization_working").cast("long").alias("working_s"),
+        F.sum("utilization_waiting").cast("long").alias("waiting_s"),
+        F.sum("utilization_stopping").cast("long").alias("stopping_s"),
+        F.sum("utilization_poweron").cast("long").alias("poweron_s"),
+        F.sum("utilization_hitscount").cast("long").alias("hits"))
+    return g.withColumn("working_share", F.when(F.col("poweron_s") > 0,
+                                                F.col("working_s") / F.col("poweron_s"))
+                        .cast("double"))
+
+
 def program_performance(prod: DataFrame) -> DataFrame:
     finished = prod.filter(F.col("production_endtime").isNotNull())
     dur = du.rounded_seconds("production_starttime", "production_endtime")
@@ -155,6 +173,11 @@ def machine_day_summary_job(spark: SparkSession, data_dir: str, as_of: str = DEF
     return machine_day_summary(utilization_report(staged, as_of, width), prod, alarms)
 
 
+def hourly_fleet_utilization_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF):
+    staged, width = staged_for(spark, data_dir, d.STATUS, d.TOOLS)
+    return hourly_fleet_utilization(utilization_report(staged, as_of, width))
+
+
 def program_performance_job(spark, data_dir):
     return program_performance(_reports(spark, data_dir)[4])
 
@@ -257,3 +280,14 @@ j AS (SELECT b.monitor_machineno, b.boundary_sgt, m.machine_mode, m.timestamp_sg
                         AND m.timestamp_sgt <= b.boundary_sgt)
 SELECT monitor_machineno, boundary_sgt, machine_mode, mode_since FROM j WHERE rn = 1
 """
+
+HOURLY_FLEET_UTILIZATION_SQL = f"""
+SELECT utilization_day AS day, CAST(substr(utilization_time, 1, 2) AS INTEGER) AS hour,
+       count(DISTINCT utilization_machineno) AS n_machines,
+       sum(utilization_working) AS working_s, sum(utilization_waiting) AS waiting_s,
+       sum(utilization_stopping) AS stopping_s, sum(utilization_poweron) AS poweron_s,
+       sum(utilization_hitscount) AS hits,
+       CASE WHEN sum(utilization_poweron) > 0
+            THEN sum(utilization_working) / sum(utilization_poweron) END AS working_share
+FROM ({UTILIZATION_REPORT_SQL}) u GROUP BY 1, 2
+"""
