@@ -37,36 +37,36 @@ def _cycle_candidates(cycles: DataFrame) -> DataFrame:
                          "production_cycle_id", "cycle_end_sgt")
 
 
-def hits_per_cycle(cycles: DataFrame, deltas: DataFrame, chunk_seconds: int) -> DataFrame:
-    """Sum of counter increases with cycle start <= reading time < cycle end."""
-    points = deltas.select(MACHINE, F.col("ts_start").alias("_t"), "nu_delta")
-    labelled = asof_label(points, _cycle_candidates(cycles), [MACHINE], "_t", _cycle_struct(), "_c",
-                          chunk_seconds)
-    inside = F.col("_c").isNotNull() & (F.col("_c.cycle_end_sgt").isNull() |
-                                        (F.col("_t") < F.col("_c.cycle_end_sgt")))
-    return (labelled.filter(inside)
-            .groupBy(MACHINE, F.col("_c.production_cycle_id").alias("production_cycle_id"))
-            .agg(F.sum("nu_delta").alias("hits")))
-
-
-def alarms_per_cycle(cycles: DataFrame, alarms: DataFrame, chunk_seconds: int) -> DataFrame:
-    """Waiting, stopping and count of the segments wholly inside each cycle.
-
-    A segment fits a cycle when it starts at or after the cycle start and,
-    unless the cycle is open, ends no later than the cycle end.  Labelling by
-    start finds the cycle the segment starts in; a zero-length segment that
-    sits exactly on a cycle end also fits the cycle ending there.
+def cycle_measures(cycles: DataFrame, deltas: DataFrame, alarms: DataFrame,
+                   chunk_seconds: int) -> DataFrame:
+    """Per cycle: counter increases, waiting and stopping seconds and segment count.
+
+    Counter readings and downtime segments are labelled with their cycle in
+    one as-of pass (latest cycle start at or before the reading or segment
+    start) and reduced in one aggregation.  A reading counts when it lies
+    before the cycle end; a segment fits when it ends no later than the cycle
+    end (an open cycle takes every segment starting in it, an open segment
+    fits only an open cycle).  A zero-length segment exactly on a cycle end
+    also fits the cycle ending there, found by an equi-join on that instant.
     """
+    none_i = F.lit(None).cast("int")
+    points = deltas.select(MACHINE, F.col("ts_start").alias("_t"), F.col("nu_delta").alias("_hits"),
+                           F.lit(None).cast("timestamp_ntz").alias("alarm_end"),
+                           none_i.alias("_wait"), none_i.alias("_stop"),
+                           F.lit(False).alias("_is_alarm"))
     segs = alarms.select(F.col("machine_code").alias(MACHINE), F.col("alarm_start").alias("_t"),
-                         "alarm_end", "alarm_waitingtime", "alarm_stoppingtime")
-    labelled = asof_label(segs, _cycle_candidates(cycles), [MACHINE], "_t", _cycle_struct(), "_c",
-                          chunk_seconds)
+                         none_i.alias("_hits"), "alarm_end",
+                         F.col("alarm_waitingtime").alias("_wait"),
+                         F.col("alarm_stoppingtime").alias("_stop"), F.lit(True).alias("_is_alarm"))
+    labelled = asof_label(points.unionByName(segs), _cycle_candidates(cycles), [MACHINE], "_t",
+                          _cycle_struct(), "_c", chunk_seconds)
     c_end = F.col("_c.cycle_end_sgt")
-    fits = F.col("_c").isNotNull() & (
+    hit_in = ~F.col("_is_alarm") & (c_end.isNull() | (F.col("_t") < c_end))
+    alarm_in = F.col("_is_alarm") & (
         c_end.isNull() | (F.col("alarm_end").isNotNull() & (F.col("alarm_end") <= c_end)))
-    by_start = labelled.filter(fits).select(
+    kept = labelled.filter(F.col("_c").isNotNull() & (hit_in | alarm_in)).select(
         MACHINE, F.col("_c.production_cycle_id").alias("production_cycle_id"),
-        "alarm_waitingtime", "alarm_stoppingtime")
+        "_hits", "_wait", "_stop", "_is_alarm")
     zero = segs.filter(F.col("alarm_end") == F.col("_t")).alias("z")
     ends = cycles.filter(F.col("cycle_end_sgt").isNotNull()).select(
         F.col(MACHINE).alias("_m"), "cycle_end_sgt", "production_cycle_id").alias("e")
@@ -74,12 +74,11 @@ def alarms_per_cycle(cycles: DataFrame, alarms: DataFrame, chunk_seconds: int) -
         ends, F.col(f"z.{MACHINE}").eqNullSafe(F.col("e._m")) &
         (F.col("z._t") == F.col("e.cycle_end_sgt")), "inner").select(
         F.col(f"z.{MACHINE}").alias(MACHINE), "e.production_cycle_id",
-        "z.alarm_waitingtime", "z.alarm_stoppingtime")
-    return (by_start.unionByName(on_boundary)
+        "z._hits", "z._wait", "z._stop", "z._is_alarm")
+    return (kept.unionByName(on_boundary)
             .groupBy(MACHINE, "production_cycle_id")
-            .agg(F.sum("alarm_waitingtime").alias("waiting"),
-                 F.sum("alarm_stoppingtime").alias("stopping"),
-                 F.count(F.lit(1)).alias("n_alarms")))
+            .agg(F.sum("_hits").alias("hits"), F.sum("_wait").alias("waiting"),
+                 F.sum("_stop").alias("stopping"), F.count_if("_is_alarm").alias("n_alarms")))
 
 
 def _left_join_by_cycle(cycles: DataFrame, measures: DataFrame) -> DataFrame:
@@ -92,8 +91,7 @@ def production_report(cycles: DataFrame, deltas: DataFrame, alarms: DataFrame,
                       chunk_seconds: int, at_least_one_alarm: bool = True) -> DataFrame:
     """One row per cycle.  The alarm count is at least 1 by default (the report's
     rule); `at_least_one_alarm=False` gives the true count."""
-    out = _left_join_by_cycle(cycles, hits_per_cycle(cycles, deltas, chunk_seconds))
-    out = _left_join_by_cycle(out, alarms_per_cycle(cycles, alarms, chunk_seconds))
+    out = _left_join_by_cycle(cycles, cycle_measures(cycles, deltas, alarms, chunk_seconds))
     waiting = F.coalesce(F.col("waiting"), F.lit(0))
     stopping = F.coalesce(F.col("stopping"), F.lit(0))
     return out.select(
