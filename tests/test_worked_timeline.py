@@ -106,3 +106,22 @@ def test_true_alarm_count(built):
     cycles, deltas, alarms = built["cycles"], built["deltas"], built["alarms"]
     rows = production_report(cycles, deltas, alarms, 0, at_least_one_alarm=False).collect()
     assert sorted(r.production_alarmcount for r in rows) == [0, 0, 1]
+
+
+def test_midnight_cut_and_carry(spark):
+    # made-up readings: work from 23:50 until the next reading at 00:20
+    from tests.rows import reading, status
+    rows = [reading(84, "2024-01-01 23:50:00", "Status", status("MOWORK", 10, "A.DRL")),
+            reading(84, "2024-01-02 00:20:00", "Status", status("MOWAIT", 20, "A.DRL"))]
+    staged = staged_readings(frame(spark, rows))
+    as_of = "2024-01-01 17:00:00"  # 01:00 local on 2024-01-02
+    cut = {(r.utilization_day.day, r.utilization_time): r.utilization_working
+           for r in utilization_report(staged, as_of, 0).collect()}
+    assert cut[(1, "23:30:00")] == 600 and cut[(2, "00:00:00")] == 0
+    carried = {(r.utilization_day.day, r.utilization_time): (r.utilization_working,
+                                                            r.utilization_waiting)
+               for r in utilization_report(staged, as_of, 0, carry_over_midnight=True).collect()}
+    assert carried[(1, "23:30:00")] == (600, 0)
+    assert carried[(2, "00:00:00")] == (1200, 600)
+    assert carried[(2, "00:30:00")] == (0, 1800)
+    assert len(carried) == 96
