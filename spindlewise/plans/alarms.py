@@ -98,7 +98,7 @@ def alarm_report(staged: DataFrame, chunk_seconds: int, end_at: str = "next_down
 def alarm_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the alarm table, publish it in full and return it."""
     staged, width = staged_for(spark, data_dir, d.STATUS, d.ERROR)
-    return publish_and_read(spark, alarm_report(staged, width), "alarm_report")
+    return publish_and_read(spark, alarm_report(staged, width), "alarm_report", ["alarm_day"])
 
 
 # ---- DuckDB SQL stating the same results, used to cross-check the job ------------------

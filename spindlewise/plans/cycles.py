@@ -94,13 +94,15 @@ def staged_for(spark: SparkSession, data_dir: str, *tags: str) -> tuple[DataFram
 def production_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the cycles table, publish it in full and return it."""
     staged, width = staged_for(spark, data_dir, d.STATUS)
-    return publish_and_read(spark, production_cycles(staged, width), "production_cycles")
+    return publish_and_read(spark, production_cycles(staged, width), "production_cycles",
+                            ["production_day"])
 
 
 def counter_deltas_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the counter increase table, publish it in full and return it."""
     staged, width = staged_for(spark, data_dir, d.TOOLS)
-    return publish_and_read(spark, counter_deltas(staged, width), "counter_deltas")
+    return publish_and_read(spark, counter_deltas(staged, width), "counter_deltas",
+                            ["production_day"])
 
 
 # ---- DuckDB SQL stating the same results, used to cross-check the jobs ------------------

@@ -123,7 +123,7 @@ def production_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the production table, publish it in full and return it."""
     staged, width = staged_for(spark, data_dir, d.STATUS, d.TOOLS, d.ERROR)
     return publish_and_read(spark, production_report_from_staged(staged, width),
-                            "production_report")
+                            "production_report", ["production_day"])
 
 
 # ---- DuckDB SQL stating the same result, used to cross-check the job -------------------

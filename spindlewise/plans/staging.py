@@ -195,11 +195,17 @@ def staged_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_and_read(spark, staged_readings(tag_log(spark, data_dir)), "staged_readings")
 
 
-def publish_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write `df` in full as table `name` under the output folder and read it back."""
+def publish_and_read(spark: SparkSession, df: DataFrame, name: str,
+                     partition_by: list[str] | None = None) -> DataFrame:
+    """Write `df` in full as table `name` under the output folder and read it back.
+
+    With `partition_by` (a day column) later readers of one day prune the
+    rest; the read-back keeps the original column order and types.
+    """
     path = f"{output_dir(spark)}/{name}"
-    publish_table(df, path, name=name)
-    return spark.read.parquet(path)
+    publish_table(df, path, partition_by, name=name)
+    back = spark.read.schema(df.schema).parquet(path) if partition_by else spark.read.parquet(path)
+    return back.select(*df.columns)
 
 
 def conform_decoded_feed_job(spark: SparkSession, data_dir: str,
