@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spindlewise.operators.sequence import Sequence, plan_chunk_seconds
+
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -114,18 +116,29 @@ def relationship(child: DataFrame, column: str, parent: DataFrame, field: str,
     return c.join(p, F.col(column) == F.col("_parent_key"), "left_anti")
 
 
+def _ordered(df: DataFrame, group_by: list[str] | None, order: list[str], time_col: str):
+    """A chunked sequence over `df` (see operators.sequence); ungrouped input gets a
+    constant key and is split by value ranges instead of running in one task."""
+    keys = list(group_by or [])
+    if not keys:
+        df = df.withColumn("_all", F.lit(0))
+        keys = ["_all"]
+    width = plan_chunk_seconds(df, keys, time_col)
+    return df, Sequence(keys=keys, order=order, time_col=time_col, chunk_seconds=width)
+
+
 def sequential(df: DataFrame, column: str, step: int = 1,
                group_by: list[str] | None = None, part: str | None = None) -> DataFrame:
     """Rows whose value is not the previous value (in sorted order) plus a step.
 
     The step is `step` units of `part` ('hour', 'day', ...) for date and
     timestamp columns, else the number `step`.  Adds `previous_<column>`;
-    the first row of each group passes.  Ungrouped, the sort runs in one
-    task; group the check for large tables.
+    the first row of each group passes.
     """
-    w = Window.partitionBy(*(group_by or [])).orderBy(column)
     prev_name = f"previous_{column}"
-    out = df.withColumn(prev_name, F.lag(column).over(w))
+    base = df.filter(F.col(column).isNotNull())
+    base, seq = _ordered(base, group_by, [column], column)
+    out = seq.finish(seq.neighbours(base, prev={prev_name: column})).drop("_all")
     if part:
         expected = F.timestamp_add(part.upper(), F.lit(step), F.col(prev_name))
         if df.schema[column].dataType.typeName() == "date":
@@ -142,9 +155,9 @@ def exclusive_ranges(df: DataFrame, low: str, high: str, partition_by: list[str]
     `gaps`: 'allowed' (high <= next low), 'not_allowed' (high == next low) or
     'required' (high < next low).  Adds `next_<low>`.
     """
-    w = Window.partitionBy(*partition_by).orderBy(low, high)
     nxt = f"next_{low}"
-    out = df.withColumns({nxt: F.lead(low).over(w), "_has_next": F.lead(F.lit(1)).over(w)})
+    base, seq = _ordered(df, partition_by, [low, high], low)
+    out = seq.finish(seq.neighbours(base, next={nxt: low, "_has_next": F.lit(True)})).drop("_all")
     lo, hi, n = F.col(low), F.col(high), F.col(nxt)
     shape = (lo <= hi) if zero_length else (lo < hi)
     meet = {"allowed": hi <= n, "not_allowed": hi == n, "required": hi < n}[gaps]
