@@ -15,7 +15,6 @@ from spindlewise.plans.common import MACHINE
 from spindlewise.plans.staging import (DECODE_STATUS_SQL, DECODE_TOOLS_MEASUREMENTS_SQL,
                                        DEFAULT_AS_OF, STAGED_READINGS_SQL, conform_decoded,
                                        decode_status, decode_tools_measurements, staged_readings)
-from spindlewise.sources.export import LATEST_READING_DEDUPE_SQL
 from spindlewise.sources.tables import TAG_LOG_COLUMNS, read_table, tag_log
 
 READING_KEY = ["machine_no", "timestamp_utc", "pointname"]

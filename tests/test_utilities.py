@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from spindlewise.functions.geo import haversine
 from spindlewise.functions.keys import safe_add, safe_divide, surrogate_key
