@@ -34,30 +34,25 @@ def build_session(master: str | None = None, app_name: str = "spindlewise",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by spark.checkpoint.dir.
 
-    Jobs that cut lineage or keep restart state write below it.  It must be
-    set by the cluster (or by a test); a machine-local default is never used.
+    Jobs that cut lineage or keep restart state write below it.  Where the
+    setting is absent the session's warehouse folder, which a cluster shares as
+    well, takes its place.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or \
-        sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(path)
+        sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir() or \
+        spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/spindlewise_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def output_dir(spark: SparkSession) -> str:
     """Root folder for published tables when a job is not given a target.
 
-    `spindlewise.outputDir` if set, else below the shared checkpoint folder,
-    else below the session's warehouse folder.
+    `spindlewise.outputDir` if set, else below the shared folder.
     """
-    path = spark.conf.get(OUTPUT_DIR_CONF, None)
-    if not path:
-        try:
-            path = shared_dir(spark) + "/spindlewise_tables"
-        except RuntimeError:
-            path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/spindlewise_tables"
+    path = spark.conf.get(OUTPUT_DIR_CONF, None) or shared_dir(spark) + "/spindlewise_tables"
     return path.rstrip("/")
 
 
