@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
 
-def surrogate_key(*columns) -> Column:
-    """Lower-case hex MD5 of the parts as text joined by '-' (NULL -> sentinel)."""
+def surrogate_key(*columns, nulls_as_empty: bool = False) -> Column:
+    """Lower-case hex MD5 of the parts as text joined by '-'.
+
+    A NULL part counts as a text of its own, or with `nulls_as_empty` as an empty one.
+    """
     parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"),
-                        F.lit(NULL_KEY_PART)) for c in columns]
+                        F.lit("" if nulls_as_empty else NULL_KEY_PART)) for c in columns]
     return F.md5(F.concat_ws("-", *parts))
 
 
@@ -24,6 +27,11 @@ def safe_add(*columns) -> Column:
     return out
 
 
+def safe_subtract(first, *columns) -> Column:
+    """The first value less all others, treating NULL as 0."""
+    return safe_add(first) - safe_add(*columns)
+
+
 def safe_divide(numerator, denominator) -> Column:
     """Fractional division; NULL when the divisor is 0 or NULL."""
     n = F.col(numerator) if isinstance(numerator, str) else numerator

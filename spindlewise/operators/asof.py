@@ -38,19 +38,15 @@ def asof_label(events: DataFrame, candidates: DataFrame, keys: list[str], time_c
 
 
 def latest_before_anchor(events: DataFrame, anchors: DataFrame, keys: list[str], time_col: str,
-                         anchor_time: str, ranked: Column, out_col: str,
-                         broadcast_anchors: bool = False) -> DataFrame:
+                         anchor_time: str, ranked: Column, out_col: str) -> DataFrame:
     """Per key, the greatest `ranked` value among events no later than the key's anchor.
 
     `anchors` has one row per key (for example each machine's latest
     reading).  Events are joined to their key's anchor, filtered on time and
-    reduced with a max, which Spark combines map-side.  Pass
-    `broadcast_anchors` only when the number of keys is known to be small.
+    reduced with a max, which Spark combines map-side.
     Adds `anchor_time` to the output next to `out_col`.
     """
     a = anchors.select(*[F.col(k).alias(f"_a_{k}") for k in keys], anchor_time)
-    if broadcast_anchors:
-        a = F.broadcast(a)
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_a_{k}"))

@@ -104,15 +104,13 @@ def unique_combination(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def relationship(child: DataFrame, column: str, parent: DataFrame, field: str,
-                 child_where=None, parent_where=None, broadcast_parent: bool = False) -> DataFrame:
+                 child_where=None, parent_where=None) -> DataFrame:
     """Child rows whose non-null key has no parent row (one row per child row)."""
     c = child.filter(F.col(column).isNotNull())
     if child_where is not None:
         c = c.filter(child_where)
     p = parent if parent_where is None else parent.filter(parent_where)
     p = p.select(F.col(field).alias("_parent_key")).distinct()
-    if broadcast_parent:
-        p = F.broadcast(p)
     return c.join(p, F.col(column) == F.col("_parent_key"), "left_anti")
 
 
@@ -156,13 +154,14 @@ def exclusive_ranges(df: DataFrame, low: str, high: str, partition_by: list[str]
     'required' (high < next low).  Adds `next_<low>`.
     """
     nxt = f"next_{low}"
-    base, seq = _ordered(df, partition_by, [low, high], low)
+    # of ranges with the same start, an open one is last
+    base, seq = _ordered(df.withColumn("_open", F.col(high).isNull()), partition_by, [low, "_open", high], low)
     out = seq.finish(seq.neighbours(base, next={nxt: low, "_has_next": F.lit(True)})).drop("_all")
     lo, hi, n = F.col(low), F.col(high), F.col(nxt)
     shape = (lo <= hi) if zero_length else (lo < hi)
     meet = {"allowed": hi <= n, "not_allowed": hi == n, "required": hi < n}[gaps]
     ok = lo.isNotNull() & hi.isNotNull() & shape & (F.col("_has_next").isNull() | meet)
-    return out.filter(~F.coalesce(ok, F.lit(False))).drop("_has_next")
+    return out.filter(~F.coalesce(ok, F.lit(False))).drop("_has_next", "_open")
 
 
 def recency(df: DataFrame, column: str, threshold: Column,
@@ -255,19 +254,19 @@ def equal_tables(a: DataFrame, b: DataFrame, columns: list[str] | None = None,
             .unionByName(pb.subtract(pa).withColumn("which_diff", F.lit("b_minus_a"))))
 
 
-def quality_report(checks: dict[str, Column | DataFrame], warn_if: str = "!= 0",
+def quality_report(checks: dict[str, DataFrame], warn_if: str = "!= 0",
                    error_if: str = "!= 0", name_columns: list[str] | None = None,
                    spark=None) -> DataFrame:
     """One row per check: failures, should_warn, should_error.
 
-    A check is either a DataFrame of violations (failures = its row count)
-    or a scalar Column counting failures over `base`.
+    A check is a DataFrame of violations, and its failures are their number.
     """
     rows = []
     for name, v in checks.items():
-        if isinstance(v, DataFrame):
-            rows.append(v.agg(F.count(F.lit(1)).cast("long").alias("failures"))
-                        .withColumn("check", F.lit(name)))
+        if not isinstance(v, DataFrame):
+            raise TypeError(f"check {name} is not a DataFrame of violations")
+        rows.append(v.agg(F.count(F.lit(1)).cast("long").alias("failures"))
+                    .withColumn("check", F.lit(name)))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

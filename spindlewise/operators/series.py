@@ -17,16 +17,13 @@ def number_series(spark: SparkSession, upper: int, start: int = 1) -> DataFrame:
 
 
 def date_spine(spark: SparkSession, part: str, start: str, end: str) -> DataFrame:
-    """Column `date_<part>`: start + i parts for every i with start + i parts < end.
-
-    The number of steps counts `part` boundaries between the two ends, so
-    the end itself is excluded.
-    """
+    """Column `date_<part>`: one row for each `part` boundary crossed from start to end,
+    counted from the start itself, so a part that the end only begins is left out."""
     unit = _PARTS[part]
     s = F.lit(start).cast("timestamp_ntz")
     e = F.lit(end).cast("timestamp_ntz")
-    n = spark.range(1).select(F.timestamp_diff(unit, s, e).alias("n")).first()["n"]
-    steps = spark.range(0, max(int(n or 0), 0) + 1)
+    n = spark.range(1).select(F.timestamp_diff(unit, F.date_trunc(part, s), F.date_trunc(part, e)).alias("n")).first()["n"]
+    steps = spark.range(0, max(int(n or 0), 0))
     col = F.timestamp_add(unit, F.col("id"), s)
     out = steps.select(col.alias("t")).filter(F.col("t") < e)
     if part in ("day", "week", "month", "quarter", "year"):

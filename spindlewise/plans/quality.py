@@ -54,7 +54,7 @@ def staging_checks(staged: DataFrame, roster: DataFrame) -> DataFrame:
     cols = ["machine_no", "timestamp_utc", "timestamp_sgt", "ingested_at"]
     nulls = _null_counts(staged, cols)
     unknown = q.accepted_values(staged, "machine_no",
-                                F.broadcast(roster.select(F.col("machine_no").cast("int"))))
+                                roster.select(F.col("machine_no").cast("int")))
     rows = [("not_null", c, nulls.select(F.col(f"n_{c}").alias("failures"))) for c in cols]
     rows.append(("accepted_values", "machine_no",
                  unknown.agg(F.count(F.lit(1)).alias("failures"))))
@@ -70,7 +70,7 @@ def model_checks(tables: dict[str, DataFrame], roster: DataFrame) -> DataFrame:
     }
     accepted = {"production_cycles": "monitor_machineno", "alarm_report": "machine_code",
                 "fleet_snapshot": "monitor_machineno"}
-    codes = F.broadcast(roster.select("machine_code"))
+    codes = roster.select("machine_code")
     rows = []
     for table, cols in not_null.items():
         nulls = _null_counts(tables[table], cols)
@@ -138,9 +138,7 @@ def check_unique_readings_job(spark, data_dir):
 def check_roster_relationship_job(spark, data_dir):
     raw = tag_log(spark, data_dir)
     roster = _roster(spark, data_dir).select(F.col("machine_no").alias("roster_no"))
-    # The roster is a fixed fleet list, small enough to broadcast.
-    return q.relationship(raw, "machine_no", roster, "roster_no",
-                          broadcast_parent=True).select("machine_no")
+    return q.relationship(raw, "machine_no", roster, "roster_no").select("machine_no")
 
 
 def check_quality_proportion_job(spark, data_dir, at_least: float = 0.99):
@@ -152,7 +150,7 @@ def check_quality_proportion_job(spark, data_dir, at_least: float = 0.99):
 
 def check_accepted_machines_job(spark, data_dir):
     staged = staged_readings(tag_log(spark, data_dir))
-    codes = F.broadcast(_roster(spark, data_dir).select("machine_code"))
+    codes = _roster(spark, data_dir).select("machine_code")
     return q.accepted_values(staged, MACHINE, codes)
 
 
@@ -208,13 +206,15 @@ def cycle_sequence_violations(cycles: DataFrame) -> DataFrame:
 def cycle_range_violations(cycles: DataFrame) -> DataFrame:
     """Cycles that are empty, open, or do not end exactly where the next one starts."""
     c = cycles.select(MACHINE, "production_cycle_id", "cycle_start_sgt", "cycle_end_sgt")
-    seq = machine_sequence(["cycle_start_sgt", "cycle_end_sgt", "production_cycle_id"],
+    # of cycles with the same start, the open one is last
+    c = c.withColumn("_open", F.col("cycle_end_sgt").isNull())
+    seq = machine_sequence(["cycle_start_sgt", "_open", "cycle_end_sgt", "production_cycle_id"],
                            "cycle_start_sgt", plan_chunk_seconds(c, [MACHINE], "cycle_start_sgt"))
     s = seq.finish(seq.neighbours(c, next={"next_start": "cycle_start_sgt",
                                            "_has_next": F.lit(True)}))
     lo, hi, n = F.col("cycle_start_sgt"), F.col("cycle_end_sgt"), F.col("next_start")
     ok = lo.isNotNull() & hi.isNotNull() & (lo < hi) & (F.col("_has_next").isNull() | (hi == n))
-    return s.filter(~F.coalesce(ok, F.lit(False))).drop("_has_next")
+    return s.filter(~F.coalesce(ok, F.lit(False))).drop("_has_next", "_open")
 
 
 def check_cycle_sequence_job(spark, data_dir):

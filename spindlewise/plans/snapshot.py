@@ -3,8 +3,6 @@ before it, live status, completion forecast and the fleet snapshot.
 
 "Latest" is a plain aggregate (max of a struct led by the ordering fields),
 so Spark combines map-side and a busy machine costs no more than any other.
-The per-machine anchors joined against the alarms hold at most one row per
-machine number (a smallint), which bounds the broadcast.
 """
 
 from __future__ import annotations
@@ -34,16 +32,11 @@ def latest_status(staged: DataFrame) -> DataFrame:
 
 
 def latest_alarm(staged: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Per machine, the latest coded alarm no later than its anchor time.
-
-    Anchors hold at most one row per machine number (a smallint), so they
-    are broadcast.
-    """
+    """Per machine, the latest coded alarm no later than its anchor time."""
     alarms = staged.filter((F.col("opctag") == d.ERROR) & F.col("alarm_alarmcode").isNotNull())
     a = anchors.select(MACHINE, F.col("timestamp_sgt").alias("status_sgt"))
     ranked = F.struct("timestamp_sgt", "timestamp_utc", "value", "alarm_alarmcode", "alarm_content")
-    best = latest_before_anchor(alarms, a, [MACHINE], "timestamp_sgt", "status_sgt", ranked, "a",
-                                broadcast_anchors=True)
+    best = latest_before_anchor(alarms, a, [MACHINE], "timestamp_sgt", "status_sgt", ranked, "a")
     return best.select(
         MACHINE, "status_sgt", F.col("a.timestamp_sgt").alias("alarm_start_sgt"),
         alarm_code_text(F.col("a.alarm_alarmcode")).alias("alarm_code"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spindlewise.functions import decode as d
 from spindlewise.session import output_dir
-from spindlewise.sources.tables import publish_table, read_table, tag_log
+from spindlewise.sources.tables import publish_version, read_table, tag_log
 
 STAGED_COLUMNS = [
     "monitor_machineno", "timestamp_sgt", "timestamp_utc", "status", "value", "pointname",
@@ -197,13 +197,13 @@ def staged_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_and_read(spark: SparkSession, df: DataFrame, name: str,
                      partition_by: list[str] | None = None) -> DataFrame:
-    """Write `df` in full as table `name` under the output folder and read it back.
+    """Write `df` in full as a new version of table `name` under the output folder and
+    read it back.  Results of earlier runs stay readable.
 
     With `partition_by` (a day column) later readers of one day prune the
     rest; the read-back keeps the original column order and types.
     """
-    path = f"{output_dir(spark)}/{name}"
-    publish_table(df, path, partition_by, name=name)
+    path = publish_version(df, f"{output_dir(spark)}/{name}", partition_by, name=name)
     back = spark.read.schema(df.schema).parquet(path) if partition_by else spark.read.parquet(path)
     return back.select(*df.columns)
 

@@ -77,8 +77,13 @@ def unpivot_decoded_fields(feed: DataFrame) -> DataFrame:
 
 
 def sample_readings(raw: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability `fraction`."""
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each stored row with probability `fraction`.
+
+    `raw` is read from files.  A row is kept by a hash of the seed, its file's name and its
+    place there, so the same seed gives the same rows however the scan is split.
+    """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return raw.where(F.pmod(place, F.lit(1_000_000)) < int(fraction * 1_000_000))
 
 
 # ---- jobs ----------------------------------------------------------------------

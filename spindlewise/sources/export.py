@@ -9,6 +9,7 @@ its row, and then published, merged or appended file by file.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from spindlewise.operators import checks as q
 from spindlewise.session import output_dir
 from spindlewise.sources.tables import (TAG_EXPORT_SCHEMA, TAG_LOG_COLUMNS, path_exists,
-                                        publish_table, read_table, tag_log)
+                                        current_version, publish_table, publish_version, read_table, tag_log)
 
 DEFAULT_AS_OF = "2025-03-01 00:00:00"
 LOCAL_OFFSET_HOURS = 8
@@ -169,7 +170,7 @@ def _state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 
 
 def ingest_tag_export_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF):
-    target = _state_dir(spark, "ingest_tag_export", data_dir) + "/tag_log"
+    target = f'{_state_dir(spark, "ingest_tag_export", data_dir)}/{uuid.uuid4().hex[:12]}/tag_log'
     ingest(read_table(spark, data_dir, "tag_export"), target, as_of)
     return spark.read.parquet(target)
 
@@ -180,14 +181,17 @@ def export_file_report_job(spark, data_dir):
 
 def check_export_frequencies_job(spark, data_dir, as_of: str = DEFAULT_AS_OF):
     text = read_table(spark, data_dir, "tag_export")
-    loaded = type_export(text, as_of)
+    loaded = ingest_tag_export_job(spark, data_dir, as_of)
     return q.same_frequencies(text, "pointname", loaded, "pointname", "pointname")
 
 
 def merge_tag_batch_job(spark, data_dir, as_of: str = DEFAULT_AS_OF):
-    target = _state_dir(spark, "merge_tag_batch", data_dir) + "/tag_log"
-    merge_into(tag_log(spark, data_dir), read_table(spark, data_dir, "tag_export"), target, as_of)
-    return spark.read.parquet(target)
+    """Merge the landed batch into the stored table, which starts as the raw log."""
+    root = _state_dir(spark, "merge_tag_batch", data_dir) + "/tag_log"
+    stored = current_version(spark, root)
+    raw = spark.read.parquet(stored) if stored else tag_log(spark, data_dir)
+    merged = merge_batch(raw, read_table(spark, data_dir, "tag_export"), as_of)
+    return spark.read.parquet(publish_version(merged.select(*TAG_LOG_COLUMNS), root, name="merge"))
 
 
 def resume_export_ingest_job(spark, data_dir, as_of: str = DEFAULT_AS_OF):

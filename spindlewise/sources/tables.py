@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,22 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def tag_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return balanced(read_table(spark, data_dir, "tag_log"))
-
-
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A large table is already split into many scan tasks and is returned
-    as is; a table stored as a few big row groups would otherwise decode on
-    a few cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # hashing all columns is deterministic on retry without the sort a
-        # round-robin repartition needs, and repeated rows stay together
-        return df.repartition(cores, *df.columns)
-    return df
+    return read_table(spark, data_dir, "tag_log")
 
 
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -59,8 +47,8 @@ def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """Replace the table at `path` in full and return the number of rows written.
 
     The count comes from an observation on the write itself, so the data is
-    computed once.  A failed write leaves the previous files to be replaced by
-    the next run's overwrite.
+    computed once.  Spark deletes the previous files before it writes, so this is for
+    folders that only one run reads; shared tables go through `publish_version`.
     """
     obs = Observation(name)
     observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
@@ -71,6 +59,31 @@ def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return int(obs.get.get("n", 0))
 
 
+def publish_version(df: DataFrame, root: str, partition_by: list[str] | None = None,
+                    name: str = "rows") -> str:
+    """Write `df` as a new version of the table at `root` and return the version's folder.
+
+    Earlier versions stay as they are, so what was read from them stays readable.  The
+    marker that makes a version current is written after all its rows.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    publish_table(df, f"{root}/versions/{version}", partition_by, name)
+    spark = df.sparkSession
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/current/{version}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+    return f"{root}/versions/{version}"
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest complete version of a table, if there is one."""
+    if not path_exists(spark, f"{root}/current"):
+        return None
+    markers = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/current")
+    files = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(markers)
+    names = [file.getPath().getName() for file in files]
+    return f"{root}/versions/{max(names)}" if names else None
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whichever Hadoop file system holds it."""
     jvm = spark.sparkContext._jvm

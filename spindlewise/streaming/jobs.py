@@ -210,11 +210,11 @@ def stream_halfhour_hits(spark: SparkSession, source_dir: str, readings_table: s
         on_machine = F.col(MACHINE).eqNullSafe(F.col("_m"))
         history = (s.read.parquet(readings_table)
                    .filter(F.col("reading_day") >= F.lit(first_cut))
-                   .join(F.broadcast(c), on_machine, "inner")
+                   .join(c, on_machine, "inner")
                    .filter(F.col("reading_day") >= F.col("_cut"))
                    .drop("_m", "_cut", "epoch").checkpoint())
         if path_exists(s, last_table):
-            before = (s.read.parquet(last_table).join(F.broadcast(c), on_machine, "inner")
+            before = (s.read.parquet(last_table).join(c, on_machine, "inner")
                       .filter(F.col("day") < F.col("_cut")))
             seeds = before.groupBy(MACHINE).agg(F.max("last").alias("last")) \
                 .select(MACHINE, "last.*")
@@ -280,10 +280,10 @@ def stream_production_cycles(spark: SparkSession, source_dir: str, state_dir: st
             return
         if path_exists(s, readings_t):
             old = (s.read.parquet(readings_t).filter(F.col("utc_day") >= F.lit(first_cut))
-                   .join(F.broadcast(cuts), _on_machine(), "inner")
+                   .join(cuts, _on_machine(), "inner")
                    .filter((F.col("utc_day") >= F.col("_cut")) & (F.col("epoch") != epoch_id))
                    .select(*cols, "utc_day", "epoch"))
-            seeds = (s.read.parquet(last_t).join(F.broadcast(cuts), _on_machine(), "inner")
+            seeds = (s.read.parquet(last_t).join(cuts, _on_machine(), "inner")
                      .filter(F.col("utc_day") < F.col("_cut"))
                      .groupBy(MACHINE).agg(F.max("last").alias("last")).select(MACHINE, "last.*"))
         else:
@@ -315,7 +315,7 @@ def stream_production_cycles(spark: SparkSession, source_dir: str, state_dir: st
                         F.max("monitor_program").alias("program")))
         _replace_parts(partial, partial_t, "utc_day")
         touched = cuts.select("_m")
-        per_cycle = (s.read.parquet(partial_t).join(F.broadcast(touched), _on_machine(), "left_semi")
+        per_cycle = (s.read.parquet(partial_t).join(touched, _on_machine(), "left_semi")
                      .groupBy(MACHINE, "production_cycle_id")
                      .agg(F.min("start").alias("timestamp_sgt"),
                           F.max("program").alias("monitor_program")))

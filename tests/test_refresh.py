@@ -35,6 +35,16 @@ def test_incremental_equals_full_rebuild_and_resumes(spark, tmp_path):
     assert normalize(again) == normalize(full)
 
 
+def test_late_rows_reopen_finished_days(spark, tmp_path):
+    raw = three_days(spark)
+    root = str(tmp_path / "late")
+    late = (raw.timestamp_sgt < dt.datetime(2024, 1, 2)) & raw.value.startswith("T1")
+    refresh.daily_incremental_refresh(spark, raw.filter(~late), root)
+    done = refresh.daily_incremental_refresh(spark, raw, root).collect()
+    full = production_report_from_staged(staged_readings(raw), 0).collect()
+    assert normalize(done) == normalize(full)
+
+
 def test_full_refresh_counts(spark, tmp_path):
     raw = three_days(spark)
     roster = spark.createDataFrame([("084", 84), ("085", 85), ("086", 86)],

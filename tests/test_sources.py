@@ -1,9 +1,9 @@
-"""Publishing, scan rebalancing and chunk planning settings."""
+"""Publishing and chunk planning settings."""
 
 from __future__ import annotations
 
 from spindlewise.operators.sequence import CHUNK_SECONDS_CONF, plan_chunk_seconds
-from spindlewise.sources.tables import balanced, path_exists, publish_table
+from spindlewise.sources.tables import current_version, path_exists, publish_table, publish_version
 
 
 def test_publish_replaces_and_counts(spark, tmp_path):
@@ -25,13 +25,14 @@ def test_publish_partitioned(spark, tmp_path):
         [(1, "2024-01-01"), (2, "2024-01-02"), (3, "None")]
 
 
-def test_balanced_spreads_only_under_split_scans(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert balanced(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores * 2)
-    assert balanced(many).rdd.getNumPartitions() == cores * 2
-    assert sorted(r.id for r in balanced(one).collect()) == list(range(100))
+def test_versions_leave_earlier_results_readable(spark, tmp_path):
+    root = str(tmp_path / "v")
+    assert current_version(spark, root) is None
+    first = spark.read.parquet(publish_version(spark.range(10), root))
+    second = publish_version(spark.range(4), root)
+    spark.range(99).write.parquet(f"{root}/versions/99999999999999999999-stopped")  # no marker yet
+    assert current_version(spark, root) == second
+    assert first.count() == 10 and spark.read.parquet(second).count() == 4
 
 
 def test_chunk_width_setting_overrides_planning(spark):

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from spindlewise.functions.geo import haversine
-from spindlewise.functions.keys import safe_add, safe_divide, surrogate_key
+from spindlewise.functions.keys import safe_add, safe_divide, safe_subtract, surrogate_key
 from spindlewise.functions.web import url_host, url_parameter, url_path
 from spindlewise.operators import reshape as r
+from spindlewise.operators.checks import exclusive_ranges
+from spindlewise.operators.reshape import union_tables
 from spindlewise.operators.series import date_spine, number_series
 from spindlewise.sources.catalog import like_to_regex, scan_by_pattern
 
@@ -109,3 +112,21 @@ def test_url_parts(spark):
     assert tuple(out[2]) == ("com.app", "/com.app/path", None, "9")
     assert tuple(out[3]) == ("h.io", "", None, None)
     assert tuple(out[4]) == (None, None, None, None)
+
+
+def test_calendar_months_union_filters_and_keys(spark):
+    months = [str(x.date_month) for x in date_spine(spark, "month", "2024-01-01", "2024-03-10").collect()]
+    assert months == ["2024-01-01", "2024-02-01"]
+    a = spark.createDataFrame([(1, 2), (5, 6)], "name int, other int")
+    both = union_tables({"a": a, "b": a}, None, exclude=["NAME"], where="name > 1")
+    assert both.columns == ["other"] and [r.other for r in both.collect()] == [6, 6]
+    row = spark.createDataFrame([(None, 3)], "x int, y int").select(
+        safe_subtract("x", "y").alias("less"),
+        (surrogate_key("x", "y", nulls_as_empty=True) == F.md5(F.lit("-3"))).alias("same")).first()
+    assert (row.less, row.same) == (-3, True)
+
+
+def test_open_range_comes_after_a_closed_one_with_its_start(spark):
+    ranges = spark.createDataFrame([(1, 10, None), (1, 10, 10), (1, 5, 10)], "k int, low int, high int")
+    found = exclusive_ranges(ranges, "low", "high", ["k"], gaps="not_allowed", zero_length=True)
+    assert [(r.low, r.high, r.next_low) for r in found.collect()] == [(10, None, None)]
