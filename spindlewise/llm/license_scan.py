@@ -159,7 +159,10 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     similarity and notice.  Documents without one, NULL and empty texts included, have no row.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    drawn = texts.where("text IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(background_docs)
+    # only ids are ranked; `background_docs` bounds what is broadcast and what comes back
+    chosen = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("doc_id")) \
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(background_docs).distinct()
+    drawn = texts.join(F.broadcast(chosen), "doc_id", "left_semi").orderBy("doc_id", "text").limit(background_docs)
     model = learn_licenses([bytes(row.text) for row in drawn.collect()])
 
     @F.arrow_udf(FOUND)
