@@ -6,6 +6,7 @@ import base64
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import islice
 
 import numpy as np
@@ -22,8 +23,9 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 LETTER, NUMBER, SYMBOL, WHITE, SPACE, END = range(6)
 
 PIECE_CHARS = 1 << 20       # characters that are split at a time
-MERGED_BYTES = 1 << 21      # bytes of pre-tokens that share one queue
-REMEMBERED_WORDS = 300_000  # distinct pre-tokens that a worker keeps between batches
+LEARNED_CHARS = 1 << 23     # characters whose new pre-tokens are merged together
+MERGED_BYTES = 1 << 20      # bytes of pre-tokens that share one queue
+REMEMBERED_WORDS = 150_000  # distinct pre-tokens that a worker keeps for later texts
 
 
 @lru_cache(maxsize=1)
@@ -114,6 +116,16 @@ class Numbering(dict):
         return number
 
 
+def portions(texts: list[str], chars: int) -> Iterator[list[str]]:
+    """Consecutive texts that reach `chars` characters together."""
+    start = size = 0
+    for end, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= chars or end == len(texts):
+            yield texts[start:end]
+            start, size = end, 0
+
+
 class ByteBpe:
     """A vocabulary of byte strings that are merged in the order of their ranks.
 
@@ -126,6 +138,7 @@ class ByteBpe:
         self.pieces = np.full(max(ranks.values()) + 1, b"", dtype=object)
         for piece, rank in ranks.items():
             self.pieces[rank] = piece
+        self.numerals = np.array([b"%d" % i for i in range(len(self.pieces))], dtype=object)
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = sorted((left << 32 | right, rank) for piece, rank in ranks.items()
                        for cut in range(1, len(piece))
@@ -154,13 +167,13 @@ class ByteBpe:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         n = int(sizes.sum())
         token = np.append(self.bytes[np.frombuffer(b"".join(words), np.uint8)], 0)
-        word = np.repeat(np.arange(len(words)), sizes)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
         ends = np.cumsum(sizes)
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         after[ends - 1] = n  # position n stands for the end of any word
         before[ends - sizes] = n
         pair = np.full(n + 1, -1, np.int32)
-        joint = np.flatnonzero(after[:n] < n)
+        joint = np.flatnonzero(after[:n] < n).astype(np.int32)
         pair[joint] = self.rank_of(token[joint], token[joint + 1])
         queue = RankQueue(len(self.pieces))
         queue.push(pair[joint], joint)
@@ -256,25 +269,19 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.forget()
-        split, start = [], 0
-        while start < len(texts):
-            end, size = start, 0
-            while end < len(texts) and size < PIECE_CHARS:
-                size += len(texts[end])
-                end += 1
-            split.append(self.words(texts[start:end]))
-            start = end
-        self.learn()
         encoded = []
-        for numbers, counts in split:
-            first = self.first[numbers]
-            sizes = self.first[numbers + 1] - first
-            ends = np.cumsum(sizes)
-            ids = self.ids[np.repeat(first - ends + sizes, sizes) + np.arange(sizes.sum())]
-            ends = np.append(0, ends)[np.append(0, np.cumsum(counts))]
-            encoded += [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
+        for some in portions(texts, LEARNED_CHARS):
+            if len(self.known) > REMEMBERED_WORDS:
+                self.forget()
+            split = [self.words(piece) for piece in portions(some, PIECE_CHARS)]
+            self.learn()
+            for numbers, counts in split:
+                first = self.first[numbers]
+                sizes = self.first[numbers + 1] - first
+                ends = np.cumsum(sizes)
+                ids = self.ids[np.repeat(first - ends + sizes, sizes) + np.arange(sizes.sum())]
+                ends = np.append(0, ends)[np.append(0, np.cumsum(counts))]
+                encoded += [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
         return encoded
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -312,6 +319,25 @@ def decoder(rank_path: str) -> Callable[[Column], Column]:
     return decode
 
 
+def round_trip(rank_path: str) -> Callable[[Column], Column]:
+    """A column function from text to the number of its ids, their digest, and the digest of
+    the bytes that they decode to.  The ids stay in the worker that made them."""
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = load_ranks(rank_path)
+        for batch in batches:
+            counts, listed, decoded = [], [], []
+            for some in portions([text or "" for text in batch.to_pylist()], LEARNED_CHARS):
+                for ids in bpe.encode(some):
+                    counts.append(len(ids))
+                    listed.append(sha256(b",".join(bpe.numerals[ids])).hexdigest())
+                    decoded.append(sha256(bpe.decode(ids)).hexdigest())
+            yield pa.StructArray.from_arrays(
+                [pa.array(counts, pa.int64()), pa.array(listed, pa.string()), pa.array(decoded, pa.string())],
+                ["n_tokens", "ids_sha256", "decoded_sha256"])
+    return describe
+
+
 def default_rank_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
@@ -331,14 +357,8 @@ def token_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Returns one row per input row: doc_id, n_tokens, ids_sha256 (of the decimal ids joined by
     commas) and decoded_sha256 (of the decoded bytes, which equal the text's UTF-8).
     """
-    rank_path = rank_path or default_rank_path()
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    encoded = encode_documents(texts, rank_path=rank_path).drop("text")
-    return encoded.select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256)
-        .alias("ids_sha256"),
-        F.sha2(decoder(rank_path)(F.col("token_ids")), 256).alias("decoded_sha256"))
+    found = round_trip(rank_path or default_rank_path())(F.col(text_col))
+    return docs.select(F.col(id_col).alias("doc_id"), found.alias("found")).select("doc_id", "found.*")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

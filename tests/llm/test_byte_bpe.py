@@ -9,7 +9,7 @@ import random
 import pytest
 import tiktoken
 
-from spindlewise.llm.byte_bpe import RANK_FILE, ByteBpe, encode_documents, load_ranks, token_digests
+from spindlewise.llm.byte_bpe import RANK_FILE, ByteBpe, decoder, encode_documents, load_ranks, token_digests
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PARTS = ["a", "b", "s", "t", "'", "'re", "'ll", "'S", " ", "  ", "\n", "\t", "é", "1", "²", "!", "..", "the", "ing",
@@ -58,6 +58,9 @@ def test_columns(spark, vocabulary):
     encoded = encode_documents(docs)
     assert encoded.columns == docs.columns
     assert [r.token_ids for r in encoded.orderBy("doc_id").collect()] == [library.encode_ordinary(t or "") for t in values]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+    decoded = encoded.orderBy("doc_id").select(decoder(path)("token_ids").alias("bytes")).collect()
+    assert [bytes(r.bytes).decode() for r in decoded] == [t or "" for t in values]
     for row in token_digests(docs).collect():
         ids = library.encode_ordinary(values[row.doc_id] or "")
         assert row.n_tokens == len(ids)
