@@ -9,14 +9,13 @@ carries the last value, first value or running total across chunk
 boundaries, and is joined back on (key, chunk).  The result equals the plain
 window; the largest task holds about `rows_per_chunk` rows.
 
-The chunk width is a duration.  `plan_chunk_seconds` derives it from one
-scalar statistic (the largest per-key row count and the time span) unless
-`spindlewise.sequence.chunkSeconds` fixes it.
+The chunk width is a duration.  `plan_chunk_seconds` derives it from the most
+rows that any key has within one hour, so neither a stray clock nor a burst
+leaves a key unsplit, unless `spindlewise.sequence.chunkSeconds` fixes it.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +25,8 @@ from pyspark.sql import types as T
 CHUNK_SECONDS_CONF = "spindlewise.sequence.chunkSeconds"
 ROWS_PER_CHUNK_CONF = "spindlewise.sequence.rowsPerChunk"
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
+# Time step in which rows are counted to find where a key is busiest.
+STEP_SECONDS = 3600
 # Chunk width meaning "one chunk per key" (every key is small enough).
 SINGLE_CHUNK = 0
 
@@ -42,11 +43,11 @@ def epoch_seconds(c) -> Column:
 
 def plan_chunk_seconds(df: DataFrame, keys: list[str], time_col: str,
                        rows_per_chunk: int | None = None) -> int:
-    """Chunk width so that the busiest key gets about `rows_per_chunk` rows per chunk.
+    """Chunk width that holds about `rows_per_chunk` rows where a key is busiest.
 
-    Runs one small aggregation (per-key counts, then their maximum) and
-    brings back a single row.  Returns 0 when even the busiest key fits in
-    one chunk: each key is then one window partition and no carry is needed.
+    Counts rows by key and hour (of a numeric column: by 3,600 values) and brings back
+    a single row of maxima.  Returns 0 when even the key with the most rows fits in one
+    chunk: each key is then one window partition and no carry is needed.
     """
     spark = df.sparkSession
     fixed = spark.conf.get(CHUNK_SECONDS_CONF, None)
@@ -58,14 +59,13 @@ def plan_chunk_seconds(df: DataFrame, keys: list[str], time_col: str,
         t = F.col(time_col).cast("long")
     else:
         t = epoch_seconds(time_col)
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                    F.min(t).alias("lo"), F.max(t).alias("hi"))
-    row = per_key.agg(F.max("n").alias("n"), F.min("lo").alias("lo"),
-                      F.max("hi").alias("hi")).first()
-    if row is None or not row["n"] or row["lo"] is None or row["n"] <= target:
+    steps = df.groupBy(*keys, F.floor(t / STEP_SECONDS).alias("_step")).agg(F.count(F.lit(1)).alias("n"))
+    row = (steps.groupBy(*keys)
+           .agg(F.sum("n").alias("n"), F.max(F.when(F.col("_step").isNotNull(), F.col("n"))).alias("busiest"))
+           .agg(F.max("n").alias("n"), F.max("busiest").alias("busiest")).first())
+    if not row["busiest"] or row["n"] <= target:
         return SINGLE_CHUNK
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    return max(1, int(math.floor(span * target / row["n"])))
+    return max(1, STEP_SECONDS * target // row["busiest"])
 
 
 @dataclass

@@ -23,7 +23,8 @@ from spindlewise.plans.monitoring import FRESHNESS_LIMIT_MINUTES, utc_micros
 from spindlewise.plans.snapshot import live_status_code
 from spindlewise.plans.staging import staged_readings, tag_filter
 from spindlewise.session import shared_dir
-from spindlewise.sources.tables import TAG_LOG_COLUMNS, TAG_LOG_SCHEMA, path_exists
+from spindlewise.sources.tables import (TAG_LOG_COLUMNS, TAG_LOG_SCHEMA, current_version,
+                                        path_exists, publish_version)
 
 READING_KEY = ["machine_no", "timestamp_utc", "pointname"]
 LATEST_RANK = ["ingested_at", "value", "status", "timestamp_sgt"]
@@ -120,7 +121,9 @@ def stream_freshness_monitor(spark: SparkSession, source_dir: str, state_table:
 
     The newest time per machine is a streaming aggregation (Spark keeps it in
     the state store); each batch's updated machines are merged into a small
-    state table (one row per machine number) and the flagged list is rewritten.
+    state table (one row per machine number) and the flagged list follows from it.
+    Both are published as new versions, so a stop at any point leaves the last
+    complete ones, and running a batch again gives the same result.
     """
     newest = (read_landed(spark, source_dir, files_per_batch)
               .groupBy(d.machine_code("machine_no").alias(MACHINE))
@@ -128,12 +131,12 @@ def stream_freshness_monitor(spark: SparkSession, source_dir: str, state_table:
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
-        if path_exists(s, state_table):
-            old = s.read.parquet(state_table).checkpoint()
-            batch = old.unionByName(batch).groupBy(MACHINE).agg(F.max("timestamp_utc")
-                                                                 .alias("timestamp_utc"))
-        batch.write.mode("overwrite").parquet(state_table)
-        _flag(s.read.parquet(state_table), as_of).write.mode("overwrite").parquet(flagged_table)
+        stored = current_version(s, state_table)
+        if stored:
+            batch = s.read.parquet(stored).unionByName(batch).groupBy(MACHINE).agg(
+                F.max("timestamp_utc").alias("timestamp_utc"))
+        state = s.read.parquet(publish_version(batch, state_table))
+        publish_version(_flag(state, as_of), flagged_table)
 
     writer = (newest.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -333,10 +336,11 @@ def stream_fleet_snapshot(spark: SparkSession, source_dir: str, state_dir: str,
 
     State per machine: the latest Status reading, and every coded alarm not
     older than the attached one (the attached alarm plus those after the
-    latest Status, which a later Status may still make current).
+    latest Status, which a later Status may still make current).  Both are rows
+    of one table, published as a new version per batch: a stop at any point leaves
+    the last complete state, and running a batch again gives the same one.
     """
     staged = staged_readings(read_landed(spark, source_dir, files_per_batch), (d.STATUS, d.ERROR))
-    status_table, alarm_table = f"{state_dir}/status", f"{state_dir}/alarms"
 
     def step(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
@@ -347,9 +351,10 @@ def stream_fleet_snapshot(spark: SparkSession, source_dir: str, state_dir: str,
                               F.col("alarm_alarmcode").isNotNull()).select(
             MACHINE, F.struct("timestamp_sgt", "timestamp_utc", "value", "alarm_alarmcode")
             .alias("a"))
-        if path_exists(s, status_table):
-            status = s.read.parquet(status_table).checkpoint().unionByName(status)
-            alarms = s.read.parquet(alarm_table).checkpoint().unionByName(alarms)
+        if current_version(s, state_dir):
+            stored_status, stored_alarms = _snapshot_state(s, state_dir)
+            status = stored_status.unionByName(status)
+            alarms = stored_alarms.unionByName(alarms).distinct()
         latest = status.groupBy(MACHINE).agg(F.max("s").alias("s")).checkpoint()
         j = alarms.join(latest.withColumnRenamed(MACHINE, "_m"),
                         F.col(MACHINE).eqNullSafe(F.col("_m")), "left")
@@ -357,13 +362,19 @@ def stream_fleet_snapshot(spark: SparkSession, source_dir: str, state_dir: str,
         attached = j.filter(eligible).groupBy(MACHINE).agg(F.max("a").alias("a"))
         pending = j.filter(~eligible).select(MACHINE, "a")
         kept = attached.unionByName(pending)
-        latest.write.mode("overwrite").parquet(status_table)
-        kept.write.mode("overwrite").parquet(alarm_table)
+        publish_version(latest.unionByName(kept, allowMissingColumns=True), state_dir)
 
     writer = staged.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, trigger_interval)
 
 
+def _snapshot_state(spark: SparkSession, state_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored latest Status readings and coded alarms."""
+    state = spark.read.parquet(current_version(spark, state_dir))
+    return (state.filter(F.col("s").isNotNull()).select(MACHINE, "s"),
+            state.filter(F.col("a").isNotNull()).select(MACHINE, "a"))
+
+
 # ---- reading results -----------------------------------------------------------------
 
 def merged_table(spark: SparkSession, table: str) -> DataFrame:
@@ -371,7 +382,7 @@ def merged_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def freshness_result(spark: SparkSession, flagged_table: str) -> DataFrame:
-    return spark.read.parquet(flagged_table)
+    return spark.read.parquet(current_version(spark, flagged_table))
 
 
 def halfhour_hits_result(spark: SparkSession, table: str) -> DataFrame:
@@ -385,8 +396,7 @@ def cycles_result(spark: SparkSession, table: str) -> DataFrame:
 
 def snapshot_result(spark: SparkSession, state_dir: str, roster: DataFrame) -> DataFrame:
     """Roster rows with the stored latest Status reading and attached alarm."""
-    status = spark.read.parquet(f"{state_dir}/status")
-    alarms = spark.read.parquet(f"{state_dir}/alarms")
+    status, alarms = _snapshot_state(spark, state_dir)
     joined = alarms.join(status.withColumnRenamed(MACHINE, "_m"),
                          F.col(MACHINE).eqNullSafe(F.col("_m")), "inner")
     attached = (joined.filter(F.col("a.timestamp_sgt") <= F.col("s.timestamp_sgt"))

@@ -63,3 +63,17 @@ def test_plan_chunk_seconds(spark, events):
     assert plan_chunk_seconds(events, ["k"], "t", rows_per_chunk=10**9) == 0
     width = plan_chunk_seconds(events, ["k"], "t", rows_per_chunk=100)
     assert 1 <= width < 5 * 86400
+
+
+def test_a_stray_clock_and_a_burst_leave_chunks_near_their_target(spark):
+    """Made-up readings: one machine fills a day, with a burst in one hour; another has a 1970 reading."""
+    start = F.lit("2025-02-01 00:00:00").cast("timestamp_ntz")
+    day = spark.range(86_400).select(F.lit("busy").alias("k"), F.timestamp_add("SECOND", F.col("id"), start).alias("t"))
+    burst = spark.range(20_000).select(
+        F.lit("busy").alias("k"), F.timestamp_add("SECOND", F.col("id") % 3600, start).alias("t"))
+    stray = spark.range(1).select(F.lit("stray").alias("k"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz").alias("t"))
+    rows = day.unionByName(burst).unionByName(stray)
+    width = plan_chunk_seconds(rows, ["k"], "t", rows_per_chunk=1000)
+    seq = Sequence(keys=["k"], order=["t"], time_col="t", chunk_seconds=width)
+    largest = seq.prepare(rows).groupBy("k", "_sq_chunk").count().agg(F.max("count")).first()[0]
+    assert 500 <= largest <= 1100
