@@ -7,6 +7,8 @@ publish one report row per check with warn and error flags.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,32 +35,25 @@ def _roster(spark, data_dir):
     return read_table(spark, data_dir, "machine_roster")
 
 
-def _report_rows(spark: SparkSession, counts: list[tuple], columns: list[str]) -> DataFrame:
-    """Union one-row aggregates into a report.  `counts` holds (labels..., DataFrame
-    with one 'failures' row)."""
-    out = None
-    for entry in counts:
-        *labels, df = entry
-        row = df.select(*[F.lit(v).alias(c) for v, c in zip(labels, columns)],
-                        F.col("failures").cast("long"))
-        out = row if out is None else out.unionByName(row)
-    return q.with_flags(out)
+def _null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """NULLs per column, counted in one pass: check_name, column_name, failures."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    rows = counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures")) for c in columns])))
+    return rows.select(F.lit("not_null").alias("check_name"), "column_name", "failures")
 
 
-def _null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One pass counting NULLs of several columns; one row with columns n_<col>."""
-    return df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c in columns])
+def _unknown_values(df: DataFrame, column: str, accepted: DataFrame) -> DataFrame:
+    """Number of distinct values outside the accepted ones: check_name, column_name, failures."""
+    return q.accepted_values(df, column, accepted).agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit("accepted_values").alias("check_name"), F.lit(column).alias("column_name"), "failures")
 
 
 def staging_checks(staged: DataFrame, roster: DataFrame) -> DataFrame:
     cols = ["machine_no", "timestamp_utc", "timestamp_sgt", "ingested_at"]
-    nulls = _null_counts(staged, cols)
-    unknown = q.accepted_values(staged, "machine_no",
-                                roster.select(F.col("machine_no").cast("int")))
-    rows = [("not_null", c, nulls.select(F.col(f"n_{c}").alias("failures"))) for c in cols]
-    rows.append(("accepted_values", "machine_no",
-                 unknown.agg(F.count(F.lit(1)).alias("failures"))))
-    return _report_rows(staged.sparkSession, rows, ["check_name", "column_name"])
+    machines = roster.select(F.col("machine_no").cast("int"))
+    return q.with_flags(_null_counts(staged, cols).unionByName(
+        _unknown_values(staged, "machine_no", machines)))
 
 
 def model_checks(tables: dict[str, DataFrame], roster: DataFrame) -> DataFrame:
@@ -71,16 +66,10 @@ def model_checks(tables: dict[str, DataFrame], roster: DataFrame) -> DataFrame:
     accepted = {"production_cycles": "monitor_machineno", "alarm_report": "machine_code",
                 "fleet_snapshot": "monitor_machineno"}
     codes = roster.select("machine_code")
-    rows = []
-    for table, cols in not_null.items():
-        nulls = _null_counts(tables[table], cols)
-        rows += [(table, "not_null", c, nulls.select(F.col(f"n_{c}").alias("failures")))
-                 for c in cols]
-    for table, col in accepted.items():
-        bad = q.accepted_values(tables[table], col, codes)
-        rows.append((table, "accepted_values", col,
-                     bad.agg(F.count(F.lit(1)).alias("failures"))))
-    return _report_rows(roster.sparkSession, rows, ["table_name", "check_name", "column_name"])
+    checks = [(table, _null_counts(tables[table], cols)) for table, cols in not_null.items()]
+    checks += [(table, _unknown_values(tables[table], col, codes)) for table, col in accepted.items()]
+    rows = [check.select(F.lit(table).alias("table_name"), "*") for table, check in checks]
+    return q.with_flags(reduce(DataFrame.unionByName, rows))
 
 
 def build_report_tables(staged: DataFrame, roster: DataFrame, as_of: str,

@@ -80,24 +80,25 @@ def stream_alarm_events(spark: SparkSession, source_dir: str, sink_dir: str, che
     return _run(writer, available_now, trigger_interval)
 
 
-def _bucketed_upsert(batch: DataFrame, table: str, keys: list[str], rank: list[str]) -> None:
-    """Upsert `batch` rows into the table at `table`, partitioned by key bucket.
+def _upsert_by_day(batch: DataFrame, table: str, keys: list[str], rank: list[str]) -> None:
+    """Upsert `batch` rows into the table at `table`, partitioned by UTC day.
 
-    Only buckets the batch touches are rewritten (dynamic partition
-    overwrite); their old rows are first saved with checkpoint() so the
-    rewrite never reads files it is replacing.
+    The day follows from the key, so only the days that the batch holds are read and
+    rewritten (dynamic partition overwrite).  Their old rows are first saved with
+    checkpoint() so the rewrite never reads files it is replacing.
     """
     spark = batch.sparkSession
-    buckets = 64
-    bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    day = F.to_date("timestamp_utc")
     if path_exists(spark, table):
-        touched = bucketed.select("bucket").distinct()
-        old = spark.read.parquet(table).join(touched, "bucket", "left_semi").checkpoint()
-        merged = latest_per_key(old.unionByName(bucketed), keys + ["bucket"], rank)
-    else:
-        merged = latest_per_key(bucketed, keys + ["bucket"], rank)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
+        touched = [row[0] for row in batch.select(day).distinct().collect()]
+        stored = F.col("utc_day").isin([d for d in touched if d])
+        if None in touched:
+            stored = stored | F.col("utc_day").isNull()
+        old = spark.read.parquet(table).filter(stored).select(*batch.columns)
+        batch = old.checkpoint().unionByName(batch)
+    (latest_per_key(batch, keys, rank).withColumn("utc_day", day).hint("rebalance", "utc_day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("utc_day").parquet(table))
 
 
 def stream_merge_tags(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
@@ -107,7 +108,7 @@ def stream_merge_tags(spark: SparkSession, source_dir: str, table: str, checkpoi
     rows = read_landed(spark, source_dir, files_per_batch)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        _bucketed_upsert(batch.select(*TAG_LOG_COLUMNS), table, READING_KEY, LATEST_RANK)
+        _upsert_by_day(batch.select(*TAG_LOG_COLUMNS), table, READING_KEY, LATEST_RANK)
 
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, trigger_interval)
