@@ -166,7 +166,7 @@ def conform_decoded(feed: DataFrame, as_of) -> DataFrame:
     the machine code and the load time is the given instant.
     """
     code = F.col("monitor_machineno")
-    number = F.when(code.rlike(r"^[0-9]+$"), code.try_cast("int"))
+    number = F.when(code.rlike(r"^[0-9]+\z"), code.try_cast("int"))
     extra = {"status": F.col("quality"), "machine_no": number,
              "ingested_at": F.lit(as_of).cast("timestamp")}
     return feed.select(*[
