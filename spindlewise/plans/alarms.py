@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spindlewise.functions import decode as d
 from spindlewise.functions import durations as du
 from spindlewise.operators.asof import asof_label
-from spindlewise.plans.common import MACHINE, SGT_ORDER, machine_sequence
+from spindlewise.plans.common import MACHINE, SGT_ORDER, machine_sequence, ordered_by
 from spindlewise.plans.cycles import staged_for
 from spindlewise.plans.staging import STAGED_READINGS_SQL, publish_and_read
 
@@ -49,7 +49,7 @@ def downtime_segments(modes: DataFrame, chunk_seconds: int,
     the next kept change, so work in between counts as downtime; with
     `end_at="any_change"` it ends at the next change of mode of any kind.
     """
-    seq = machine_sequence(SGT_ORDER, "timestamp_sgt", chunk_seconds)
+    seq = machine_sequence(ordered_by(SGT_ORDER, "machine_mode"), "timestamp_sgt", chunk_seconds)
     m = seq.neighbours(modes, prev={"prev_state": "machine_mode"})
     changed = ~F.col("machine_mode").eqNullSafe(F.col("prev_state"))
     if end_at == "any_change":
@@ -71,7 +71,7 @@ def alarm_code_text(code) -> F.Column:
 def alarm_report(staged: DataFrame, chunk_seconds: int, end_at: str = "next_downtime") -> DataFrame:
     segments = downtime_segments(mode_readings(staged), chunk_seconds, end_at)
     alarms = coded_alarms(staged)
-    ranked = F.struct("timestamp_utc", "value", "alarm_alarmcode", "alarm_content")
+    ranked = F.struct("timestamp_utc", "value", "alarm_alarmcode", "timestamp_sgt", "alarm_content")
     seg = asof_label(segments, alarms, [MACHINE], "timestamp_sgt", ranked, "_alarm",
                      chunk_seconds).filter(F.col("_alarm").isNotNull())
     start, end, mode = F.col("timestamp_sgt"), F.col("alarm_end"), F.col("machine_mode")

@@ -19,6 +19,12 @@ UTC_ORDER = ["timestamp_utc", "value", "ingested_at", "timestamp_sgt", "status",
 SGT_ORDER = ["timestamp_sgt", "timestamp_utc", "value", "ingested_at", "status", "pointname"]
 
 
+def ordered_by(order: list[str], field: str) -> list[str]:
+    """A reading order in which readings that tie on payload and load time follow `field`."""
+    at = order.index("ingested_at") + 1
+    return order[:at] + [field] + order[at:]
+
+
 def with_machine_code(raw: DataFrame) -> DataFrame:
     return raw.withColumn(MACHINE, d.machine_code("machine_no"))
 

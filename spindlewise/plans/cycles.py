@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spindlewise.functions import decode as d
 from spindlewise.functions import durations as du
 from spindlewise.plans.common import (MACHINE, UTC_ORDER, chunk_seconds_for,
-                                      machine_sequence)
+                                      machine_sequence, ordered_by)
 from spindlewise.plans.staging import STAGED_READINGS_SQL, publish_and_read, staged_readings
 from spindlewise.sources.tables import tag_log
 
@@ -32,7 +32,7 @@ def assign_cycles(progress: DataFrame, chunk_seconds: int) -> DataFrame:
 
     Readings before the machine's first start get id 0.
     """
-    seq = machine_sequence(UTC_ORDER, "timestamp_utc", chunk_seconds)
+    seq = machine_sequence(ordered_by(UTC_ORDER, "monitor_progress"), "timestamp_utc", chunk_seconds)
     s = seq.neighbours(progress, prev={"_prev_progress": "monitor_progress"})
     starts = ((F.col("monitor_progress") > 0) &
               (F.col("_prev_progress").isNull() | (F.col("_prev_progress") == 0))).cast("long")
@@ -74,7 +74,7 @@ def counter_deltas(staged: DataFrame, chunk_seconds: int) -> DataFrame:
     """Increases of each machine's cumulative hit counter between positive readings."""
     tools = staged.filter((F.col("opctag") == d.TOOLS) & (F.col("monitor_nu") > 0)).select(
         MACHINE, *UTC_ORDER, "monitor_nu")
-    seq = machine_sequence(UTC_ORDER, "timestamp_utc", chunk_seconds)
+    seq = machine_sequence(ordered_by(UTC_ORDER, "monitor_nu"), "timestamp_utc", chunk_seconds)
     s = seq.finish(seq.neighbours(tools, prev={"prev_nu": "monitor_nu"},
                                   next={"ts_end": "timestamp_sgt"}))
     nu, prev = F.col("monitor_nu"), F.col("prev_nu")
@@ -110,15 +110,17 @@ def counter_deltas_job(spark: SparkSession, data_dir: str) -> DataFrame:
 _UTC_ORDER_SQL = ("timestamp_utc, value NULLS FIRST, ingested_at, timestamp_sgt, "
                   "status NULLS FIRST, pointname NULLS FIRST")
 
-# Cycles with plain per-machine windows.
+# Progress readings with the number of the cycle that they belong to, by plain per-machine windows.
+PROGRESS_NUMBERED_SQL = f"""
+SELECT *, sum(CASE WHEN monitor_progress > 0 AND (prev_p IS NULL OR prev_p = 0) THEN 1 ELSE 0 END)
+          OVER (PARTITION BY monitor_machineno ORDER BY {_UTC_ORDER_SQL}
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cid
+FROM (SELECT *, lag(monitor_progress) OVER (PARTITION BY monitor_machineno ORDER BY {_UTC_ORDER_SQL}) AS prev_p
+      FROM ({STAGED_READINGS_SQL}) s WHERE opctag = 'Status' AND monitor_progress IS NOT NULL) f
+"""
+
 PRODUCTION_CYCLES_SQL = f"""
-WITH st AS (SELECT * FROM ({STAGED_READINGS_SQL}) s
-            WHERE opctag = 'Status' AND monitor_progress IS NOT NULL),
-f AS (SELECT *, lag(monitor_progress) OVER (PARTITION BY monitor_machineno
-                 ORDER BY {_UTC_ORDER_SQL}) AS prev_p FROM st),
-g AS (SELECT *, sum(CASE WHEN monitor_progress > 0 AND (prev_p IS NULL OR prev_p = 0) THEN 1 ELSE 0 END)
-                 OVER (PARTITION BY monitor_machineno ORDER BY {_UTC_ORDER_SQL}
-                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cid FROM f),
+WITH g AS ({PROGRESS_NUMBERED_SQL}),
 c AS (SELECT monitor_machineno, cid, min(timestamp_sgt) AS s, max(monitor_program) AS p
       FROM g WHERE cid > 0 GROUP BY monitor_machineno, cid),
 e AS (SELECT *, lead(s) OVER (PARTITION BY monitor_machineno ORDER BY s, cid) AS en FROM c),

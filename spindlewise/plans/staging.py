@@ -95,8 +95,8 @@ def decode_errors(raw: DataFrame) -> DataFrame:
 KNOWN_TAGS = (d.STATUS, d.TOOLS, d.DIAMETER, d.MACHINE_STATE, d.ERROR)
 
 
-def _staged_branch(rows: DataFrame, fields: dict) -> DataFrame:
-    """Project rows of some tags onto the staged schema; other fields are NULL."""
+def _staged_branch(rows: DataFrame, fields: dict, keep: list[str]) -> DataFrame:
+    """Project rows of some tags onto the staged schema and `keep`; other fields are NULL."""
     common = {
         "monitor_machineno": d.machine_code("machine_no"),
         "opctag": d.tag_of("pointname"),
@@ -113,10 +113,10 @@ def _staged_branch(rows: DataFrame, fields: dict) -> DataFrame:
         else:
             c = F.lit(None)
         cols.append(c.cast(STAGED_TYPES[n]).alias(n))
-    return rows.select(*cols)
+    return rows.select(*cols, *keep)
 
 
-def staged_readings(raw: DataFrame, tags: tuple | None = None) -> DataFrame:
+def staged_readings(raw: DataFrame, tags: tuple | None = None, keep: list[str] = ()) -> DataFrame:
     """Decode raw readings into the staged schema, one row out per row in.
 
     Rows are decoded in one branch per tag family (Status; Tools, Diameter
@@ -124,7 +124,8 @@ def staged_readings(raw: DataFrame, tags: tuple | None = None) -> DataFrame:
     Each branch filters at the scan and compiles to a small generated
     method; a single projection holding every decoder is about twice as
     slow because its generated code grows too large to be compiled well.
-    With `tags`, only the branches for those tags are built.
+    With `tags`, only the branches for those tags are built.  Columns named in
+    `keep` are passed through after the staged ones.
     """
     tag = d.tag_of("pointname")
     v = "value"
@@ -135,7 +136,7 @@ def staged_readings(raw: DataFrame, tags: tuple | None = None) -> DataFrame:
 
     branches = []
     if want(d.STATUS):
-        branches.append(_staged_branch(raw.filter(tag_filter(d.STATUS)), status_fields(v)))
+        branches.append(_staged_branch(raw.filter(tag_filter(d.STATUS)), status_fields(v), keep))
     if want(d.TOOLS, d.DIAMETER, d.MACHINE_STATE):
         measures = [t for t in (d.TOOLS, d.DIAMETER, d.MACHINE_STATE) if want(t)]
         branches.append(_staged_branch(raw.filter(tag_filter(*measures)), {
@@ -143,16 +144,16 @@ def staged_readings(raw: DataFrame, tags: tuple | None = None) -> DataFrame:
             "monitor_nu": F.when(tag == d.TOOLS, d.tools_counter(v)),
             "monitor_diameter": F.when(tag == d.DIAMETER, d.diameter_mm(v)),
             "machinestate": F.when(tag == d.MACHINE_STATE, d.machine_state_code(v)),
-        }))
+        }, keep))
     if want(d.ERROR):
         branches.append(_staged_branch(raw.filter(tag_filter(d.ERROR)), {
             "alarm_content": d.error_message(v),
             "alarm_alarmcode": d.error_code(v),
             "monitor_program": d.error_program(v),
-        }))
+        }, keep))
     if wanted is None:
         other = ~F.coalesce(tag.isin(*KNOWN_TAGS), F.lit(False))
-        branches.append(_staged_branch(raw.filter(other), {}))
+        branches.append(_staged_branch(raw.filter(other), {}, keep))
     out = branches[0]
     for b in branches[1:]:
         out = out.unionByName(b)

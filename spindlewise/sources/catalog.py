@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from spindlewise.operators.reshape import union_tables
+from spindlewise.sources.tables import publish_version
 
 
 def like_to_regex(pattern: str) -> str:
@@ -48,6 +49,25 @@ def scan_by_pattern(spark: SparkSession, data_dir: str, pattern: str,
                          for n in names})
 
 
+def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Let the catalog table `name` (`database.table`) hold the Parquet files at `path`.
+
+    A table that exists changes its place in one step, so readers see either the old rows or
+    the new ones; the old files stay, and so do DataFrames that read them.
+    """
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+        spark.catalog.createTable(name, path, "parquet")
+    return spark.table(name)
+
+
+def store_table(df: DataFrame, name: str, root: str) -> DataFrame:
+    """Write `df` as a new version below `root`, then make it the catalog table `name`."""
+    return point_table(df.sparkSession, name, publish_version(df, root, name=name))
+
+
 def union_matching_tables_job(spark: SparkSession, data_dir: str, pattern: str = "tag%"):
     return scan_by_pattern(spark, data_dir, pattern)
 
