@@ -35,6 +35,22 @@ def test_pivot_fills_empty_cells(spark):
     assert (out["M"].red, out["M"].blue, out["M"].rose) == (1, 0, 1)
 
 
+def test_pivot_compares_and_counts_distinct_values(spark):
+    d = spark.createDataFrame([("a", 1, "x"), ("a", 2, "x"), ("a", 3, "y"), ("b", 1, "z")],
+                              "k string, n int, v string")
+    out = r.pivot_values(d, ["k"], "n", [1, 2], agg="count", then_value=F.col("v"), else_value=None,
+                         prefix="from_", quote_names=True, compare=">=", distinct=True)
+    assert sorted(tuple(x) for x in out.collect()) == [("a", 2, 2), ("b", 1, 0)]
+
+
+def test_unpivot_removed_columns_and_filtered_top_values(spark):
+    d = spark.createDataFrame([(1, "a", 5), (2, "b", 6), (3, "b", 7), (4, "a", 8), (5, "a", 9)],
+                              "id int, s string, n int")
+    out = r.unpivot_columns(d, ["id"], remove=["N"])
+    assert {x.field_name for x in out.collect()} == {"s"}
+    assert [tuple(x) for x in r.top_values(d, "s", 1, where="n between 6 and 8").collect()] == [("b", 2, 1)]
+
+
 def test_unpivot_keeps_nulls_and_booleans(spark):
     d = spark.createDataFrame([(1, "a", True), (2, None, False)], "id int, s string, b boolean")
     out = sorted(tuple(x) for x in r.unpivot_columns(d, ["id"], ["s", "b"], "f", "v").collect())
