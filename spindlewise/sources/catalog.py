@@ -53,9 +53,12 @@ def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Let the catalog table `name` (`database.table`) hold the Parquet files at `path`.
 
     A table that exists changes its place in one step, so readers see either the old rows or
-    the new ones; the old files stay, and so do DataFrames that read them.
+    the new ones; the old files stay, and so do DataFrames that read them.  The columns of an
+    existing table are fixed: files with others raise an error and leave it as it is.
     """
     if spark.catalog.tableExists(name):
+        if spark.table(name).dtypes != spark.read.parquet(path).dtypes:
+            raise ValueError(f"the files at {path} do not have the columns of table {name}")
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     else:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from spindlewise.plans.production import production_report_from_staged
 from spindlewise.plans.staging import staged_readings
 from spindlewise.plans.warehouse import restatement, star_schema, warehouse_refresh
+from spindlewise.sources.catalog import point_table
 from tests.rows import frame, worked_rows
 
 ROSTER = "machine_code string, machine_no bigint, hall string"
@@ -26,6 +28,15 @@ def test_a_second_refresh_replaces_tables_and_keeps_earlier_results_readable(spa
     assert spark.table("refresh_test.fleet_snapshot").count() == 1
 
 
+def test_a_table_keeps_its_columns(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/a")
+    spark.range(3).selectExpr("id AS other").write.parquet(f"{tmp_path}/b")
+    assert point_table(spark, "refresh_test.numbers", f"{tmp_path}/a").count() == 3
+    with pytest.raises(ValueError):
+        point_table(spark, "refresh_test.numbers", f"{tmp_path}/b")
+    assert spark.table("refresh_test.numbers").columns == ["id"]
+
+
 def test_every_fact_has_one_row_in_each_dimension(spark):
     report = production_report_from_staged(staged_readings(frame(spark, worked_rows())), 0)
     report = report.unionByName(report.withColumn("production_machineno", F.lit(None).cast("string"))
