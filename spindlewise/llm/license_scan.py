@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,43 +15,60 @@ from pyspark.sql import functions as F
 
 from spindlewise.sources.tables import read_table
 
-# Usual notices of each licence family.
+# Usual notices of each licence family.  Short ones stand for every sentence that holds them.
 NOTICES = {
     "apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-        "This project is released under the Apache 2.0 license."],
+        "This project is released under the Apache 2.0 license.",
+        "under the Apache License, Version 2.0", "under the Apache License 2.0", "under the Apache 2.0 license",
+        "under Apache 2.0", "SPDX-License-Identifier: Apache-2.0"],
     "mit": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
+        "under the MIT License", "under the terms of the MIT License", "under an MIT license", "under MIT license",
+        "The MIT License (MIT)", "SPDX-License-Identifier: MIT"],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-        "Released under the GNU GPL v3."],
+        "Released under the GNU GPL v3.",
+        "under the GNU General Public License", "under the terms of the GNU General Public License",
+        "under the GNU GPL", "under the GPL", "under the GPLv2", "under the GPLv3", "SPDX-License-Identifier: GPL"],
+    "lgpl": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "under the GNU Lesser General Public License", "under the terms of the GNU Lesser General Public License",
+        "under the GNU LGPL", "under the LGPL", "under the LGPLv3", "SPDX-License-Identifier: LGPL"],
+    "agpl": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "under the GNU Affero General Public License", "under the terms of the GNU Affero General Public License",
+        "under the GNU AGPL", "under the AGPL", "under the AGPLv3", "SPDX-License-Identifier: AGPL"],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-        "Released under the BSD 3-Clause License."],
+        "Released under the BSD 3-Clause License.",
+        "under the BSD License", "under a BSD-style license", "under the BSD 2-Clause License",
+        "under the BSD 3-Clause License", "under the 3-Clause BSD License", "SPDX-License-Identifier: BSD"],
     "mpl-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "Licensed under the Mozilla Public License, version 2.0."],
-    "cc-by": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "cc-by-sa": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "cc-by-nc": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "under the Mozilla Public License 2.0", "under the MPL 2.0", "SPDX-License-Identifier: MPL-2.0"],
     "all-rights-reserved": ["All rights reserved.", "Copyright. All rights reserved."],
 }
+for code, name in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                   "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                   "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    NOTICES[f"cc-{code.lower()}"] = [
+        f"Licensed under CC {code} 4.0.",
+        f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+        f"under CC {code}", f"under a Creative Commons {name}", f"under the Creative Commons {name}",
+        f"SPDX-License-Identifier: CC-{code}"]
 UNKNOWN = "unknown"
 WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
+COMMENT_MARKS = re.compile(rb"^[\s/*#;%!<|-]+|(?:\s|\*+/|-->)+$")
 FEATURES = 1 << 16
 BACKGROUND_DOCS = 500   # documents whose paragraphs stand for text that is no notice
 VARIANTS = 60           # altered copies of each notice to learn from
-SIMILARITY = 0.8        # share of a notice's word pairs that a paragraph must hold
+SIMILARITY = 0.8        # share of a notice's word pairs that a stretch of text must hold
 FOUND = "array<struct<paragraph: int, license: string, confidence: double, similarity: double, notice: string>>"
 
 
@@ -69,6 +87,18 @@ def paragraphs(text: bytes) -> Iterator[tuple[int, bytes, list[bytes]]]:
             yield number, line, words
 
 
+def blocks(text: bytes) -> Iterator[list[tuple[int, bytes, list[bytes]]]]:
+    """Neighbouring lines with words; an empty line, or one of comment marks alone, ends a block."""
+    block: list[tuple[int, bytes, list[bytes]]] = []
+    for line in paragraphs(text):
+        if block and line[0] > block[-1][0] + 1:
+            yield block
+            block = []
+        block.append(line)
+    if block:
+        yield block
+
+
 @dataclass
 class LicenseModel:
     """Softmax regression over licence families and an unknown class."""
@@ -79,22 +109,74 @@ class LicenseModel:
     temperature: float
     notices: dict[str, list[set[tuple[bytes, bytes]]]]
 
+    def __post_init__(self):
+        self.own = [(family, pairs) for family, notices in self.notices.items() for pairs in notices]
+        self.holders = defaultdict(list)
+        for number, (_, pairs) in enumerate(self.own):
+            for pair in pairs:
+                self.holders[pair].append(number)
+
+    def classify(self, words: list[bytes]) -> tuple[str, float]:
+        features = ngrams(words)
+        logits = (self.weights[features].sum(axis=0) / np.sqrt(len(features)) + self.bias) / self.temperature
+        best = int(np.argmax(logits))
+        return self.families[best], float(1 / np.exp(logits - logits[best]).sum())
+
+    def stretches(self, words: list[bytes]) -> list[tuple[int, float, int, int, str]]:
+        """Stretches of words that hold most pairs of a notice, those with the most pairs first.
+
+        Each is the number of pairs, their share, first word, end and family.
+        """
+        pairs = list(zip(words, words[1:]))
+        present = Counter(number for pair in self.holders.keys() & set(pairs) for number in self.holders[pair])
+        likely = {n for n, count in present.items() if count >= SIMILARITY * len(self.own[n][1])}
+        if not likely:
+            return []
+        hits = defaultdict(list)
+        for at, pair in enumerate(pairs):
+            for number in self.holders.get(pair, ()):
+                if number in likely:
+                    hits[number].append((at, pair))
+        found = []
+        for number, places in hits.items():
+            family, own = self.own[number]
+            held, start = Counter(), 0
+            for at, pair in places:
+                held[pair] += 1
+                # words may be put in, but a notice is not scattered over a long text
+                while held[places[start][1]] > 1 or at - places[start][0] > len(own) / SIMILARITY:
+                    held[places[start][1]] -= 1
+                    start += 1
+                count = sum(n > 0 for n in held.values())
+                if count >= SIMILARITY * len(own):
+                    found.append((count, count / len(own), places[start][0], at + 2, family))
+        return sorted(found, key=lambda f: (-f[0], -f[1], f[2]))
+
     def find(self, text: bytes) -> list[dict]:
         found = []
-        for number, line, words in paragraphs(text):
-            features = ngrams(words)
-            logits = (self.weights[features].sum(axis=0) / np.sqrt(len(features)) + self.bias) / self.temperature
-            best = int(np.argmax(logits))
-            family = self.families[best]
-            if family == UNKNOWN:
-                continue
-            pairs = set(zip(words, words[1:]))
-            similarity = max(len(own & pairs) / len(own) for own in self.notices[family])
-            if similarity >= SIMILARITY:
-                confidence = float(1 / np.exp(logits - logits[best]).sum())
-                found.append({"paragraph": number, "license": family, "confidence": confidence,
-                              "similarity": similarity, "notice": line.decode().strip()})
-        return found
+        for block in blocks(text):
+            words = [word for _, _, own in block for word in own]
+            taken, notices = bytearray(len(words)), []
+            stretches = self.stretches(words)
+            line_of = np.repeat(np.arange(len(block)), [len(own) for _, _, own in block]) if stretches else None
+            for _, similarity, start, end, family in stretches:
+                if any(taken[start:end]):
+                    continue
+                named, confidence = self.classify(words[start:end])
+                if named == family:
+                    taken[start:end] = b"\1" * (end - start)
+                    notices.append((int(line_of[start]), int(line_of[end - 1]), family, confidence, similarity))
+            last: dict[str, list] = {}
+            for first, end, family, confidence, similarity in sorted(notices):
+                if family in last and first <= last[family][1]:  # one notice, as they share a line
+                    known = last[family]
+                    known[1:] = max(known[1], end), max(known[2], confidence), max(known[3], similarity)
+                    continue
+                last[family] = [first, end, confidence, similarity]
+                found.append((block, family, last[family]))
+        return [{"paragraph": block[first][0], "license": family, "confidence": confidence, "similarity": similarity,
+                 "notice": b" ".join(COMMENT_MARKS.sub(b"", line) for _, line, _ in block[first:end + 1]).decode()}
+                for block, family, (first, end, confidence, similarity) in found]
 
 
 def learn_licenses(background: list[bytes], seed: int = 0) -> LicenseModel:
@@ -149,14 +231,14 @@ def learn_licenses(background: list[bytes], seed: int = 0) -> LicenseModel:
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   background_docs: int = BACKGROUND_DOCS) -> DataFrame:
-    """Licence notices, paragraph by paragraph.
+    """Licence notices, also those that are wrapped over several lines or stand within a text.
 
-    The classifier names the likeliest family or none, and the paragraph must then hold
-    most word pairs of one of that family's notices.  Texts of `background_docs` documents,
+    Lines are joined up to an empty one.  A stretch of them that holds most word pairs of a
+    usual notice is a candidate, and counts if the classifier names the same family.  Texts of `background_docs` documents,
     drawn by a hash of their id, teach it what is no notice.
 
-    Returns one row per notice: doc_id, paragraph (line number from 0), license, confidence,
-    similarity and notice.  Documents without one, NULL and empty texts included, have no row.
+    Returns one row per notice: doc_id, paragraph (number of its first line, from 0), license,
+    confidence, similarity and notice (its lines, without comment marks).  Documents without one, NULL and empty texts included, have no row.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     # only ids are ranked; `background_docs` bounds what is broadcast and what comes back

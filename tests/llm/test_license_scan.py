@@ -21,3 +21,42 @@ def test_notices_are_found_and_other_text_is_not(spark):
     assert {(r.doc_id, r.paragraph, r.license) for r in found} == expected
     assert all(0 < r.confidence <= 1 and r.similarity >= 0.8 for r in found)
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string, license int")).count() == 0
+
+
+WRAPPED = {
+    "mit": """/*
+ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, including without limitation the rights
+ * to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+ */""",
+    "gpl": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or""",
+    "lgpl": """// This library is free software; you can redistribute it and/or
+// modify it under the terms of the GNU Lesser General Public
+// License as published by the Free Software Foundation; either""",
+    "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:""",
+    "apache-2.0": """   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.""",
+}
+UNSEEN = {
+    "SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: GPL-2.0-or-later": "gpl",
+    "The code is licensed under the Apache License 2.0": "apache-2.0", "Distributed under the MIT license, see LICENSE.": "mit",
+    "You may share these pictures under CC BY-SA 3.0 if you name us.": "cc-by-sa",
+    "Published under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 licence": "cc-by-nc-sa",
+    "This file is available under the BSD license.": "bsd", "It comes under the terms of the GNU Affero General Public License v3": "agpl",
+}
+
+
+def test_wrapped_and_unseen_notices(spark):
+    rng = random.Random(2)
+    line = lambda: " ".join("".join(rng.choices("abdeilnorst", k=5)) for _ in range(12))
+    notices = [(text, family) for family, text in WRAPPED.items()] + list(UNSEEN.items())
+    docs = [(i, f"{line()}\n{text}\n{line()}") for i, (text, _) in enumerate(notices)]
+    found = find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph, r.license) for r in found) == [
+        (i, 2 if text.startswith("/*") else 1, family) for i, (text, family) in enumerate(notices)]
+    assert {r.notice for r in found if r.doc_id == 3} == {WRAPPED["bsd"].replace("\n", " ")}
