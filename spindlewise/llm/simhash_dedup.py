@@ -86,6 +86,14 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
         .where((F.col("a") > F.col("b")) & (differing <= max_bits)).select("a", "b").distinct()
 
 
+def grouped_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Each distinct fingerprint with its lowest doc_id (first_id) and the component it belongs to."""
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    groups = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_bits))
+    return distinct.join(groups, distinct.fingerprint == groups.node, "left") \
+        .withColumn("component", F.coalesce("component", "fingerprint")).checkpoint()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
@@ -98,10 +106,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared_dir(docs.sparkSession)
     prints = docs.select(F.col(id_col).alias("doc_id"), fingerprint(shingle_words)(
         F.col(text_col).cast("binary")).alias("fingerprint")).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_bits))
-    named = distinct.join(groups, distinct.fingerprint == groups.node, "left") \
-        .withColumn("component", F.coalesce("component", "fingerprint")).checkpoint()
+    named = grouped_fingerprints(prints, max_bits)
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labels = named.join(names, "component").select("fingerprint", "component_id")
     return prints.join(labels, "fingerprint").select(
@@ -110,10 +115,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest id of every group, all columns kept."""
-    first = near_duplicates(docs, id_col, text_col, shingle_words, max_bits) \
-        .where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, docs[id_col] == first["doc_id"], "left_semi")
+    """One row of every group, all columns kept: the one with the smallest id.
+
+    Rows are told apart by id and text.  A group without any id keeps one row too, and of
+    rows that repeat both id and text one stays.
+    """
+    shared_dir(docs.sparkSession)
+    content = F.col(text_col).cast("binary")
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
+                   F.coalesce(F.sha2(content, 256), F.lit("")).alias("digest"))
+    prints = docs.select(key.alias("doc_id"), fingerprint(shingle_words)(content).alias("fingerprint")).checkpoint()
+    first = grouped_fingerprints(prints, max_bits).groupBy("component").agg(F.min("first_id").alias("key"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).groupBy("key").agg(F.first("row").alias("row"))
+    return rows.join(first, "key", "left_semi").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,3 +90,12 @@ def test_empty_table_and_missing_ids(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     docs = spark.createDataFrame([(None, "a b c d", ""), (4, "a b c d", ""), (4, "a b c d", "")], SCHEMA)
     assert [r.component_id for r in near_duplicates(docs).collect()] == [4, 4, 4]
+
+
+def test_every_group_keeps_one_row_with_or_without_ids(spark):
+    data = [(None, "clean and unique text", "a"), (None, "one two three", "b"), (None, "One two  three", "b"),
+            (None, "one two three", "b"), (None, "some other words", "c"), (8, "some other words", "d"),
+            (8, "some other words", "d"), (9, "some Other words", "c"), (3, "first of all", "e"),
+            (3, "last of all", "f"), (2, "Last of all", "g"), (None, None, "h")]
+    kept = drop_near_duplicates(spark.createDataFrame(data, SCHEMA).repartition(3))
+    assert sorted(r.fingerprint for r in kept.collect()) == ["a", "b", "d", "e", "g", "h"]
