@@ -63,11 +63,24 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return found.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
 
-def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
-                          text_col: str = "text") -> DataFrame:
-    """The rows of `docs` that stay, one document for each distinct text, all columns kept."""
-    kept = exact_duplicates(docs, id_col, text_col).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["doc_id"]), "left_semi")
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          salts: int = 16) -> DataFrame:
+    """One row of `docs` for each distinct text, all columns kept.
+
+    The row with the largest id stays, or any one if no row of the text has an id.  A NULL
+    text counts as empty.  Whole rows are merged, within each scan task, per salt and then
+    across the salts, so rows that repeat both id and text leave one as well.
+    """
+    content = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    others = [F.col(c).alias(f"c{i}") for i, c in enumerate(docs.columns) if c != text_col]
+    # a NULL id in a struct still has a place in the order, below all others
+    rows = docs.select(sha256(content).alias("digest"), content.alias("content"),
+                       (F.spark_partition_id() % salts).alias("salt"), F.struct(F.col(id_col)).alias("rank"),
+                       F.struct(F.col(text_col).isNull().alias("no_text"), *others).alias("row"))
+    for keys in (["digest", "content", "salt"], ["digest", "content"]):
+        rows = rows.groupBy(keys).agg(F.max_by("row", "rank").alias("row"), F.max("rank").alias("rank"))
+    text = F.when(~F.col("row.no_text"), F.col("content").cast(docs.schema[text_col].dataType))
+    return rows.select([(text if c == text_col else F.col(f"row.c{i}")).alias(c) for i, c in enumerate(docs.columns)])
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,11 @@ def test_empty_table_and_missing_ids(spark):
                  for r in exact_duplicates(docs).collect())
     assert got == [("3", "3", 3, True), ("None", "3", 3, False), ("None", "3", 3, False),
                    ("None", "None", 1, True)]
+
+
+def test_repeated_rows_and_missing_ids_leave_one_row_of_each_text(spark):
+    data = [(1, "x"), (1, "x"), (1, "y"), (2, "y"), (None, "z"), (None, "z"), (None, "x"), (None, "only"),
+            (5, None), (4, ""), (None, "y")]
+    kept = drop_exact_duplicates(spark.createDataFrame(data, "doc_id long, text string").repartition(4))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, "x"), (2, "y"), (None, "z"), (None, "only"), (5, None)], key=str)
