@@ -27,6 +27,7 @@ FOLDS, HELD_OUT = 7, 2   # documents of this fold are never learnt from
 CHUNK_BYTES = 16 << 20   # text of one chunk
 CHUNKS_PER_SHARD = 4
 PIECE_BYTES = 1 << 20    # text that is sorted at a time
+SMALL = 1 << 16          # counts below this are looked up
 EDGE = b"\xff"           # stands before and after a text; UTF-8 never has it
 
 COUNTS = "chunk long, shard long, keys binary, counts binary"
@@ -75,17 +76,22 @@ def words_of(text: bytes) -> list[bytes]:
     return [*text.lower().split(), b""]
 
 
-@lru_cache(maxsize=1 << 16)
-def half_gamma(count: int) -> float:
-    return lgamma(count + 0.5) - lgamma(0.5)
+@lru_cache(maxsize=2)
+def small_gammas(shift: float) -> np.ndarray:
+    return np.array([lgamma(count + shift) for count in range(SMALL)]) - lgamma(shift)
+
+
+def log_gamma(counts: np.ndarray, shift: float) -> np.ndarray:
+    """The log of the product of shift, shift + 1, ... with as many factors as each count says."""
+    values = small_gammas(shift)[np.minimum(counts, SMALL - 1).astype(np.int64)]
+    large = np.flatnonzero(counts >= SMALL)
+    values[large] = [lgamma(count + shift) - lgamma(shift) for count in counts[large].tolist()]
+    return values
 
 
 def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log-probability of all choices at a node by the Krichevsky-Trofimov estimator."""
-    def log_gamma(values: np.ndarray, half: bool) -> np.ndarray:
-        distinct, inverse = np.unique(values, return_inverse=True)
-        return np.array([half_gamma(int(v)) if half else lgamma(v + 1) for v in distinct.tolist()])[inverse]
-    return log_gamma(zeros, True) + log_gamma(ones, True) - log_gamma(zeros + ones, False)
+    return log_gamma(zeros, 0.5) + log_gamma(ones, 0.5) - log_gamma(zeros + ones, 1.0)
 
 
 def weigh(zeros: np.ndarray, ones: np.ndarray, deeper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,22 +111,21 @@ class Subtrees:
         self.top: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
         byte = strings & np.uint64(255)
         for bit in range(8):
-            deeper_nodes = deeper = None
-            for depth in range(DEPTH, SPLIT - 1, -1):
-                context = strings >> np.uint64(8 * (DEPTH - depth + 1))
-                node = context << np.uint64(8) | np.uint64(1 << bit) | byte >> np.uint64(8 - bit)
-                one = (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
-                nodes, place = np.unique(node, return_inverse=True)
-                count = np.bincount(place, weights=counts, minlength=len(nodes))
-                ones = np.bincount(place, weights=counts * one, minlength=len(nodes))
-                if deeper is None:
-                    both, share = estimate(count - ones, ones), np.ones(len(nodes))
-                else:
-                    below = np.searchsorted(nodes, self.shorter(deeper_nodes))
-                    both, share = weigh(count - ones, ones, np.bincount(below, weights=deeper, minlength=len(nodes)))
+            one = (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+            # the strings are in order, and so are the nodes of their longest contexts
+            node = strings >> np.uint64(8) << np.uint64(8) | np.uint64(1 << bit) | byte >> np.uint64(8 - bit)
+            starts = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+            nodes, place = node[starts], np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(node))))
+            count, ones = np.add.reduceat(counts, starts), np.add.reduceat(counts * one, starts)
+            both, share = estimate(count - ones, ones), np.ones(len(nodes))
+            self.levels[DEPTH, bit] = place, count, ones, share, one
+            for depth in range(DEPTH - 1, SPLIT - 1, -1):
+                nodes, below = np.unique(self.shorter(nodes), return_inverse=True)
+                count, ones, deeper = (np.bincount(below, weights=v, minlength=len(nodes)) for v in (count, ones, both))
+                both, share = weigh(count - ones, ones, deeper)
+                place = below[place]
                 self.levels[depth, bit] = place, count, ones, share, one
-                deeper_nodes, deeper = nodes, both
-            self.top.append((self.shorter(deeper_nodes), count, ones, deeper))
+            self.top.append((self.shorter(nodes), count, ones, both))
 
     @staticmethod
     def shorter(nodes: np.ndarray) -> np.ndarray:
@@ -231,6 +236,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return to_table(rows, COUNTS)
 
     def sum_nodes(table: pa.Table) -> pa.Table:
+        if table["shard"][0].as_py() < 0:  # words; they are left out here so that both uses share one shuffle
+            return to_table([], NODES)
         strings, counts, _ = gathered(table)
         nodes, *sums = Subtrees(strings, counts).above()
         return pa.table([pa.array(nodes.astype(np.int64)), *map(pa.array, sums)], names=["node", "count", "ones", "deeper"])
@@ -286,22 +293,24 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     dealt = texts.groupBy("chunk")
     counts = dealt.applyInArrow(count, COUNTS)
-    sums = counts.where("shard >= 0").groupBy("shard").applyInArrow(sum_nodes, NODES) \
+    sums = counts.groupBy("shard").applyInArrow(sum_nodes, NODES) \
         .groupBy("node").agg(*(F.sum(c).alias(c) for c in ("count", "ones", "deeper")))
     # there are at most 256 ** (SPLIT - 1) contexts of 255 nodes; every shard gets them all
     top = sums.agg(F.sort_array(F.collect_list(F.struct("node", "count", "ones", "deeper"))).alias("nodes")) \
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")))
-    answers = counts.groupBy("shard").cogroup(top.groupBy("shard")).applyInArrow(answer, ANSWERS)
+    # dealt out once, for the totals and for the scores
+    answers = counts.groupBy("shard").cogroup(top.groupBy("shard")).applyInArrow(answer, ANSWERS).repartition("chunk")
     scores = dealt.cogroup(answers.groupBy("chunk")).applyInArrow(score, SCORES)
-    tokens = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("n"))
-    smoothed = answers.agg(F.log10(F.sum(F.col("tokens") + F.col("words")) + 1.0).alias("n"))
+    training = answers.agg(F.struct(
+        F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"),
+        F.log10(F.sum(F.col("tokens") + F.col("words")) + 1.0).alias("smoothed")).alias("n")).scalar()
     return scores.select(
-        "doc_id", "held_out", "n_tokens", "n_known", tokens.scalar().alias("train_tokens"),
-        (F.col("word_logs") - F.col("n_tokens") * smoothed.scalar()).alias("base_score"), "score")
+        "doc_id", "held_out", "n_tokens", "n_known", training["tokens"].alias("train_tokens"),
+        (F.col("word_logs") - F.col("n_tokens") * training["smoothed"]).alias("base_score"), "score")
 
 
 def to_table(rows: list[tuple], ddl: str) -> pa.Table:
-    kinds = {"long": pa.int64(), "binary": pa.binary()}
+    kinds = {"long": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
     schema = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, ddl.split(", "))])
     return pa.table([pa.array(column, field.type) for column, field in
                      zip(zip(*rows) if rows else [[]] * len(schema), schema)], schema=schema)
