@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from spindlewise.plans import refresh
+from spindlewise.plans.daily import DailyProduction, daily_incremental_refresh
 from spindlewise.plans.production import production_report_from_staged
 from spindlewise.plans.staging import staged_readings
-from tests.rows import WORKED_TIMELINE, frame, reading
+from tests.rows import WORKED_TIMELINE, frame, reading, status
 from tests.sqlcheck import normalize
 
 
@@ -23,26 +26,42 @@ def three_days(spark):
     return frame(spark, rows)
 
 
-def test_incremental_equals_full_rebuild_and_resumes(spark, tmp_path):
-    raw = three_days(spark)
-    full = production_report_from_staged(staged_readings(raw), 0).collect()
-    root = str(tmp_path / "inc")
-    first_two = raw.filter(raw.timestamp_sgt < dt.datetime(2024, 1, 3))
-    refresh.daily_incremental_refresh(spark, first_two, root)      # stops after day 2
-    done = refresh.daily_incremental_refresh(spark, raw, root).collect()   # resumes at day 3
-    assert normalize(done) == normalize(full)
-    again = refresh.daily_incremental_refresh(spark, raw, root).collect()
-    assert normalize(again) == normalize(full)
+def full_report(raw):
+    return normalize(production_report_from_staged(staged_readings(raw), 0).collect())
 
 
-def test_late_rows_reopen_finished_days(spark, tmp_path):
-    raw = three_days(spark)
-    root = str(tmp_path / "late")
+def test_daily_build_resumes_and_takes_in_late_rows(spark, tmp_path):
+    raw, root = three_days(spark), str(tmp_path / "daily")
     late = (raw.timestamp_sgt < dt.datetime(2024, 1, 2)) & raw.value.startswith("T1")
-    refresh.daily_incremental_refresh(spark, raw.filter(~late), root)
-    done = refresh.daily_incremental_refresh(spark, raw, root).collect()
-    full = production_report_from_staged(staged_readings(raw), 0).collect()
-    assert normalize(done) == normalize(full)
+    first_two = raw.filter(~late & (raw.timestamp_sgt < dt.datetime(2024, 1, 3)))
+    assert normalize(daily_incremental_refresh(spark, first_two, root).collect()) == full_report(first_two)
+    assert normalize(daily_incremental_refresh(spark, raw, root).collect()) == full_report(raw)
+
+
+def test_a_stopped_step_is_done_again(spark, tmp_path, monkeypatch):
+    raw = three_days(spark).filter("machine_no = 84")
+    build = DailyProduction(spark, raw, str(tmp_path / "stopped"), days_per_step=1)
+    with monkeypatch.context() as patch:
+        patch.setattr(DailyProduction, "_replace_carries", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            build.refresh()
+    assert normalize(build.refresh().collect()) == full_report(raw)
+
+
+def test_days_that_gain_and_lose_their_only_cycle(spark, tmp_path):
+    def at(time, value, tag="Status"):
+        return reading(84, f"2024-01-{time}:00", tag, value)
+
+    root = str(tmp_path / "moved")
+    log = [at("01 09:00", status("MOIDLE", 0, "A.DRL")), at("02 10:00", status("MOWORK", 20, "A.DRL")),
+           at("02 11:00", "T1,NU50", "Tools"), at("03 08:00", status("MOWORK", 70, "A.DRL")), at("03 09:00", "T1,NU80", "Tools")]
+    steps = [log[:1],                                                      # a first day without a cycle
+             log,
+             [*log, at("01 23:00", status("MOWORK", 10, "A.DRL"))],        # a late reading moves the start to the day before
+             [*log[:-1], at("03 09:00", "T1,NU90", "Tools")]]              # it is withdrawn, and another one is corrected
+    for rows in steps:
+        raw = frame(spark, rows)
+        assert normalize(daily_incremental_refresh(spark, raw, root).collect()) == full_report(raw)
 
 
 def test_full_refresh_counts(spark, tmp_path):
