@@ -164,10 +164,21 @@ def exclusive_ranges(df: DataFrame, low: str, high: str, partition_by: list[str]
     return out.filter(~F.coalesce(ok, F.lit(False))).drop("_has_next", "_open")
 
 
+def time_before(as_of: str, part: str, interval: int) -> Column:
+    """The instant `interval` calendar parts ('hour', 'day', 'month', ...) before `as_of`."""
+    return F.timestamp_add(part.upper(), F.lit(-interval), F.lit(as_of).cast("timestamp_ntz"))
+
+
 def recency(df: DataFrame, column: str, threshold: Column,
-            group_by: list[str] | None = None) -> DataFrame:
-    """Groups whose newest value is older than `threshold` (an empty table passes)."""
-    g = df.groupBy(*(group_by or [])).agg(F.max(column).alias("most_recent"))
+            group_by: list[str] | None = None, date_only: bool = False) -> DataFrame:
+    """Groups whose newest value is older than `threshold` (an empty table passes).
+
+    With `date_only` both are compared by their dates.
+    """
+    newest = F.max(column)
+    if date_only:
+        newest, threshold = newest.cast("date"), threshold.cast("date")
+    g = df.groupBy(*(group_by or [])).agg(newest.alias("most_recent"))
     return g.filter(F.col("most_recent") < threshold)
 
 
@@ -254,6 +265,31 @@ def equal_tables(a: DataFrame, b: DataFrame, columns: list[str] | None = None,
             .unionByName(pb.subtract(pa).withColumn("which_diff", F.lit("b_minus_a"))))
 
 
+def compare_tables(a: DataFrame, b: DataFrame, buckets: int = 1024) -> tuple[DataFrame, DataFrame]:
+    """Whether two tables with the same columns hold the same distinct rows.
+
+    Rows are dealt into buckets by their hash, and one aggregation sums each side's hashes per
+    bucket, which does not depend on their order.  Only buckets whose sums differ are
+    compared row by row, so equal tables cost no more than that.
+
+    Returns one row (rows_a, rows_b, only_a, only_b and failures: both sides' extra rows and the
+    difference of their numbers) and the extra rows, tagged as by `equal_tables`.
+    """
+    row_hash = F.xxhash64(*a.columns)
+    sides = [df.select(*a.columns).withColumns({"_hash": row_hash, "_bucket": F.pmod(row_hash, F.lit(buckets))})
+             for df in (a, b)]
+    sums = sides[0].select("_hash", "_bucket", F.lit(1).alias("_a")).union(sides[1].select("_hash", "_bucket", F.lit(0))) \
+        .groupBy("_bucket").agg(F.sum("_a").alias("a"), F.sum(1 - F.col("_a")).alias("b"),
+                                F.sum(F.col("_hash").cast("decimal(38,0)") * (2 * F.col("_a") - 1)).alias("rest")).collect()
+    differ = [row["_bucket"] for row in sums if row.rest or row.a != row.b]
+    extra = equal_tables(*[side.filter(F.col("_bucket").isin(differ)).select(*a.columns) for side in sides])
+    only = [F.count_if(F.col("which_diff") == name) for name in ("a_minus_b", "b_minus_a")]
+    counts = extra.agg(F.lit(sum(row.a for row in sums)).cast("long").alias("rows_a"),
+                       F.lit(sum(row.b for row in sums)).cast("long").alias("rows_b"),
+                       only[0].alias("only_a"), only[1].alias("only_b"), (only[0] + only[1] + F.abs(only[0] - only[1])).alias("failures"))
+    return counts, extra
+
+
 def quality_report(checks: dict[str, DataFrame], warn_if: str = "!= 0",
                    error_if: str = "!= 0", name_columns: list[str] | None = None,
                    spark=None) -> DataFrame:

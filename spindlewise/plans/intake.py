@@ -123,8 +123,36 @@ def feed_decode_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_decode_audit(both)
 
 
+def payload_format_profile(staged: DataFrame) -> DataFrame:
+    """Readings per tag and payload format, and how many of them no decoder can read.
+
+    A format is the payload with each run of digits as 0, of A-Z as A and of a-z as a.
+    """
+    form = F.col("value")
+    for run, sign in (("[0-9]+", "0"), ("[A-Z]+", "A"), ("[a-z]+", "a")):
+        form = F.regexp_replace(form, run, sign)
+    decoded = F.coalesce(*[F.col(name).cast("string") for name in DECODED_FIELDS])
+    return staged.groupBy("opctag", form.alias("payload_format")).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.count_if(decoded.isNull()).alias("n_undecoded"),
+        F.count_distinct("monitor_machineno").alias("n_machines"), F.min("timestamp_utc").alias("first_utc"),
+        F.max("timestamp_utc").alias("last_utc"), F.min("value").alias("example"))
+
+
+def payload_format_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payload_format_profile(staged_readings(tag_log(spark, data_dir)))
+
+
 # ---- DuckDB SQL stating the same results, used to cross-check the jobs ------------------
 
+PAYLOAD_FORMAT_PROFILE_SQL = f"""
+SELECT opctag, regexp_replace(regexp_replace(regexp_replace(value, '[0-9]+', '0', 'g'), '[A-Z]+', 'A', 'g'), '[a-z]+', 'a', 'g')
+         AS payload_format, count(*) AS n_readings,
+       count(*) FILTER (WHERE coalesce({", ".join(f"CAST({name} AS VARCHAR)" for name in DECODED_FIELDS)}) IS NULL) AS n_undecoded,
+       count(DISTINCT monitor_machineno) AS n_machines, min(timestamp_utc) AS first_utc, max(timestamp_utc) AS last_utc,
+       min(value) AS example
+FROM ({STAGED_READINGS_SQL}) s GROUP BY 1, 2
+"""
+
 QUARANTINE_READINGS_SQL = """
 SELECT machine_no, timestamp_utc, timestamp_sgt, status, value, pointname, ingested_at,
        CASE WHEN machine_no IS NULL THEN 'null_machine'

@@ -3,18 +3,21 @@ tool stays mounted, and how far the completion forecast was off."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewise.functions import decode as d
 from spindlewise.functions import durations as du
 from spindlewise.functions.keys import safe_divide
 from spindlewise.operators.asof import asof_label
-from spindlewise.plans.alarms import mode_readings
+from spindlewise.operators.intervals import overlap_join, plan_bin_micros
+from spindlewise.plans.alarms import ALARM_REPORT_SQL, alarm_report, mode_readings
 from spindlewise.plans.common import MACHINE, SGT_ORDER, UTC_ORDER, machine_sequence
 from spindlewise.plans.cycles import PROGRESS_NUMBERED_SQL, assign_cycles, staged_for
 from spindlewise.plans.snapshot import forecast_columns
 from spindlewise.plans.staging import STAGED_READINGS_SQL
+from spindlewise.session import shared_dir
+from spindlewise.sources.tables import read_table
 
 
 def machine_reliability(staged: DataFrame, chunk_seconds: int) -> DataFrame:
@@ -47,6 +50,62 @@ def machine_reliability(staged: DataFrame, chunk_seconds: int) -> DataFrame:
         .withColumn("mean_between_stops_s", safe_divide("working_s", "n_stops")))
 
 
+def stops(staged: DataFrame, chunk_seconds: int) -> DataFrame:
+    """The stops that `machine_reliability` counts, one row each: stop_start and stop_end by the local clock."""
+    seq = machine_sequence(SGT_ORDER, "timestamp_sgt", chunk_seconds)
+    m = mode_readings(staged).withColumn("_stopped", F.col("machine_mode").isin(*d.STOPPING_MODES))
+    m = seq.neighbours(m, prev={"_before": "_stopped"})
+    turns = m.filter(~F.col("_stopped").eqNullSafe(F.col("_before")))
+    return seq.finish(seq.neighbours(turns, next={"stop_end": "timestamp_sgt"})) \
+        .filter(F.col("_stopped") & F.col("stop_end").isNotNull()) \
+        .select(MACHINE, F.col("timestamp_sgt").alias("stop_start"), "stop_end")
+
+
+def joint_stops(stopped: DataFrame, roster: DataFrame) -> DataFrame:
+    """Pairs of machines of one hall that stood stopped at the same time: how often, how long and since when."""
+    in_hall = stopped.join(roster.select(F.col("machine_code").alias(MACHINE), "hall"), MACHINE) \
+        .withColumnRenamed(MACHINE, "machine").checkpoint()
+    pairs = overlap_join(in_hall, in_hall, ["hall"], "stop_start", "stop_end",
+                         plan_bin_micros(in_hall, "stop_start", "stop_end")) \
+        .filter(F.col("machine") < F.col("other_machine"))
+    return pairs.groupBy("hall", F.col("machine").alias("machine_a"), F.col("other_machine").alias("machine_b")).agg(
+        F.count(F.lit(1)).alias("n_joint_stops"),
+        (F.sum(du.micros_between("overlap_start", "overlap_end")) / 1e6).alias("joint_s"),
+        F.min("overlap_start").alias("first_joint_sgt"))
+
+
+def program_changeovers(staged: DataFrame, chunk_seconds: int) -> DataFrame:
+    """Every change of program between two consecutive working readings, with the time between them."""
+    work = staged.filter((F.col("opctag") == d.STATUS) & F.col("machine_mode").isin(*d.WORKING_MODES) &
+                         F.col("monitor_program").isNotNull()).select(MACHINE, *SGT_ORDER, "monitor_program")
+    seq = machine_sequence(SGT_ORDER, "timestamp_sgt", chunk_seconds)
+    w = seq.finish(seq.neighbours(work, prev={"from_program": "monitor_program", "last_work_sgt": "timestamp_sgt"}))
+    return w.filter(F.col("from_program") != F.col("monitor_program")).select(
+        MACHINE, "from_program", F.col("monitor_program").alias("to_program"), "last_work_sgt",
+        F.col("timestamp_sgt").alias("first_work_sgt"),
+        (du.micros_between("last_work_sgt", "timestamp_sgt") / 1e6).alias("changeover_s"))
+
+
+def alarm_context(staged: DataFrame, chunk_seconds: int) -> DataFrame:
+    """The tool, its diameter and the job's progress at the start of each downtime segment.
+
+    Each comes from the machine's latest reading up to then that reports it.
+    """
+    rank = ["timestamp_sgt", "timestamp_utc", "value"]
+    sources = {"_tool": (d.TOOLS, F.col("monitor_toolno").isNotNull(), ["monitor_toolno", "monitor_nu"]),
+               "_size": (d.DIAMETER, F.col("monitor_diameter") > 0, ["monitor_diameter"]),
+               "_job": (d.STATUS, F.col("monitor_progress").isNotNull(), ["monitor_progress", "monitor_phdt"])}
+    out = alarm_report(staged, chunk_seconds).select(
+        F.col("machine_code").alias(MACHINE), F.col("alarm_start").alias("timestamp_sgt"), "alarm_code", "alarm_machinestate")
+    for name, (tag, holds, fields) in sources.items():
+        readings = staged.filter((F.col("opctag") == tag) & holds)
+        out = asof_label(out, readings, [MACHINE], "timestamp_sgt", F.struct(*rank, *fields), name, chunk_seconds)
+    age = du.micros_between("_tool.timestamp_sgt", "timestamp_sgt") / 1e6
+    return out.select(F.col(MACHINE).alias("machine_code"), F.col("timestamp_sgt").alias("alarm_start"), "alarm_code",
+                      "alarm_machinestate", "_tool.monitor_toolno", "_tool.monitor_nu", age.alias("tool_age_s"),
+                      "_size.monitor_diameter", "_job.monitor_progress", "_job.monitor_phdt")
+
+
 def tool_mountings(staged: DataFrame, chunk_seconds: int) -> DataFrame:
     """One row per tool mounting: when it was mounted and replaced, and its hits.
 
@@ -97,9 +156,10 @@ def forecast_backtest(staged: DataFrame, chunk_seconds: int) -> DataFrame:
     progress = staged.filter((F.col("opctag") == d.STATUS) & F.col("monitor_progress").isNotNull()) \
         .select(MACHINE, *UTC_ORDER, "monitor_progress", "monitor_elapsed", "monitor_phdt")
     p, time = F.col("monitor_progress"), F.col("timestamp_utc")
-    cycle = Window.partitionBy(MACHINE, "production_cycle_id")
     numbered = assign_cycles(progress, chunk_seconds).filter(F.col("production_cycle_id") > 0) \
-        .withColumn("_finish", F.min(F.when(p >= 100, time)).over(cycle))
+        .withColumn("_key", F.coalesce(F.col(MACHINE), F.lit("none")))
+    finishes = numbered.filter(p >= 100).groupBy("_key", "production_cycle_id").agg(F.min(time).alias("_finish"))
+    numbered = numbered.join(finishes, ["_key", "production_cycle_id"])
     error = du.micros_between("_finish", time) + forecast_columns()["remaining_seconds"].cast("long") * 1_000_000
     forecasts = numbered.filter(p.between(1, 99) & F.col("monitor_elapsed").isNotNull() &
                                 (time < F.col("_finish")))
@@ -114,6 +174,20 @@ def machine_reliability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return machine_reliability(*staged_for(spark, data_dir, d.STATUS))
 
 
+def joint_stops_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machines of one hall that stood stopped at the same time, to spot shared causes."""
+    shared_dir(spark)
+    return joint_stops(stops(*staged_for(spark, data_dir, d.STATUS)), read_table(spark, data_dir, "machine_roster"))
+
+
+def program_changeovers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return program_changeovers(*staged_for(spark, data_dir, d.STATUS))
+
+
+def alarm_context_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alarm_context(*staged_for(spark, data_dir, d.STATUS, d.TOOLS, d.ERROR, d.DIAMETER))
+
+
 def tool_life_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tool_life_report(*staged_for(spark, data_dir, d.TOOLS, d.DIAMETER))
 
@@ -146,6 +220,41 @@ SELECT w.monitor_machineno, coalesce(n, 0) AS n_stops, coalesce(s.secs, 0.0) AS
 FROM work w LEFT JOIN stops s ON s.monitor_machineno IS NOT DISTINCT FROM w.monitor_machineno
 """
 
+# Every pair of stops of two machines of a hall is compared.
+JOINT_STOPS_SQL = MACHINE_RELIABILITY_SQL[:MACHINE_RELIABILITY_SQL.index("stops AS")] + """
+h AS (SELECT hall, machine_code AS m, s, e FROM runs JOIN machine_roster ON machine_code = monitor_machineno)
+SELECT a.hall, a.m AS machine_a, b.m AS machine_b, count(*) AS n_joint_stops,
+       sum(date_diff('microsecond', greatest(a.s, b.s), least(a.e, b.e))) / 1e6 AS joint_s,
+       min(greatest(a.s, b.s)) AS first_joint_sgt
+FROM h a JOIN h b ON a.hall = b.hall AND a.m < b.m AND a.s < b.e AND b.s < a.e AND a.s < a.e AND b.s < b.e
+GROUP BY 1, 2, 3
+"""
+
+PROGRAM_CHANGEOVERS_SQL = f"""
+SELECT monitor_machineno, p AS from_program, monitor_program AS to_program, t AS last_work_sgt, timestamp_sgt AS first_work_sgt,
+       date_diff('microsecond', t, timestamp_sgt) / 1e6 AS changeover_s
+FROM (SELECT *, lag(monitor_program) OVER w AS p, lag(timestamp_sgt) OVER w AS t FROM ({STAGED_READINGS_SQL}) s
+      WHERE opctag = 'Status' AND machine_mode = 'MOWORK' AND monitor_program IS NOT NULL
+      WINDOW w AS (PARTITION BY monitor_machineno ORDER BY timestamp_sgt, timestamp_utc, value)) r
+WHERE p <> monitor_program
+"""
+
+# The latest reading is found for each segment by an inequality join and a maximum.
+ALARM_CONTEXT_SQL = f"""
+WITH st AS MATERIALIZED (SELECT * FROM ({STAGED_READINGS_SQL}) s),
+a AS (SELECT *, row_number() OVER () AS id FROM ({ALARM_REPORT_SQL}) r),
+j AS (SELECT id, opctag, arg_max(st, (timestamp_sgt, timestamp_utc, value)) AS x
+      FROM a JOIN st ON st.monitor_machineno IS NOT DISTINCT FROM a.machine_code AND timestamp_sgt <= alarm_start
+      WHERE (opctag = 'Tools' AND monitor_toolno IS NOT NULL) OR (opctag = 'Diameter' AND monitor_diameter > 0)
+         OR (opctag = 'Status' AND monitor_progress IS NOT NULL)
+      GROUP BY 1, 2)
+SELECT machine_code, alarm_start, alarm_code, alarm_machinestate, t.x.monitor_toolno, t.x.monitor_nu,
+       date_diff('microsecond', t.x.timestamp_sgt, alarm_start) / 1e6 AS tool_age_s, d.x.monitor_diameter,
+       s.x.monitor_progress, s.x.monitor_phdt
+FROM a LEFT JOIN j t ON t.id = a.id AND t.opctag = 'Tools' LEFT JOIN j d ON d.id = a.id AND d.opctag = 'Diameter'
+LEFT JOIN j s ON s.id = a.id AND s.opctag = 'Status'
+"""
+
 TOOL_LIFE_REPORT_SQL = f"""
 WITH st AS MATERIALIZED (SELECT * FROM ({STAGED_READINGS_SQL}) s WHERE opctag IN ('Tools', 'Diameter')),
 t AS (SELECT *, row_number() OVER w AS rn, lag(monitor_toolno) OVER w AS pt, lag(monitor_nu) OVER w AS pn

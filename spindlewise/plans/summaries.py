@@ -3,6 +3,8 @@ alarm pareto, derived measures, status timeline and approximate statistics."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,13 +12,14 @@ from spindlewise.functions import decode as d
 from spindlewise.functions import durations as du
 from spindlewise.functions.keys import safe_add, safe_divide
 from spindlewise.operators.asof import asof_label
+from spindlewise.operators.series import date_spine
 from spindlewise.plans.alarms import ALARM_REPORT_SQL, alarm_report, mode_readings
 from spindlewise.plans.common import DEFAULT_AS_OF, MACHINE, SGT_ORDER
 from spindlewise.plans.cycles import counter_deltas, production_cycles, staged_for
-from spindlewise.plans.production import PRODUCTION_REPORT_SQL, production_report
+from spindlewise.plans.production import PRODUCTION_REPORT_SQL, production_report, production_report_job
 from spindlewise.plans.staging import STAGED_READINGS_SQL, decode_errors, decode_status
 from spindlewise.plans.utilization import UTILIZATION_REPORT_SQL, utilization_report
-from spindlewise.sources.tables import tag_log
+from spindlewise.sources.tables import read_table, tag_log
 
 # Span of the history covered by the status timeline (local time, end excluded).
 TIMELINE_START, TIMELINE_END = "2025-02-01 00:00:00", "2025-03-01 00:00:00"
@@ -103,6 +106,32 @@ def alarm_code_pareto(alarms: DataFrame) -> DataFrame:
                     share.alias("stopping_share"), rank.cast("int").alias("rank_no"))
 
 
+def production_calendar(report: DataFrame, roster: DataFrame) -> DataFrame:
+    """Production of every machine of the roster per calendar week, month and quarter.
+
+    Periods run without gaps from the report's first day to its last; one without production
+    has zeros.
+    """
+    days = report.agg(F.min("production_day").alias("first"), F.max("production_day").alias("last")).first()
+    spark, parts = report.sparkSession, ["week", "month", "quarter"]
+    spines = [spark.createDataFrame([], "period_type string, period_start date")]
+    if days["first"]:
+        for part in parts:
+            edges = spark.range(1).select(
+                F.date_trunc(part, F.lit(days["first"])).cast("date").cast("string"),
+                F.timestamp_add(part.upper(), F.lit(1), F.date_trunc(part, F.lit(days["last"]))).cast("date").cast("string")).first()
+            spines.append(date_spine(spark, part, *edges).select(F.lit(part), f"date_{part}"))
+    periods = reduce(DataFrame.union, spines).agg(F.collect_list(F.struct("*")).alias("periods"))
+    in_period = F.explode(F.array(*[F.struct(
+        F.lit(part).alias("period_type"), F.trunc("production_day", part).alias("period_start")) for part in parts]))
+    sums = report.select("*", in_period.alias("p")).groupBy(
+        F.col("production_machineno").alias("machine_code"), "p.period_type", "p.period_start").agg(
+        F.count(F.lit(1)).alias("cycles"), F.count_distinct("production_day").alias("production_days"),
+        F.sum("production_hitscount").alias("hits"), F.sum("production_processtime").alias("process_s"))
+    grid = roster.select("machine_code", F.explode(periods.scalar()).alias("p")).select("machine_code", "p.*")
+    return grid.join(sums, ["machine_code", "period_type", "period_start"], "left").na.fill(0)
+
+
 def safe_production_measures(prod: DataFrame) -> DataFrame:
     return prod.select(
         "production_machineno", "production_starttime", "production_progname",
@@ -187,6 +216,10 @@ def alarm_code_pareto_job(spark, data_dir):
     return alarm_code_pareto(alarm_report(staged, width))
 
 
+def production_calendar_job(spark, data_dir):
+    return production_calendar(production_report_job(spark, data_dir), read_table(spark, data_dir, "machine_roster"))
+
+
 def safe_production_measures_job(spark, data_dir):
     return safe_production_measures(_reports(spark, data_dir)[4])
 
@@ -212,6 +245,19 @@ def approx_alarm_code_frequencies_job(spark, data_dir):
 
 # ---- DuckDB SQL stating the same results, used to cross-check the jobs ------------------
 
+PRODUCTION_CALENDAR_SQL = f"""
+WITH r AS ({PRODUCTION_REPORT_SQL}),
+k AS (SELECT unnest(['week', 'month', 'quarter']) AS period_type),
+p AS (SELECT DISTINCT period_type, CAST(date_trunc(period_type, CAST(d AS DATE)) AS DATE) AS period_start
+      FROM k, (SELECT unnest(generate_series(min(production_day), max(production_day), INTERVAL 1 DAY)) AS d FROM r) x)
+SELECT machine_code, period_type, period_start, count(production_day) AS cycles,
+       count(DISTINCT production_day) AS production_days, coalesce(sum(production_hitscount), 0) AS hits,
+       coalesce(sum(production_processtime), 0) AS process_s
+FROM machine_roster CROSS JOIN p LEFT JOIN r
+  ON production_machineno = machine_code AND date_trunc(period_type, production_day) = period_start
+GROUP BY 1, 2, 3
+"""
+
 PROGRAM_PERFORMANCE_SQL = f"""
 SELECT production_machineno, production_progname, count(*) AS n_cycles,
        sum(production_hitscount) AS total_hits,

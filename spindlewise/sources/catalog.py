@@ -49,6 +49,25 @@ def scan_by_pattern(spark: SparkSession, data_dir: str, pattern: str,
                          for n in names})
 
 
+def scan_databases(spark: SparkSession, database_pattern: str, table_pattern: str,
+                   exclude: str | None = None) -> DataFrame:
+    """Every catalog table whose database and name match, as one table by column name.
+
+    Patterns are those of SQL LIKE and ignore case.  `source_relation` names each row's table.
+    """
+    def matches(name: str, pattern: str) -> bool:
+        return re.match(like_to_regex(pattern), name, re.IGNORECASE | re.DOTALL) is not None
+
+    names = [f"{database.name}.{table.name}" for database in spark.catalog.listDatabases()
+             if matches(database.name, database_pattern)
+             for table in spark.catalog.listTables(database.name)
+             if not table.isTemporary and matches(table.name, table_pattern)
+             and not (exclude and matches(table.name, exclude))]
+    if not names:
+        raise ValueError(f"no table matches {database_pattern!r} and {table_pattern!r}")
+    return union_tables({name.lower(): spark.table(name) for name in sorted(names)})
+
+
 def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Let the catalog table `name` (`database.table`) hold the Parquet files at `path`.
 

@@ -8,8 +8,9 @@ its row, and then published, merged or appended file by file.
 
 from __future__ import annotations
 
+import csv
 import hashlib
-import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,17 +28,52 @@ READING_KEY = ["machine_no", "timestamp_utc", "pointname"]
 LATEST_RANK = ["ingested_at", "value", "status", "timestamp_sgt"]
 
 
+def file_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files of a folder by the column names in their first lines."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                         F.col("_metadata.file_block_start").alias("block"))
+    first = lines.withColumn("row", F.monotonically_increasing_id()).filter("block = 0") \
+        .groupBy("file").agg(F.min_by("value", "row").alias("header")) \
+        .groupBy("header").agg(F.collect_list("file").alias("files"))
+    return {tuple(next(csv.reader([row.header.removeprefix("\ufeff")]), [])): row.files for row in first.collect()}
+
+
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed export CSV files as text under the declared schema.
+    """Read landed export CSV files as text, whatever the order of their columns.
 
-    The header names the columns; the file name of each row is kept as
-    `source_file`.
+    Columns are found by the names in each file's header, case ignored; others are left out,
+    and a file that lacks one raises an error.  Adds `source_file`, the name of the file, and
+    `broken_line`, the text of a line with more or fewer fields than its header (else NULL).
     """
-    schema = TAG_EXPORT_SCHEMA
-    text = (spark.read.schema(schema.__class__(schema.fields[:-1]))
-            .option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-            .csv(path))
-    return text.withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+    wanted = [f.name for f in TAG_EXPORT_SCHEMA if f.name != "source_file"]
+    parts = []
+    for header, files in file_headers(spark, path).items():
+        names = [name.strip().lower() for name in header]
+        missing = [name for name in wanted if name not in names]
+        if missing:
+            raise ValueError(f"no column {', '.join(missing)} in {files[0]}")
+        schema = ", ".join([*(f"c{i} string" for i in range(len(names))), "broken_line string"])
+        rows = (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
+                .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "broken_line")
+                .option("columnPruning", False).csv(files))
+        parts.append(rows.select(*[F.col(f"c{names.index(name)}").alias(name) for name in wanted], "broken_line",
+                                 F.col("_metadata.file_name").alias("source_file")))
+    if not parts:
+        return spark.createDataFrame([], TAG_EXPORT_SCHEMA).withColumn("broken_line", F.lit(None).cast("string"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def load_export_csv(spark: SparkSession, path: str, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Load a folder of CSV exports into the tables `rows`, `rejected` and `files` below `root`.
+
+    `files` has the rows loaded and the lines rejected per file.  Returns the loaded rows.
+    """
+    text = spark.read.parquet(publish_version(read_export_csv(spark, path), f"{root}/lines", name="table"))
+    broken = F.col("broken_line").isNotNull()
+    publish_version(text.filter(broken).select("source_file", "broken_line"), f"{root}/rejected", name="table")
+    publish_version(text.groupBy("source_file").agg(F.count_if(~broken).alias("n_loaded"), F.count_if(broken).alias("n_rejected")),
+                    f"{root}/files", name="table")
+    return spark.read.parquet(publish_version(type_export(text.filter(~broken), as_of, keep_file=True), f"{root}/rows", name="table"))
 
 
 def typed_timestamp(text) -> Column:
@@ -103,27 +139,28 @@ def merge_batch(raw: DataFrame, text: DataFrame, as_of: str = DEFAULT_AS_OF) ->
     """
     batch = type_export(text, as_of).filter(
         F.col("machine_no").isNotNull() & F.col("timestamp_utc").isNotNull())
-    both = (raw.select(*TAG_LOG_COLUMNS).withColumn("_src", F.lit(1))
-            .unionByName(batch.withColumn("_src", F.lit(2))))
+    # a stored row wins over its exact copy in the batch
+    both = (raw.select(*TAG_LOG_COLUMNS).withColumn("_src", F.lit(2))
+            .unionByName(batch.withColumn("_src", F.lit(1))))
     rest = [c for c in TAG_LOG_COLUMNS if c not in READING_KEY + LATEST_RANK]
     best = F.max(F.struct(*LATEST_RANK, *rest, "_src")).alias("_best")
     merged = both.groupBy(*READING_KEY).agg(
-        best, F.max(F.when(F.col("_src") == 1, F.lit(1)).otherwise(F.lit(0))).alias("_existed"))
+        best, F.max(F.when(F.col("_src") == 2, F.lit(1)).otherwise(F.lit(0))).alias("_existed"))
     return merged.select(*READING_KEY, *[F.col(f"_best.{c}").alias(c) for c in LATEST_RANK + rest],
-                         (F.col("_best._src") == 2).alias("_from_batch"), "_existed") \
+                         (F.col("_best._src") == 1).alias("_from_batch"), "_existed") \
         .select(*TAG_LOG_COLUMNS, "_from_batch", "_existed")
 
 
-def merge_into(raw: DataFrame, text: DataFrame, target: str,
+def merge_into(raw: DataFrame, text: DataFrame, root: str,
                as_of: str = DEFAULT_AS_OF) -> dict:
-    """Write the merged raw table to `target`; report rows written, inserted and replaced."""
+    """Publish the merged raw table as a version below `root`; report rows written, inserted and replaced."""
     merged = merge_batch(raw, text, as_of)
     obs = Observation("merge")
     observed = merged.observe(
         obs, F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("_from_batch") & (F.col("_existed") == 0)).alias("inserted"),
         F.count_if(F.col("_from_batch") & (F.col("_existed") == 1)).alias("replaced"))
-    observed.select(*TAG_LOG_COLUMNS).write.mode("overwrite").parquet(target)
+    publish_version(observed.select(*TAG_LOG_COLUMNS), root, name="table")
     return dict(obs.get)
 
 
@@ -169,10 +206,21 @@ def _state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{output_dir(spark)}/{job}/{tag}"
 
 
+def log_run(spark: SparkSession, state: str, **counts: int) -> None:
+    """Add a row with the counts of one run to the table `runs` below a job's folder."""
+    row = spark.range(1).select(F.current_timestamp().alias("finished_at"),
+                                *[F.lit(int(n)).cast("long").alias(name) for name, n in counts.items()])
+    row.coalesce(1).write.mode("append").parquet(f"{state}/runs")
+
+
 def ingest_tag_export_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF):
-    target = f'{_state_dir(spark, "ingest_tag_export", data_dir)}/{uuid.uuid4().hex[:12]}/tag_log'
-    ingest(read_table(spark, data_dir, "tag_export"), target, as_of)
-    return spark.read.parquet(target)
+    """Load the landed export as the current version of the raw table and log its row count."""
+    state = _state_dir(spark, "ingest_tag_export", data_dir)
+    rows = Observation("ingest")
+    typed = type_export(read_table(spark, data_dir, "tag_export"), as_of).observe(rows, F.count(F.lit(1)).alias("rows"))
+    version = publish_version(typed, f"{state}/tag_log", name="table")
+    log_run(spark, state, **rows.get)
+    return spark.read.parquet(version)
 
 
 def export_file_report_job(spark, data_dir):
@@ -186,18 +234,22 @@ def check_export_frequencies_job(spark, data_dir, as_of: str = DEFAULT_AS_OF):
 
 
 def merge_tag_batch_job(spark, data_dir, as_of: str = DEFAULT_AS_OF):
-    """Merge the landed batch into the stored table, which starts as the raw log."""
-    root = _state_dir(spark, "merge_tag_batch", data_dir) + "/tag_log"
-    stored = current_version(spark, root)
-    raw = spark.read.parquet(stored) if stored else tag_log(spark, data_dir)
-    merged = merge_batch(raw, read_table(spark, data_dir, "tag_export"), as_of)
-    return spark.read.parquet(publish_version(merged.select(*TAG_LOG_COLUMNS), root, name="merge"))
+    """Merge the raw log and the landed batch into the stored table; log rows inserted and replaced.
+
+    The log is merged in again each time, so readings that it has gained since are not missed.
+    """
+    state = _state_dir(spark, "merge_tag_batch", data_dir)
+    raw, stored = tag_log(spark, data_dir), current_version(spark, f"{state}/tag_log")
+    if stored:
+        raw = raw.unionByName(spark.read.parquet(stored))
+    log_run(spark, state, **merge_into(raw, read_table(spark, data_dir, "tag_export"), f"{state}/tag_log", as_of))
+    return spark.read.parquet(current_version(spark, f"{state}/tag_log"))
 
 
 def resume_export_ingest_job(spark, data_dir, as_of: str = DEFAULT_AS_OF):
     state = _state_dir(spark, "resume_export_ingest", data_dir)
-    ingest_files(read_table(spark, data_dir, "tag_export"), state + "/tag_log",
-                 state + "/loaded_files", as_of)
+    log_run(spark, state, **ingest_files(read_table(spark, data_dir, "tag_export"), state + "/tag_log",
+                                         state + "/loaded_files", as_of))
     return read_ingested(spark, state + "/tag_log").select(*TAG_LOG_COLUMNS, "source_file")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spindlewise.functions import decode as d
@@ -23,6 +24,7 @@ from spindlewise.plans.monitoring import FRESHNESS_LIMIT_MINUTES, utc_micros
 from spindlewise.plans.snapshot import live_status_code
 from spindlewise.plans.staging import staged_readings, tag_filter
 from spindlewise.session import shared_dir
+from spindlewise.sources.partitions import PartitionedTable, day_text
 from spindlewise.sources.tables import (TAG_LOG_COLUMNS, TAG_LOG_SCHEMA, current_version,
                                         path_exists, publish_version)
 
@@ -80,37 +82,31 @@ def stream_alarm_events(spark: SparkSession, source_dir: str, sink_dir: str, che
     return _run(writer, available_now, trigger_interval)
 
 
-def _upsert_by_day(batch: DataFrame, table: str, keys: list[str], rank: list[str]) -> None:
-    """Upsert `batch` rows into the table at `table`, partitioned by UTC day.
+def _upsert_by_day(batch: DataFrame, table: PartitionedTable) -> None:
+    """Upsert tag log rows into a table that is partitioned by UTC day.
 
     The day follows from the key, so only the days that the batch holds are read and
-    rewritten (dynamic partition overwrite).  Their old rows are first saved with
-    checkpoint() so the rewrite never reads files it is replacing.
+    replaced.  A batch that was stopped halfway and runs again gives the same rows.
     """
-    spark = batch.sparkSession
-    day = F.to_date("timestamp_utc")
-    if path_exists(spark, table):
-        touched = [row[0] for row in batch.select(day).distinct().collect()]
-        stored = F.col("utc_day").isin([d for d in touched if d])
-        if None in touched:
-            stored = stored | F.col("utc_day").isNull()
-        old = spark.read.parquet(table).filter(stored).select(*batch.columns)
-        batch = old.checkpoint().unionByName(batch)
-    (latest_per_key(batch, keys, rank).withColumn("utc_day", day).hint("rebalance", "utc_day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("utc_day").parquet(table))
+    batch = batch.select(*TAG_LOG_COLUMNS).withColumn("utc_day", day_text("timestamp_utc"))
+    touched = [row[0] for row in batch.select("utc_day").distinct().collect()]
+    old = table.read().filter(F.col("utc_day").isin(touched))
+    table.replace(latest_per_key(old.unionByName(batch), [*READING_KEY, "utc_day"], LATEST_RANK).hint("rebalance", "utc_day"))
 
 
-def stream_merge_tags(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
+def stream_merge_tags(spark: SparkSession, source_dir: str, table: str, root: str, checkpoint: str,
                       files_per_batch: int | None = None, available_now: bool = True,
                       trigger_interval: str = "5 minutes") -> StreamingQuery:
-    """Keep one row per reading key, the latest loaded, as readings arrive."""
-    rows = read_landed(spark, source_dir, files_per_batch)
-
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        _upsert_by_day(batch.select(*TAG_LOG_COLUMNS), table, READING_KEY, LATEST_RANK)
+    """Keep one row per reading key, the latest loaded, as readings arrive.
 
-    writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    `table` is a catalog table (`database.table`) whose files lie below `root`.  Its readers see
+    each day as it was before a batch or after it, also if the stream stops in between.
+    """
+    rows = read_landed(spark, source_dir, files_per_batch)
+    schema = T.StructType([*TAG_LOG_SCHEMA, T.StructField("utc_day", T.StringType())])
+    merged = PartitionedTable(spark, table, root, schema, "utc_day")
+    writer = rows.writeStream.foreachBatch(lambda batch, epoch_id: _upsert_by_day(batch, merged)) \
+        .option("checkpointLocation", checkpoint)
     return _run(writer, available_now, trigger_interval)
 
 
@@ -379,7 +375,7 @@ def _snapshot_state(spark: SparkSession, state_dir: str) -> tuple[DataFrame, Dat
 # ---- reading results -----------------------------------------------------------------
 
 def merged_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*TAG_LOG_COLUMNS)
+    return spark.table(table).select(*TAG_LOG_COLUMNS)
 
 
 def freshness_result(spark: SparkSession, flagged_table: str) -> DataFrame:

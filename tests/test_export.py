@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from spindlewise.sources import export as ex
+from spindlewise.sources.tables import current_version
 
 # Made-up export lines, including malformed fields and a payload holding commas and quotes.
 LINES = [
@@ -72,6 +73,6 @@ def test_merge_counts_inserts_and_replacements(spark, tmp_path):
     ], ex.TAG_EXPORT_SCHEMA)
     stats = ex.merge_into(raw, batch, str(tmp_path / "merged"))
     assert (stats["rows"], stats["inserted"], stats["replaced"]) == (2, 1, 1)
-    again = ex.merge_into(spark.read.parquet(str(tmp_path / "merged")), batch,
+    again = ex.merge_into(spark.read.parquet(current_version(spark, str(tmp_path / "merged"))), batch,
                           str(tmp_path / "merged2"))
-    assert again["rows"] == 2
+    assert (again["rows"], again["inserted"], again["replaced"]) == (2, 0, 0)
