@@ -11,7 +11,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +30,18 @@ REMEMBERED_WORDS = 150_000  # distinct pre-tokens that a worker keeps for later
 
 @lru_cache(maxsize=1)
 def character_classes() -> np.ndarray:
-    """The class of every code point."""
+    """The class of every code point, as the tokenizer library sees it.
+
+    Libraries know different versions of Unicode.  An encoding whose pattern matches only one
+    class, and whose tokens are single bytes, gives back just the characters of that class.
+    """
     classes = np.full(0x110000, SYMBOL, np.uint8)
-    planes = "".join(chr(c) if not 0xD800 <= c < 0xE000 else "!" for c in range(0x110000))
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (WHITE, r"\s+")):
-        for run in regex.finditer(pattern, planes):
-            classes[run.start():run.end()] = kind
+    planes = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    single = {bytes([b]): b for b in range(256)}
+    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (WHITE, r"\s")):
+        members = bytes(tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single, special_tokens={})
+                        .encode_ordinary(planes)).decode()
+        classes[np.frombuffer(members.encode("utf-32-le"), np.uint32)] = kind
     classes[ord(" ")] = SPACE
     return classes
 

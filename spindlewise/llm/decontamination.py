@@ -199,11 +199,18 @@ def without_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
 
 def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                           whole_documents: bool = True, **options) -> DataFrame:
-    """Drop the documents that hold benchmark text, or only the marked stretches of them."""
-    marked = find_benchmark_text(docs, benchmark, text_col, "_found", **options)
+    """Drop the documents that hold benchmark text, or only the marked stretches of them.
+
+    All columns are kept.  NULL and empty texts hold no benchmark text and stay, and rows that
+    repeat are judged one by one.
+    """
+    found = "_found"
+    while found in docs.columns:
+        found += "_"
+    marked = find_benchmark_text(docs, benchmark, text_col, found, **options)
     if whole_documents:
-        return marked.where(F.size("_found.runs") == 0).drop("_found")
-    return marked.withColumn(text_col, without_runs(F.col(text_col), F.col("_found.runs"))).drop("_found")
+        return marked.where(F.size(f"{found}.runs") == 0).drop(found)
+    return marked.withColumn(text_col, without_runs(F.col(text_col), F.col(f"{found}.runs"))).drop(found)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

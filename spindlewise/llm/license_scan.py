@@ -22,36 +22,39 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "This project is released under the Apache 2.0 license.",
         "under the Apache License, Version 2.0", "under the Apache License 2.0", "under the Apache 2.0 license",
-        "under Apache 2.0", "SPDX-License-Identifier: Apache-2.0"],
+        "under Apache 2.0", "Apache License Version 2.0", "License: Apache 2.0", "SPDX-License-Identifier: Apache-2.0"],
     "mit": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
         "under the MIT License", "under the terms of the MIT License", "under an MIT license", "under MIT license",
-        "The MIT License (MIT)", "SPDX-License-Identifier: MIT"],
+        "The MIT License (MIT)", "License: MIT", "MIT License Copyright", "SPDX-License-Identifier: MIT"],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "Released under the GNU GPL v3.",
         "under the GNU General Public License", "under the terms of the GNU General Public License",
-        "under the GNU GPL", "under the GPL", "under the GPLv2", "under the GPLv3", "SPDX-License-Identifier: GPL"],
+        "under the GNU GPL", "under the GPL", "under the GPLv2", "under the GPLv3",
+        "GNU General Public License Version", "under GPL version", "License: GPL", "SPDX-License-Identifier: GPL"],
     "lgpl": [
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
         "under the GNU Lesser General Public License", "under the terms of the GNU Lesser General Public License",
-        "under the GNU LGPL", "under the LGPL", "under the LGPLv3", "SPDX-License-Identifier: LGPL"],
+        "under the GNU LGPL", "under the LGPL", "under the LGPLv3",
+        "GNU Lesser General Public License Version", "License: LGPL", "SPDX-License-Identifier: LGPL"],
     "agpl": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
         "under the GNU Affero General Public License", "under the terms of the GNU Affero General Public License",
-        "under the GNU AGPL", "under the AGPL", "under the AGPLv3", "SPDX-License-Identifier: AGPL"],
+        "under the GNU AGPL", "under the AGPL", "under the AGPLv3",
+        "GNU Affero General Public License Version", "License: AGPL", "SPDX-License-Identifier: AGPL"],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
         "Released under the BSD 3-Clause License.",
         "under the BSD License", "under a BSD-style license", "under the BSD 2-Clause License",
-        "under the BSD 3-Clause License", "under the 3-Clause BSD License", "SPDX-License-Identifier: BSD"],
+        "under the BSD 3-Clause License", "under the 3-Clause BSD License", "License: BSD", "SPDX-License-Identifier: BSD"],
     "mpl-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
-        "under the Mozilla Public License 2.0", "under the MPL 2.0", "SPDX-License-Identifier: MPL-2.0"],
+        "under the Mozilla Public License 2.0", "under the MPL 2.0", "Mozilla Public License Version 2.0", "SPDX-License-Identifier: MPL-2.0"],
     "all-rights-reserved": ["All rights reserved.", "Copyright. All rights reserved."],
 }
 for code, name in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
@@ -61,6 +64,7 @@ for code, name in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-N
         f"Licensed under CC {code} 4.0.",
         f"This work is licensed under a Creative Commons {name} 4.0 International License.",
         f"under CC {code}", f"under a Creative Commons {name}", f"under the Creative Commons {name}",
+        f"Creative Commons {name} 4.0 International",
         f"SPDX-License-Identifier: CC-{code}"]
 UNKNOWN = "unknown"
 WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -69,15 +73,26 @@ FEATURES = 1 << 16
 BACKGROUND_DOCS = 500   # documents whose paragraphs stand for text that is no notice
 VARIANTS = 60           # altered copies of each notice to learn from
 SIMILARITY = 0.8        # share of a notice's word pairs that a stretch of text must hold
+EVIDENCE, COST = 6.0, 0.3   # the words of the shortest notices add up to 9, after a cost for each
 FOUND = "array<struct<paragraph: int, license: string, confidence: double, similarity: double, notice: string>>"
 
 
-def ngrams(words: list[bytes]) -> np.ndarray:
-    """Hashed words and word pairs, each once."""
+def hashed(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of the words and of the word pairs, in order."""
     hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
     pairs = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
-    both = np.concatenate((hashes, pairs)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(48)
-    return np.unique(both).astype(np.int64)
+    return tuple((h * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(48)).astype(np.int64) for h in (hashes, pairs))
+
+
+def ngrams(words: list[bytes]) -> np.ndarray:
+    """Hashed words and word pairs, each once."""
+    return np.unique(np.concatenate(hashed(words)))
+
+
+def most_in_a_row(values: np.ndarray) -> np.ndarray:
+    """The highest sum of consecutive values, by column."""
+    sums = np.cumsum(values, axis=0)
+    return (sums - np.minimum.accumulate(sums - values, axis=0)).max(axis=0)
 
 
 def paragraphs(text: bytes) -> Iterator[tuple[int, bytes, list[bytes]]]:
@@ -115,6 +130,20 @@ class LicenseModel:
         for number, (_, pairs) in enumerate(self.own):
             for pair in pairs:
                 self.holders[pair].append(number)
+        # what each feature says for a family and against it being none, and the most it says for any
+        self.evidence = self.weights[:, :-1] - self.weights[:, -1:]
+        self.strongest = self.evidence.max(axis=1)
+
+    def proposed(self, words: list[bytes]) -> set[str]:
+        """The families that the classifier sees anywhere in a text."""
+        single, pairs = hashed(words)
+        for table in (self.strongest[:, None], self.evidence):  # few texts pass the first
+            said = table[single] - COST
+            said[:-1] += table[pairs]
+            strong = most_in_a_row(said) >= EVIDENCE
+            if not strong.any():
+                return set()
+        return {self.families[i] for i in np.flatnonzero(strong)}
 
     def classify(self, words: list[bytes]) -> tuple[str, float]:
         features = ngrams(words)
@@ -122,14 +151,14 @@ class LicenseModel:
         best = int(np.argmax(logits))
         return self.families[best], float(1 / np.exp(logits - logits[best]).sum())
 
-    def stretches(self, words: list[bytes]) -> list[tuple[int, float, int, int, str]]:
-        """Stretches of words that hold most pairs of a notice, those with the most pairs first.
+    def stretches(self, words: list[bytes], families: set[str]) -> list[tuple[int, float, int, int, str]]:
+        """Stretches of words that hold most pairs of a families' notice, those with the most pairs first.
 
         Each is the number of pairs, their share, first word, end and family.
         """
         pairs = list(zip(words, words[1:]))
         present = Counter(number for pair in self.holders.keys() & set(pairs) for number in self.holders[pair])
-        likely = {n for n, count in present.items() if count >= SIMILARITY * len(self.own[n][1])}
+        likely = {n for n, count in present.items() if self.own[n][0] in families and count >= SIMILARITY * len(self.own[n][1])}
         if not likely:
             return []
         hits = defaultdict(list)
@@ -156,8 +185,11 @@ class LicenseModel:
         found = []
         for block in blocks(text):
             words = [word for _, _, own in block for word in own]
+            families = self.proposed(words)
+            if not families:
+                continue
             taken, notices = bytearray(len(words)), []
-            stretches = self.stretches(words)
+            stretches = self.stretches(words, families)
             line_of = np.repeat(np.arange(len(block)), [len(own) for _, _, own in block]) if stretches else None
             for _, similarity, start, end, family in stretches:
                 if any(taken[start:end]):
@@ -233,9 +265,10 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   background_docs: int = BACKGROUND_DOCS) -> DataFrame:
     """Licence notices, also those that are wrapped over several lines or stand within a text.
 
-    Lines are joined up to an empty one.  A stretch of them that holds most word pairs of a
-    usual notice is a candidate, and counts if the classifier names the same family.  Texts of `background_docs` documents,
-    drawn by a hash of their id, teach it what is no notice.
+    Lines are joined up to an empty one.  The classifier names the families that it sees among
+    their words; a prediction counts where a stretch of words holds most word pairs of a usual
+    notice of that family and is, taken alone, of that family too.  Texts of `background_docs`
+    documents, drawn by a hash of their id, teach it what is no notice.
 
     Returns one row per notice: doc_id, paragraph (number of its first line, from 0), license,
     confidence, similarity and notice (its lines, without comment marks).  Documents without one, NULL and empty texts included, have no row.

@@ -153,7 +153,11 @@ def score_quality(docs: DataFrame, model: NaiveBayesSvm, id_col: str = "doc_id",
 
 
 def drop_low_quality(docs: DataFrame, model: NaiveBayesSvm, text_col: str = "text") -> DataFrame:
-    """The rows whose text scores 0.5 or more, all columns kept."""
+    """The rows whose text scores 0.5 or more, all columns kept.
+
+    NULL and empty texts have the score of a text without n-grams, so they all stay or all go.
+    Rows that repeat are judged alike.
+    """
     return docs.where(scorer(model)(F.col(text_col).cast("binary")) >= 0.5)
 
 

@@ -142,9 +142,9 @@ def first_holders(contents: list[bytes], ids: np.ndarray, length: int) -> list[n
 def sort_suffixes(data: bytes, at: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes at the given positions by their first `depth` bytes.
 
-    A multikey quicksort takes eight bytes as one character and sorts all groups that
-    still tie by their next one, down to a shallow depth.  Blind tries order the groups
-    whose common prefix is longer.  Returns the order, and a number for each place in
+    Down to a shallow depth, eight bytes at a time are one key, and each pass sorts all
+    groups that still tie by their next key at once.  Blind tries order the groups whose
+    common prefix is longer.  Returns the order, and a number for each place in
     it that changes where the suffix differs from the one before.
     """
     padded = np.frombuffer(data + bytes(8), np.uint8)

@@ -24,8 +24,15 @@ def file_system(spark: SparkSession, path: str):
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
 
 
-def commit_marker(store: str, batch_id: str) -> str:
-    return f"{store}/commits/{sha256(batch_id.encode()).hexdigest()}"
+def committed(spark: SparkSession, store: str) -> dict[str, str]:
+    """The folder of each committed batch, by the digest of its id.
+
+    A marker's name says both, so it is complete as soon as it exists.  If two writers have
+    committed the same batch at once, the first name counts.
+    """
+    files, commits = file_system(spark, f"{store}/commits")
+    names = sorted((s.getPath().getName() for s in files.listStatus(commits)), reverse=True) if files.exists(commits) else []
+    return dict(name.split(".") for name in names)
 
 
 def inserted(counts: DataFrame) -> DataFrame:
@@ -41,31 +48,23 @@ def commit_batch(spark: SparkSession, store: str, batch_id: str, changes: DataFr
     subtracted and what counts now is added, so a batch is stored as one signed total for
     each key.  A NULL source or language is a key of its own; a NULL count adds no tokens.
 
-    The batch counts from the moment that its marker exists, which names the files.  A
-    batch whose marker exists is skipped (False is returned), and one that stopped
-    halfway leaves files that nothing reads.
+    The batch counts from the moment that its marker exists.  A batch that has one is
+    skipped (False is returned), and one that stopped halfway leaves files that nothing reads.
     """
-    files, marker = file_system(spark, commit_marker(store, batch_id))
-    if files.exists(marker):
+    digest, name = sha256(batch_id.encode()).hexdigest(), uuid.uuid4().hex
+    if digest in committed(spark, store):
         return False
     signed = changes.select(F.explode(F.array(
         F.struct(F.lit(-1).alias("sign"), F.col("before").alias("counted")),
         F.struct(F.lit(1).alias("sign"), F.col("after").alias("counted")))).alias("change")) \
         .where("change.counted IS NOT NULL").select("change.sign", "change.counted.*")
-    folder = f"deltas/{uuid.uuid4().hex}"
     signed.groupBy(KEYS).agg(
         F.sum("sign").cast("long").alias("n_docs"),
         F.sum(F.col("sign") * F.coalesce("n_tokens", F.lit(0))).cast("long").alias("n_tokens")) \
-        .write.parquet(f"{store}/{folder}")
-    try:
-        out = files.create(marker, False)
-    except Exception:
-        if files.exists(marker):  # another writer has committed the same batch meanwhile
-            return False
-        raise
-    out.write(bytearray(folder.encode()))
-    out.close()
-    return True
+        .write.parquet(f"{store}/deltas/{name}")
+    files, marker = file_system(spark, f"{store}/commits/{digest}.{name}")
+    files.create(marker, False).close()
+    return committed(spark, store)[digest] == name
 
 
 def totals(spark: SparkSession, store: str) -> DataFrame:
@@ -73,23 +72,38 @@ def totals(spark: SparkSession, store: str) -> DataFrame:
 
     Keys whose documents and tokens have all gone are left out.
     """
-    files, commits = file_system(spark, f"{store}/commits")
-    if not files.exists(commits):
+    folders = [f"{store}/deltas/{name}" for name in committed(spark, store).values()]
+    if not folders:
         return spark.createDataFrame([], TOTALS)
-    folders = [f"{store}/{row.value}" for row in spark.read.text(f"{store}/commits").collect()]
     return spark.read.schema(TOTALS).parquet(*folders).groupBy(KEYS) \
         .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")).where("n_docs <> 0 OR n_tokens <> 0")
 
 
-def count_tokens(docs: DataFrame, rank_path: str, tokenizer: str, text_col: str = "text") -> DataFrame:
-    """Source, language, tokenizer version and token count of each document."""
+def count_tokens(docs: DataFrame, rank_path: str, tokenizer: str, text_col: str = "text", keep: list[str] = ()) -> DataFrame:
+    """Source, language, tokenizer version and token count of each document, and the columns to keep."""
     return docs.select(F.col("source").cast("string"), F.col("lang").cast("string"), F.lit(tokenizer).alias("tokenizer"),
-                       F.size(encoder(rank_path)(F.col(text_col))).cast("long").alias("n_tokens"))
+                       F.size(encoder(rank_path)(F.col(text_col))).cast("long").alias("n_tokens"), *keep)
 
 
 def document_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token totals of the documents table, committed to a new store as its first batch."""
+    """Token totals of the documents table, from estimates that are then revised.
+
+    Every document is first counted by the size of its text, under the tokenizer `estimate`.
+    Once its tokens are counted the estimate is revised; that of a document without any tokens is
+    deleted, and the document is inserted anew.  The totals equal a direct count.
+    """
     store = run_dir(spark, "token-totals")
-    counts = count_tokens(read_table(spark, data_dir, "documents"), default_rank_path(), os.path.splitext(RANK_FILE)[0])
-    commit_batch(spark, store, "documents", inserted(counts))
+    docs = read_table(spark, data_dir, "documents")
+    sized = docs.select("source", "lang", "text", F.coalesce(F.octet_length("text") / 4, F.lit(0)).cast("long").alias("size"))
+    counted = count_tokens(sized, default_rank_path(), os.path.splitext(RANK_FILE)[0], keep=["size"])
+    counted.write.parquet(f"{store}/counted")
+    counts = spark.read.parquet(f"{store}/counted")
+    estimate = F.struct("source", "lang", F.lit("estimate").alias("tokenizer"), F.col("size").alias("n_tokens")).cast(COUNTED)
+    final, nothing = F.struct(*KEYS, "n_tokens").cast(COUNTED), F.lit(None).cast(COUNTED)
+    empty = counts.where("n_tokens = 0")
+    revised = counts.where("n_tokens > 0").select(estimate.alias("before"), final.alias("after"))
+    commit_batch(spark, store, "estimates", counts.select(nothing.alias("before"), estimate.alias("after")))
+    commit_batch(spark, store, "revisions", revised)
+    commit_batch(spark, store, "without tokens", empty.select(estimate.alias("before"), nothing.alias("after")).union(inserted(empty)))
+    commit_batch(spark, store, "revisions", revised)  # a batch that is sent again changes nothing
     return totals(spark, store)

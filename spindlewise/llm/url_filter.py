@@ -33,16 +33,16 @@ def url_path(url: Column) -> Column:
     return F.coalesce(path, F.lit(""))
 
 
-def host_suffixes(host: Column) -> Column:
-    """The host itself and each of its parent domains."""
+def host_suffixes(host: Column, depth: int) -> Column:
+    """The host itself and its parent domains, but for those of more than `depth` labels."""
     labels = F.split(host, r"\.", -1)
-    return F.transform(F.sequence(F.lit(1), F.size(labels)),
+    return F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - depth + 1), F.size(labels)),
                        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
 
 
-def path_prefixes(path: Column) -> Column:
-    """The empty prefix and each prefix of the path that ends in a slash."""
-    parts = F.split(path, "/", -1)
+def path_prefixes(path: Column, depth: int) -> Column:
+    """The empty prefix and each prefix of the path that ends in one of its first `depth` slashes."""
+    parts = F.split(path, "/", depth + 1)
     return F.transform(F.sequence(F.lit(0), F.size(parts) - 1),
                        lambda i: F.when(i == 0, F.lit("")).otherwise(
                            F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/"))))
@@ -58,7 +58,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id",
 
     `rules` has host, path and verdict.  A rule fits its host and all subdomains if the
     URL's path starts with the rule's.  Each distinct host and path is expanded into its
-    host suffixes times its path prefixes up to a slash; each rule is filed under its host
+    host suffixes times its path prefixes up to a slash, as deep as the deepest rule; each rule is filed under its host
     and its path's last slash.  The two meet on the first eight digits of their digests,
     then the whole digest and the rest of the rule's path are compared.  Of the rules that
     fit, the longest text wins, then the longer host, then `block`.
@@ -79,9 +79,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id",
         expression_digest(rule_host, F.regexp_extract(rule_path, r"(?s)\A(.*/)?", 0))
         .alias("rule_digest")).withColumn("short", F.substring("rule_digest", 1, 8))
 
+    # no rule has more labels or slashes than these
+    depth = rules.where("host <> ''").agg(F.max(F.size(F.split("host", r"\.", -1))), F.max(F.size(F.split(rule_path, "/", -1)) - 1)).first()
+    labels, slashes = (number or 1 for number in depth)
     asked = places.select("host", "path").where("host <> ''").distinct() \
-        .withColumn("suffix", F.explode(host_suffixes(F.col("host")))) \
-        .withColumn("prefix", F.explode(path_prefixes(F.col("path")))) \
+        .withColumn("suffix", F.explode(host_suffixes(F.col("host"), labels))) \
+        .withColumn("prefix", F.explode(path_prefixes(F.col("path"), slashes))) \
         .withColumn("digest", expression_digest(F.col("suffix"), F.col("prefix"))) \
         .withColumn("short", F.substring("digest", 1, 8))
     fits = (F.col("digest") == F.col("rule_digest")) & F.col("path").startswith(F.col("rule_path"))

@@ -9,7 +9,8 @@ import random
 import pytest
 import tiktoken
 
-from spindlewise.llm.byte_bpe import RANK_FILE, ByteBpe, decoder, encode_documents, load_ranks, token_digests
+from spindlewise.llm.byte_bpe import (LETTER, NUMBER, RANK_FILE, ByteBpe, character_classes, decoder,
+                                       encode_documents, load_ranks, token_digests)
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PARTS = ["a", "b", "s", "t", "'", "'re", "'ll", "'S", " ", "  ", "\n", "\t", "é", "1", "²", "!", "..", "the", "ing",
@@ -39,6 +40,14 @@ def test_ids_equal_those_of_the_library(vocabulary):
         assert bpe.decode(ids) == text.encode()
 
 
+def test_character_classes_are_those_of_the_library():
+    single = {bytes([b]): b for b in range(256)}
+    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000 and (c % 7 == 0 or c < 0x3000)]
+    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}")):
+        library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=single, special_tokens={})
+        assert [c for c in points if library.encode_ordinary(chr(c))] == [c for c in points if character_classes()[c] == kind]
+
+
 def test_results_whose_merge_ranks_below_their_own():
     """Made-up vocabularies in random order, where a merge can open a lower-ranked one."""
     rng = random.Random(4)

@@ -7,6 +7,25 @@ import random
 import corpus_pipeline
 
 
+def test_odd_rows_pass_through_all_stages(spark, tmp_path):
+    """Missing texts and ids, repeated rows, an empty table and columns with the stages' own names."""
+    columns = "doc_id long, text string, lang string, source string, n_chars long, fingerprint string, _found int, key int"
+    rows = [(1, None), (2, ""), (None, "a b c"), (None, "a b c"), (3, "d e f"), (3, "d e f"), (4, "x " * 50_000)]
+    spark.createDataFrame([(1, 1), (4, 1), (99, 0)], "doc_id long, quality int").write.parquet(f"{tmp_path}/a/labels.parquet")
+    spark.createDataFrame([(1, None), (None, "q r s")], "item_id long, text string").write.parquet(f"{tmp_path}/a/benchmark.parquet")
+    spark.createDataFrame([(i, t, "en", None, 0, "f", 1, 2) for i, t in rows], columns).write.parquet(f"{tmp_path}/a/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/a/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        kept = stage(spark, docs, f"{tmp_path}/a")
+        assert set(docs.columns) <= set(kept.columns), name
+        assert stage(spark, docs.limit(0), f"{tmp_path}/a").count() == 0, name
+        docs = spark.createDataFrame(kept.collect(), kept.schema)
+    left = sorted(((r.doc_id or 0, (r.text or "")[:5]) for r in docs.collect()))
+    assert left == [(0, "a b c"), (2, ""), (3, "d e f"), (4, "x x x")]
+    quality = corpus_pipeline.keep_good_text(spark, spark.read.parquet(f"{tmp_path}/a/documents.parquet"), f"{tmp_path}/a")
+    assert quality.columns == columns.replace(",", "").split()[::2] and quality.count() <= len(rows)
+
+
 def test_stages_drop_what_they_should(spark, tmp_path):
     """Made-up documents: good text, marked junk, copies, near copies and benchmark passages."""
     rng = random.Random(6)

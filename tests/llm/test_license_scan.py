@@ -47,6 +47,8 @@ UNSEEN = {
     "The code is licensed under the Apache License 2.0": "apache-2.0", "Distributed under the MIT license, see LICENSE.": "mit",
     "You may share these pictures under CC BY-SA 3.0 if you name us.": "cc-by-sa",
     "Published under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 licence": "cc-by-nc-sa",
+    "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007": "gpl", "Apache License Version 2.0, January 2004": "apache-2.0",
+    "Creative Commons Attribution 4.0 International": "cc-by", "License: MIT": "mit", "distributed under GPL version 2": "gpl",
     "This file is available under the BSD license.": "bsd", "It comes under the terms of the GNU Affero General Public License v3": "agpl",
 }
 
@@ -60,3 +62,21 @@ def test_wrapped_and_unseen_notices(spark):
     assert sorted((r.doc_id, r.paragraph, r.license) for r in found) == [
         (i, 2 if text.startswith("/*") else 1, family) for i, (text, family) in enumerate(notices)]
     assert {r.notice for r in found if r.doc_id == 3} == {WRAPPED["bsd"].replace("\n", " ")}
+
+
+def test_held_out_wordings_and_clean_text(spark):
+    """Notices with words added or left out, none of them a known wording: most are found, and ordinary
+    sentences about licences are not."""
+    rng = random.Random(6)
+    known = [(family, notice.split()) for family, notices in NOTICES.items() for notice in notices if len(notice.split()) > 9]
+    docs = []
+    for i in range(300):
+        family, words = rng.choice(known)
+        at = rng.randrange(len(words))
+        docs.append((i, " ".join([*words[:at], rng.choice(["really", "mostly", "hereby"]), *words[at + 1:]]), family))
+    clean = ["Drivers must renew their license every five years.", "The public library grants free access to this version.",
+             "General terms apply to the work of the foundation.", "He got a creative job at the common house in April."]
+    docs += [(1000 + i, text, None) for i, text in enumerate(clean * 5)]
+    found = {(r.doc_id, r.license) for r in find_licenses(spark.createDataFrame(docs, "doc_id long, text string, family string")).collect()}
+    right = sum((i, family) in found for i, _, family in docs[:300])
+    assert right >= 0.9 * 300 and not any(i >= 1000 for i, _ in found)

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from spindlewise.llm.token_rollups import COUNTED, commit_batch, inserted, totals
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from spindlewise.llm.byte_bpe import default_rank_path, encode_documents
+from spindlewise.llm.token_rollups import COUNTED, commit_batch, document_token_totals, inserted, totals
 
 
 def test_totals_follow_the_changes(spark, tmp_path):
@@ -24,3 +30,15 @@ def test_totals_follow_the_changes(spark, tmp_path):
     assert commit_batch(spark, store, "second/ü", frame)
     assert found() == {("a", "en", "v1"): (1, 9), ("a", "en", "v2"): (1, 4), (None, "de", "v1"): (1, 0)}
     assert commit_batch(spark, store, "none", frame.limit(0)) and len(found()) == 3
+
+
+def test_totals_of_documents_equal_a_direct_count(spark, tmp_path):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    rows = [("a", "en", "one two"), ("a", "en", None), ("a", None, ""), (None, "de", "drei"), ("a", "en", "one two")] * 3
+    docs = spark.createDataFrame(rows, "source string, lang string, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    exact = encode_documents(docs, rank_path=default_rank_path()).groupBy("source", "lang") \
+        .agg(F.count(F.lit(1)), F.sum(F.size("token_ids")).cast("long"))
+    got = document_token_totals(spark, str(tmp_path)).drop("tokenizer")
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in exact.collect()}

@@ -51,3 +51,10 @@ def test_no_rules_no_pages_and_repeated_rows(spark):
     assert {r.verdict for r in judge_urls(pages, none, otherwise="block").collect()} == {"block"}
     assert judge_urls(pages, spark.createDataFrame(SITE_RULES, RULE_SCHEMA)).count() == 4
     assert judge_urls(pages.limit(0), none).count() == 0
+
+
+def test_very_long_paths_and_hosts(spark):
+    urls = ["http://b.net/fr/" + "x/" * 20_000, "http://" + "a." * 20_000 + "b.net/fr/", "http://b.net" + "/" * 20_000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = judge_urls(pages, spark.createDataFrame([("b.net", "/fr/", "block")], RULE_SCHEMA)).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == ["block", "block", "allow"]
