@@ -59,6 +59,18 @@ def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return int(obs.get.get("n", 0))
 
 
+def new_version() -> str:
+    """A name for a new version of a table or a set of tables; later ones sort higher."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def make_current(spark: SparkSession, root: str, version: str) -> str:
+    """Let the complete version below `root` be the current one; returns its folder."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/current/{version}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+    return f"{root}/versions/{version}"
+
+
 def publish_version(df: DataFrame, root: str, partition_by: list[str] | None = None,
                     name: str = "rows") -> str:
     """Write `df` as a new version of the table at `root` and return the version's folder.
@@ -66,12 +78,9 @@ def publish_version(df: DataFrame, root: str, partition_by: list[str] | None = N
     Earlier versions stay as they are, so what was read from them stays readable.  The
     marker that makes a version current is written after all its rows.
     """
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = new_version()
     publish_table(df, f"{root}/versions/{version}", partition_by, name)
-    spark = df.sparkSession
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/current/{version}")
-    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
-    return f"{root}/versions/{version}"
+    return make_current(df.sparkSession, root, version)
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
