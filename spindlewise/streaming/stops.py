@@ -1,17 +1,16 @@
 """Alerts on machines that stand stopped for too long, kept right as late readings arrive.
 
-Spark's state store keeps the mode readings of each machine by local day.  A batch rewrites only
-the days that it has readings of, and works out the stops again that begin on those days, on the
-day after each, or run into them.
+Spark's state store keeps the mode readings of each machine in slots of a few hours, so a busy
+machine is spread over many tasks and a batch rewrites each slot that it has readings of once.
+The published table says of each slot how it begins and ends and which stops may be long;
+`long_stops` puts the slots of a machine together.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
@@ -21,132 +20,96 @@ from spindlewise.functions import durations as du
 from spindlewise.plans.common import DEFAULT_AS_OF, MACHINE, local_now
 from spindlewise.plans.monitoring import utc_micros
 from spindlewise.plans.staging import staged_readings
-from spindlewise.sources.partitions import PartitionedTable
+from spindlewise.sources.partitions import PartitionedTable, day_text
 from spindlewise.streaming.jobs import _run, read_landed
 
 LIMIT_SECONDS = 1800
-DAY_MICROS = 86_400_000_000
-# Readings of a machine that are held in memory before they go to the state store.
-PORTION = 50_000
+# Width of a slot: one task holds a machine's readings of one slot in memory at a time.
+SLOT_MICROS = 6 * 3_600_000_000
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
-READINGS = "readings array<struct<sgt: bigint, utc: bigint, value: string, stopped: boolean, code: string>>"
-STOPS = "array<struct<start: bigint, code: string, end: bigint>>"
-TABLE_SCHEMA = T.StructType([
-    T.StructField(MACHINE, T.StringType()), T.StructField("stop_start", T.TimestampNTZType()),
-    T.StructField("statuserrorcode", T.StringType()), T.StructField("stop_end", T.TimestampNTZType()),
-    T.StructField("stop_day", T.StringType())])
+READINGS = "sgt array<bigint>, utc array<bigint>, value array<string>, stopped array<boolean>, code array<string>"
+STOPS = "array<struct<start: bigint, code: string, end: bigint, leads: boolean>>"
+SLOTS = f"{MACHINE} string, slot bigint, ends_stopped boolean, first_other bigint, stops {STOPS}"
 
 
 class LongStops(StatefulProcessor):
-    """Per machine, the stops that begin on each day that a batch may have changed.
+    """Per machine and slot: whether its last reading is a stop, when its first other reading was,
+    and the stops that begin in it.
 
-    Stops that are still going on are given whatever their length, ended ones only if they are
-    longer than the limit.  A day without any gives an empty list, which withdraws earlier ones.
+    Stops without an end in the slot are given whatever their length, the others only if they
+    are longer than the limit.  One that `leads` the slot is a stop of its own only if the
+    slot before does not end stopped.
     """
 
     def __init__(self, limit_seconds: float):
         self.limit = limit_seconds * 1e6
 
     def init(self, handle) -> None:
-        self.readings = handle.getMapState("readings", "day bigint", READINGS)
-        # per day: whether its last reading is a stop, and when its first other reading was
-        self.days = handle.getMapState("days", "day bigint", "ends_stopped boolean, first_other bigint")
+        self.readings = handle.getValueState("readings", READINGS)
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        touched = set()
-        while portion := list(islice(rows, PORTION)):
-            touched |= self._store(portion)
-        summary = {day[0]: tuple(value) for day, value in self.days.iterator()}
-        order = sorted(summary)
-        for at in sorted(self._changed(touched, order, summary)):
-            yield Row(**{MACHINE: key[0], "day": order[at], "stops": self._stops(at, order, summary)})
-
-    def _store(self, portion: list[Row]) -> set[int]:
-        """Add readings to their days; repeated ones are kept once."""
-        by_day: dict[int, dict] = {}
-        for r in portion:
-            by_day.setdefault(r.sgt // DAY_MICROS, {})[r.sgt, r.utc, r.value] = (r.stopped, r.code)
-        for day, found in by_day.items():
-            found.update({(r[0], r[1], r[2]): (r[3], r[4]) for r in self._of(day)})
-            rows = [(*place, *found[place]) for place in sorted(found)]
-            self.readings.updateValue((day,), (rows,))
-            self.days.updateValue((day,), (rows[-1][3], next((r[0] for r in rows if not r[3]), None)))
-        return set(by_day)
-
-    def _of(self, day: int) -> Iterable:
-        return self.readings.getValue((day,))[0] if self.readings.containsKey((day,)) else []
-
-    @staticmethod
-    def _changed(touched: set[int], order: list[int], summary: dict) -> set[int]:
-        """Places in `order` of the days whose stops may differ after readings of `touched` came in."""
-        changed = set()
-        for at in (bisect_left(order, day) for day in touched):
-            changed |= {at, min(at + 1, len(order) - 1)}
-            # the stop that runs into the day began on the last day before with another reading, or after it
-            before = at - 1
-            while before >= 0 and summary[order[before]][0]:
-                changed.add(before)
-                if summary[order[before]][1] is not None:
-                    break
-                before -= 1
-        return changed
-
-    def _stops(self, at: int, order: list[int], summary: dict) -> list[tuple]:
+        stored = self.readings.get()
+        found = {(sgt, utc, value): (stopped, code) for sgt, utc, value, stopped, code in zip(*stored)} if stored else {}
+        before = len(found)
+        for r in rows:
+            found[r.sgt, r.utc, r.value] = (r.stopped, r.code)
+        if len(found) == before:
+            return
+        ordered = [(*place, *found[place]) for place in sorted(found)]
+        self.readings.update(tuple(map(list, zip(*ordered))))
+        yield Row(**{MACHINE: key[0], "slot": key[1], "ends_stopped": ordered[-1][3],
+                     "first_other": next((r[0] for r in ordered if not r[3]), None), "stops": self._stops(ordered)})
+
+    def _stops(self, ordered: list[tuple]) -> list[tuple]:
         stops, start = [], None
-        before = at > 0 and summary[order[at - 1]][0]
-        for sgt, _, _, stopped, code in self._of(order[at]):
-            if stopped and not before:
-                start = (sgt, code)
-            elif not stopped and start:
-                stops.append((*start, sgt))
+        for at, (sgt, _, _, stopped, code) in enumerate(ordered):
+            if stopped and start is None:
+                start = (sgt, code, at == 0)
+            elif not stopped and start is not None:
+                if sgt - start[0] > self.limit:
+                    stops.append((start[0], start[1], sgt, start[2]))
                 start = None
-            before = stopped
-        if start:
-            later = (summary[day][1] for day in islice(order, at + 1, None))
-            stops.append((*start, next((other for other in later if other is not None), None)))
-        return [s for s in stops if s[2] is None or s[2] - s[0] > self.limit]
+        if start is not None:
+            stops.append((start[0], start[1], None, start[2]))
+        return stops
 
 
-def _replace_days(batch: DataFrame, table: PartitionedTable) -> None:
-    """Let the stops of each machine and day of `batch` take the place of the stored ones."""
-    changed = batch.withColumn("stop_day", F.date_format(F.date_from_unix_date(F.col("day").cast("int")), "yyyy-MM-dd")).checkpoint()
-    days = [row[0] for row in changed.select("stop_day").distinct().collect()]
-    redone = changed.select(F.col(MACHINE).alias("_m"), F.col("stop_day").alias("_d"))
-    kept = table.read().filter(F.col("stop_day").isin(days)).join(
-        redone, F.col(MACHINE).eqNullSafe(F.col("_m")) & (F.col("stop_day") == F.col("_d")), "left_anti")
+def _local(micros: str) -> F.Column:
+    return F.timestamp_add("MICROSECOND", F.col(micros), F.lit("1970-01-01").cast("timestamp_ntz"))
 
-    def local(micros: str) -> F.Column:
-        return F.timestamp_add("MICROSECOND", F.col(micros), F.lit("1970-01-01").cast("timestamp_ntz"))
 
-    new = changed.select(MACHINE, "stop_day", F.inline("stops")).select(
-        MACHINE, local("start").alias("stop_start"), F.col("code").alias("statuserrorcode"),
-        local("end").alias("stop_end"), "stop_day")
-    table.replace(kept.unionByName(new).hint("rebalance", "stop_day"), emptied=days)
+def _replace_slots(batch: DataFrame, table: PartitionedTable) -> None:
+    """Let the slots of `batch` take the place of the stored ones."""
+    changed = batch.withColumn("day", day_text(_local("slot"))).checkpoint()
+    days = [row[0] for row in changed.select("day").distinct().collect()]
+    redone = changed.select(F.col(MACHINE).alias("_m"), F.col("slot").alias("_s"))
+    kept = table.read().filter(F.col("day").isin(days)).join(
+        redone, F.col(MACHINE).eqNullSafe(F.col("_m")) & (F.col("slot") == F.col("_s")), "left_anti")
+    table.replace(kept.unionByName(changed).hint("rebalance", "day"))
 
 
 def stream_long_stops(spark: SparkSession, source_dir: str, table: str, root: str, checkpoint: str,
                       limit_seconds: float = LIMIT_SECONDS, files_per_batch: int | None = None,
                       available_now: bool = True, trigger_interval: str = "1 minute") -> StreamingQuery:
-    """Keep the catalog table `table`, with files below `root`, of stops that are long or still going on.
+    """Keep the catalog table `table`, with files below `root`, of the slots and their long or open stops.
 
     A stop is an unbroken run of stopping modes, up to the next reading of any other mode.  Late
     readings lengthen, split or remove stops as if all had come in time order.  Read the
-    table with `long_stops`, which knows how long the open stops have lasted.  `files_per_batch`
-    bounds what one task takes in for a machine when the stream has much to catch up with.
+    table with `long_stops`, which knows how long the open stops have lasted.
     """
     modes = staged_readings(read_landed(spark, source_dir, files_per_batch), (d.STATUS,)) \
         .filter(F.col("machine_mode").isNotNull()).select(
             MACHINE, utc_micros("timestamp_sgt").alias("sgt"), utc_micros("timestamp_utc").alias("utc"), "value",
             F.col("machine_mode").isin(*d.STOPPING_MODES).alias("stopped"), F.col("statuserrorcode").alias("code"))
-    stops = modes.groupBy(MACHINE).transformWithState(
-        LongStops(limit_seconds), outputStructType=f"{MACHINE} string, day bigint, stops {STOPS}",
-        outputMode="Update", timeMode="None")
-    alerts = PartitionedTable(spark, table, root, TABLE_SCHEMA, "stop_day")
-    writer = stops.writeStream.outputMode("update").foreachBatch(lambda batch, epoch_id: _replace_days(batch, alerts)) \
+    in_slots = modes.withColumn("slot", F.col("sgt") - F.pmod("sgt", F.lit(SLOT_MICROS)))
+    slots = in_slots.groupBy(MACHINE, "slot").transformWithState(
+        LongStops(limit_seconds), outputStructType=SLOTS, outputMode="Update", timeMode="None")
+    alerts = PartitionedTable(spark, table, root, T.StructType.fromDDL(f"{SLOTS}, day string"), "day")
+    writer = slots.writeStream.outputMode("update").foreachBatch(lambda batch, epoch_id: _replace_slots(batch, alerts)) \
         .option("checkpointLocation", checkpoint)
-    # Only this state store has map state; a query keeps the one that it started with.
+    # Only this state store serves stateful processors; a query keeps the one that it started with.
     before = spark.conf.get(PROVIDER)
     spark.conf.set(PROVIDER, ROCKSDB)
     try:
@@ -160,6 +123,14 @@ def long_stops(spark: SparkSession, table: str, limit_seconds: float = LIMIT_SEC
 
     The limit must not be below the one that the stream was started with.
     """
+    in_order = Window.partitionBy(MACHINE).orderBy("slot")
+    later = Window.partitionBy(MACHINE).orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
+    stops = spark.table(table).select(
+        MACHINE, F.coalesce(F.lag("ends_stopped").over(in_order), F.lit(False)).alias("_goes_on"),
+        F.min("first_other").over(later).alias("_next_other"), "stops") \
+        .select(MACHINE, "_goes_on", "_next_other", F.inline("stops")).filter(~(F.col("leads") & F.col("_goes_on"))) \
+        .withColumn("end", F.coalesce("end", "_next_other")) \
+        .select(MACHINE, _local("start").alias("stop_start"), F.col("code").alias("statuserrorcode"), _local("end").alias("stop_end"))
     lasted = du.micros_between("stop_start", F.coalesce("stop_end", local_now(as_of)))
-    return spark.table(table).select(MACHINE, "stop_start", "statuserrorcode", "stop_end", (lasted / 1e6).alias("stop_s")) \
+    return stops.withColumn("stop_s", lasted / 1e6) \
         .filter(F.col("stop_s") > limit_seconds)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import Row
+
 from spindlewise.streaming import stops
 from tests.rows import frame, reading, status
 
@@ -71,3 +73,29 @@ def test_readings_in_any_order_give_the_same_stops(spark, tmp_path):
     stream = Stream(spark, str(tmp_path), "shuffled")
     for first in range(0, len(rows), 35):
         stream.land(*rows[first:first + 35])
+
+
+class Memory:
+    """Stands in for the state of one machine and slot, and counts the readings written to it."""
+
+    def __init__(self):
+        self.value, self.written = None, 0
+
+    def getValueState(self, name, schema):
+        return self
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value, self.written = value, self.written + len(value[0])
+
+
+def test_a_busy_slot_is_written_once_per_batch():
+    processor, memory, n = stops.LongStops(1800), Memory(), 120_000
+    processor.init(memory)
+    rows = [Row(sgt=at * 7919 % n * 1000, utc=0, value="", stopped=False, code=None) for at in range(n)]
+    assert len(list(processor.handleInputRows(("084", 0), iter(rows), None))) == 1
+    assert memory.written == n
+    # readings that are sent again change nothing
+    assert not list(processor.handleInputRows(("084", 0), iter(rows[:10]), None)) and memory.written == n
