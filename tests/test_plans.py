@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from spindlewise.operators.checks import equal_tables
 from spindlewise.plans import alarms, cycles, monitoring, snapshot, summaries, tables, utilization
 from spindlewise.plans.common import chunk_seconds_for
 from spindlewise.plans.production import production_report_from_staged
@@ -63,3 +64,8 @@ def test_chunked_plan_keeps_one_exchange_per_window(spark, data_root):
     staged = staged_readings(read_table(spark, data_dir, "tag_log"), ("Tools",))
     plan = plan_of(cycles.counter_deltas(staged, 3600))
     assert "_sq_chunk" in plan and "SinglePartition" not in plan
+
+
+def test_tables_are_compared_in_one_pass(spark):
+    plan = plan_of(equal_tables(spark.range(5), spark.range(1, 6)))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
