@@ -8,13 +8,15 @@ agreement job shows where the two readings of the same log differ.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewise.functions import decode as d
 from spindlewise.operators.checks import equal_tables
-from spindlewise.plans.staging import STAGED_COLUMNS, staged_readings
-from spindlewise.sources.tables import tag_log
+from spindlewise.plans.staging import KNOWN_TAGS, STAGED_COLUMNS, staged_readings
+from spindlewise.sources.tables import stored, tag_log
 
 POSITIONAL_COLUMNS = ["quality" if c == "status" else c for c in STAGED_COLUMNS[:21]]
 RE_HMS = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -31,7 +33,7 @@ def _after(v: Column, mark: str, width: int) -> Column:
 
 def positional_fields(value="value", tag="opctag") -> dict:
     v = F.col(value)
-    t = F.col(tag)
+    t = F.col(tag) if isinstance(tag, str) else tag
     hms = _after(v, "AR", 8)
     elapsed = F.when(hms.rlike(RE_HMS),
                      F.substring(hms, 1, 2).cast("int") * 3600 +
@@ -80,10 +82,21 @@ def positional_decode(raw: DataFrame) -> DataFrame:
 
 
 def decoder_agreement(raw: DataFrame) -> DataFrame:
-    """Rows on which the pattern and positional decoders disagree, tagged by side."""
-    pattern = staged_readings(raw).withColumnRenamed("status", "quality") \
-        .select(*POSITIONAL_COLUMNS)
-    return equal_tables(pattern, positional_decode(raw), columns=POSITIONAL_COLUMNS)
+    """Rows on which the pattern and positional decoders disagree, tagged by side.
+
+    Both decode the same readings, and what they decode follows from the payload and the tag,
+    which are shared columns.  So only readings that are decoded differently can give a row that
+    one side lacks, and only those are compared as tables.
+    """
+    pattern = stored(staged_readings(raw).withColumnRenamed("status", "quality").select(*POSITIONAL_COLUMNS), "readings")
+    differing = []
+    for tag in KNOWN_TAGS:  # readings of other tags have no decoded fields; one tag at a time keeps generated code small
+        fields = positional_fields(tag=F.lit(tag))
+        found = pattern.filter((F.col("opctag") == tag) & ~F.struct(*fields).eqNullSafe(F.struct(*fields.values())))
+        differing.append(found.withColumn("_positional", F.struct(*[c.alias(name) for name, c in fields.items()])))
+    both = stored(reduce(DataFrame.unionByName, differing), "decoded-differently")
+    positional = both.withColumns({name: F.col(f"_positional.{name}") for name in fields})
+    return equal_tables(both, positional, columns=POSITIONAL_COLUMNS)
 
 
 def positional_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:

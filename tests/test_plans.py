@@ -10,6 +10,7 @@ import pytest
 from spindlewise.operators.checks import equal_tables
 from spindlewise.plans import alarms, cycles, monitoring, snapshot, summaries, tables, utilization
 from spindlewise.plans.common import chunk_seconds_for
+from spindlewise.plans.positional import decoder_agreement
 from spindlewise.plans.production import production_report_from_staged
 from spindlewise.plans.staging import staged_readings
 from spindlewise.sources.tables import read_table
@@ -69,3 +70,8 @@ def test_chunked_plan_keeps_one_exchange_per_window(spark, data_root):
 def test_tables_are_compared_in_one_pass(spark):
     plan = plan_of(equal_tables(spark.range(5), spark.range(1, 6)))
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+def test_only_readings_decoded_differently_are_compared(spark, data_root):
+    plan = plan_of(decoder_agreement(read_table(spark, os.path.join(data_root, "sf0.001"), "tag_log")))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
