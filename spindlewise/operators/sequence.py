@@ -7,7 +7,8 @@ Here each key's rows are cut into time chunks.  Windows run within
 (key, chunk); a per-chunk summary (one row per chunk, aggregated map-side)
 carries the last value, first value or running total across chunk
 boundaries, and is joined back on (key, chunk).  The result equals the plain
-window; the largest task holds about `rows_per_chunk` rows.
+window; the largest task holds about `rows_per_chunk` rows.  The rows are stored
+before such a step, because it reads them twice and steps follow one another.
 
 The chunk width is a duration.  `plan_chunk_seconds` derives it from the most
 rows that any key has within one hour, so neither a stray clock nor a burst
@@ -22,9 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spindlewise.sources.tables import stored
+
 CHUNK_SECONDS_CONF = "spindlewise.sequence.chunkSeconds"
 ROWS_PER_CHUNK_CONF = "spindlewise.sequence.rowsPerChunk"
-DEFAULT_ROWS_PER_CHUNK = 2_000_000
+DEFAULT_ROWS_PER_CHUNK = 500_000
 # Time step in which rows are counted to find where a key is busiest.
 STEP_SECONDS = 3600
 # Chunk width meaning "one chunk per key" (every key is small enough).
@@ -150,7 +153,7 @@ class Sequence:
             if next:
                 fields.update({n: F.col("_sq_next_in").getField(n) for n in next})
             return out.withColumns(fields).drop("_sq_prev_in", "_sq_next_in")
-        out = base
+        out = base = stored(base, "sequence")
         aggs = []
         if prev:
             out = out.withColumn("_sq_prev_in", F.lag(_pack(prev)).over(w))
@@ -191,6 +194,7 @@ class Sequence:
         frame = self._window().rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         if self.single:
             return base.withColumn(out_col, agg("_sq_val").over(frame)).drop("_sq_val")
+        base = stored(base, "sequence")
         out = base.withColumn("_sq_run_in", agg("_sq_val").over(frame))
         summary = base.groupBy(*self._pk, "_sq_chunk").agg(agg("_sq_val").alias("_sq_tot"))
         before = self._chunk_window().rowsBetween(Window.unboundedPreceding, -1)

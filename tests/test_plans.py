@@ -67,6 +67,12 @@ def test_chunked_plan_keeps_one_exchange_per_window(spark, data_root):
     assert "_sq_chunk" in plan and "SinglePartition" not in plan
 
 
+def test_chunked_steps_read_stored_rows(spark, data_root):
+    """Each chunked step reads its input twice, so decoding must not be part of what it reads."""
+    staged = staged_readings(read_table(spark, os.path.join(data_root, "sf0.001"), "tag_log"), ("Tools",))
+    assert "StringEndsWith" not in plan_of(cycles.counter_deltas(staged, 3600))
+
+
 def test_tables_are_compared_in_one_pass(spark):
     plan = plan_of(equal_tables(spark.range(5), spark.range(1, 6)))
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
