@@ -26,6 +26,7 @@ SHALLOW = 16               # bytes that are sorted by words before the tries tak
 CHUNK_BYTES = 8 << 20      # text of one chunk
 CHUNKS_PER_SHARD = 4       # grams of so much text meet in one group
 PIECE_BYTES = 1 << 20      # text that is hashed at a time
+PART_BYTES = 8 << 20       # contents of runs that are compared at a time
 MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 GRAMS = "chunk long, shard long, grams binary, repeated binary"
@@ -139,6 +140,48 @@ def first_holders(contents: list[bytes], ids: np.ndarray, length: int) -> list[n
     return np.split(found, np.cumsum(counts)[:-1])
 
 
+def gram_ranges(grams: list[np.ndarray], parts: int) -> list[list[tuple[int, int]]]:
+    """Cut sorted lists of grams at common values into about `parts` ranges of like size.
+
+    Returns the first and last place of every range in each list; equal grams share a range.
+    """
+    ranked = np.sort(np.concatenate(grams))
+    edges = np.unique(ranked[np.arange(1, parts) * len(ranked) // parts]) if len(ranked) else ranked
+    places = [[0, *np.searchsorted(own, edges).tolist(), len(own)] for own in grams]
+    return [list(zip(own[:-1], own[1:])) for own in places]
+
+
+def contents_between(data: memoryview, ends: np.ndarray, first: int, last: int) -> list[bytes]:
+    """The contents from one place to another of those that lie one after the other in `data`."""
+    edges = ends[first:last + 1]
+    block, edges = data[edges[0]:edges[-1]].tobytes(), (edges - edges[0]).tolist()
+    return [block[start:end] for start, end in zip(edges[:-1], edges[1:])]
+
+
+def answer_contents(contents: list[list[bytes]], first_ids: list[np.ndarray], grams: list[np.ndarray],
+                    length: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each list of contents: into how many parts each falls whose strings have the same first
+    holder, how many strings each part has, and that holder's id."""
+    entries: dict[bytes, int] = {}
+    places = [np.array([entries.setdefault(c, len(entries)) for c in own], np.int64) for own in contents]
+    every, distinct = np.concatenate(places), list(entries)
+    least, keys = np.full(len(distinct), np.iinfo(np.int64).max), np.zeros(len(distinct), np.uint64)
+    np.minimum.at(least, every, np.concatenate(first_ids))
+    keys[every] = np.concatenate(grams)
+    found = [(np.array([len(c) - length + 1]), least[i:i + 1]) for i, c in enumerate(distinct)]
+    # contents that are alone with their gram share no string with another one
+    _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    mixed = np.flatnonzero(counts[inverse] > 1)
+    if len(mixed):
+        for i, holders in zip(mixed.tolist(), first_holders([distinct[i] for i in mixed], least[mixed], length)):
+            starts = np.flatnonzero(np.append(True, holders[1:] != holders[:-1]))
+            found[i] = np.diff(np.append(starts, len(holders))), holders[starts]
+    none = np.zeros(0, np.int64)
+    return [(np.array([len(found[i][0]) for i in place], np.int32),
+             np.concatenate([none, *(found[i][0] for i in place)]).astype(np.int32),
+             np.concatenate([none, *(found[i][1] for i in place)])) for place in map(np.ndarray.tolist, places)]
+
+
 def sort_suffixes(data: bytes, at: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes at the given positions by their first `depth` bytes.
 
@@ -270,35 +313,20 @@ def repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return table_of(schemas[RUNS], rows)
 
     def answer(table: pa.Table) -> pa.Table:
-        entries: dict[bytes, int] = {}
-        ids, keys, places = [], [], []
-        for sizes, data, first_ids, grams in zip(*(table[c].to_pylist() for c in ("sizes", "bytes", "first_ids", "grams"))):
-            ends = np.cumsum(np.frombuffer(sizes, np.int32)).tolist()
-            place = []
-            for start, end, doc, key in zip([0, *ends], ends, np.frombuffer(first_ids, np.int64).tolist(),
-                                            np.frombuffer(grams, np.uint64).tolist()):
-                number = entries.setdefault(data[start:end], len(entries))
-                if number == len(ids):
-                    ids.append(doc)
-                    keys.append(key)
-                else:
-                    ids[number] = min(ids[number], doc)
-                place.append(number)
-            places.append(place)
-        contents, least, keys = list(entries), np.array(ids, np.int64), np.array(keys, np.uint64)
-        found = [(np.array([len(c) - length + 1]), least[i:i + 1]) for i, c in enumerate(contents)]
-        # contents that are alone with their gram share no string with another one
-        _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
-        mixed = np.flatnonzero(counts[inverse] > 1)
-        if len(mixed):
-            for i, holders in zip(mixed.tolist(), first_holders([contents[i] for i in mixed], least[mixed], length)):
-                starts = np.flatnonzero(np.append(True, holders[1:] != holders[:-1]))
-                found[i] = np.diff(np.append(starts, len(holders))), holders[starts]
+        grams, first_ids = ([np.frombuffer(b, kind) for b in table[name].to_pylist()]
+                            for name, kind in (("grams", np.uint64), ("first_ids", np.int64)))
+        ends = [np.append(0, np.cumsum(np.frombuffer(b, np.int32), dtype=np.int64)) for b in table["sizes"].to_pylist()]
+        data = [memoryview(b.as_buffer()) for b in table["bytes"]]
+        found: list[list[tuple]] = [[] for _ in data]
+        for cuts in zip(*gram_ranges(grams, sum(map(len, data)) // PART_BYTES + 1)):
+            contents = [contents_between(data[i], ends[i], *cut) for i, cut in enumerate(cuts)]
+            answers = answer_contents(contents, *([values[i][slice(*cut)] for i, cut in enumerate(cuts)]
+                                                  for values in (first_ids, grams)), length)
+            for blob, own in zip(found, answers):
+                blob.append(own)
         return table_of(schemas[ANSWERS], [
-            (chunk, runs, np.array([len(found[i][0]) for i in place], np.int32).tobytes(),
-             np.concatenate([found[i][0] for i in place]).astype(np.int32).tobytes(),
-             np.concatenate([found[i][1] for i in place]).tobytes())
-            for chunk, runs, place in zip(table["chunk"].to_pylist(), table["runs"].to_pylist(), places)])
+            (chunk, runs, *(np.concatenate(column).tobytes() for column in zip(*own)))
+            for chunk, runs, own in zip(table["chunk"].to_pylist(), table["runs"].to_pylist(), found)])
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         own = Chunk(table, length, gram)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+from spindlewise.llm import repeated_text as repeated_text_module
 from spindlewise.llm.repeated_text import blind_trie, repeated_text, sort_suffixes
 
 SCHEMA = "doc_id long, text string, chunk string"
@@ -78,3 +79,16 @@ def test_odd_tables(spark):
     assert got == {(5, len(long)), (None, 0), (6, len(long))}
     assert repeated_text(docs.limit(0)).count() == 0
     assert {bytes(r.kept) for r in repeated_text(docs, keep_text=True).collect()} == {b"", long.encode(), b"!"}
+
+
+def test_contents_are_compared_in_parts(spark, monkeypatch):
+    import numpy as np
+    grams = [np.sort(np.random.default_rng(i).integers(0, 500, 4000).astype(np.uint64)) for i in range(3)]
+    cuts = list(zip(*repeated_text_module.gram_ranges(grams, 10)))
+    assert len(cuts) == 10 and max(sum(last - first for first, last in cut) for cut in cuts) < 1400
+    seen = [{int(g) for own, (first, last) in zip(grams, cut) for g in own[first:last]} for cut in cuts]
+    assert sum(map(len, seen)) == len(set().union(*seen))  # equal grams meet in one part
+    monkeypatch.setattr(repeated_text_module, "PART_BYTES", 3000)
+    docs = texts()
+    frame = spark.createDataFrame([(i, t, "clash") for i, t in docs], SCHEMA)
+    assert sorted(tuple(r) for r in repeated_text(frame, chunk_bytes=4000).collect()) == expected(docs, 50)
