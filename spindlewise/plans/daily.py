@@ -13,6 +13,7 @@ UTC.  A machine starts again from its last sound place before all that has chang
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from spindlewise.plans.refresh import PRODUCTION_TAGS, state_root
 from spindlewise.plans.staging import staged_readings
 from spindlewise.session import shared_dir
 from spindlewise.sources.partitions import PartitionedTable, day_text
-from spindlewise.sources.tables import tag_log
+from spindlewise.sources.tables import stored, tag_log
 
 READING = [MACHINE, *UTC_ORDER, "opctag", "monitor_progress", "monitor_program", "monitor_nu",
            "machine_mode", "alarm_alarmcode", "alarm_content"]
@@ -54,26 +55,35 @@ def _progress(readings: DataFrame) -> DataFrame:
 
 
 def _day_summaries(readings: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Per machine and day: the readings that later days need, and where its last cycles began."""
-    row, tag = F.struct(*READING), F.col("opctag")
-
-    def reading(holds: Column, order: list[str]) -> Column:
-        return F.when(holds, F.struct(F.struct(*order).alias("at"), row.alias("row")))
+    """Per machine and day: the readings that later days need, and where its last cycles began.
 
+    The times of those readings are found first, by an aggregation that holds only numbers, so
+    that just the readings of these times are sorted.
+    """
+    row, tag = F.struct(*READING), F.col("opctag")
     in_progress = (tag == d.STATUS) & F.col("monitor_progress").isNotNull()
-    lasts = readings.select(
-        "key", "day", "timestamp_utc",
-        reading(in_progress, ordered_by(UTC_ORDER, "monitor_progress")).alias("progress"),
-        reading((tag == d.TOOLS) & (F.col("monitor_nu") > 0), ordered_by(UTC_ORDER, "monitor_nu")).alias("counter"),
-        reading((tag == d.STATUS) & F.col("machine_mode").isNotNull(), ordered_by(SGT_ORDER, "machine_mode")).alias("mode"),
-        reading((tag == d.ERROR) & F.col("alarm_alarmcode").isNotNull(), ["timestamp_sgt"]).alias("alarm"))
-    began = numbered.filter("production_cycle_id > 0").groupBy("key", "production_cycle_id").agg(F.min("day").alias("began"))
-    cycles = numbered.join(began, ["key", "production_cycle_id"], "left").select(
-        "key", "day", "began", F.struct(F.struct(*ordered_by(UTC_ORDER, "monitor_progress")).alias("at"), "began").alias("cycle"))
-    return lasts.unionByName(cycles, allowMissingColumns=True).groupBy("key", "day").agg(
-        *[F.max(name).alias(name) for name in LAST], F.min("alarm").alias("alarm"),
+    wanted = {"progress": (in_progress, ordered_by(UTC_ORDER, "monitor_progress")),
+              "counter": ((tag == d.TOOLS) & (F.col("monitor_nu") > 0), ordered_by(UTC_ORDER, "monitor_nu")),
+              "mode": ((tag == d.STATUS) & F.col("machine_mode").isNotNull(), ordered_by(SGT_ORDER, "machine_mode")),
+              "alarm": ((tag == d.ERROR) & F.col("alarm_alarmcode").isNotNull(), ["timestamp_sgt"])}
+    best = {name: F.min if name == "alarm" else F.max for name in wanted}
+    times = stored(readings.groupBy("key", "day").agg(
         F.min("timestamp_utc").alias("first_utc"), F.max("timestamp_utc").alias("last_utc"),
-        F.max("cycle").alias("cycle"), F.max("began").alias("began"))
+        *[best[name](F.when(holds, F.col(order[0]))).alias(f"_{name}") for name, (holds, order) in wanted.items()]), "day-times")
+    at_time = {name: holds & F.col(order[0]).eqNullSafe(F.col(f"_{name}")) for name, (holds, order) in wanted.items()}
+    found = readings.join(times.drop("first_utc", "last_utc"), ["key", "day"]).filter(reduce(Column.__or__, at_time.values())).select(
+        "key", "day", *[F.when(at_time[name], F.struct(F.struct(*order).alias("at"), row.alias("row"))).alias(name)
+                        for name, (_, order) in wanted.items()])
+    # cycle numbers rise with the readings, so a day's last reading has its greatest number
+    in_day = numbered.select("key", "day", "production_cycle_id").distinct()
+    began = in_day.filter("production_cycle_id > 0").groupBy("key", "production_cycle_id").agg(F.min("day").alias("began"))
+    cycles = in_day.join(began, ["key", "production_cycle_id"], "left").select(
+        "key", "day", "began", F.struct("production_cycle_id", "began").alias("cycle"))
+    return found.unionByName(times.select("key", "day", "first_utc", "last_utc"), allowMissingColumns=True) \
+        .unionByName(cycles, allowMissingColumns=True).groupBy("key", "day").agg(
+            *[best[name](name).alias(name) for name in wanted],
+            F.min("first_utc").alias("first_utc"), F.max("last_utc").alias("last_utc"),
+            F.max("cycle").alias("cycle"), F.max("began").alias("began"))
 
 
 class DailyProduction:
@@ -130,7 +140,7 @@ class DailyProduction:
         start, end = F.lit(days[0]).cast("timestamp_ntz"), F.timestamp_add("DAY", F.lit(1), F.lit(days[-1]).cast("timestamp_ntz"))
         in_days = (F.col("timestamp_sgt") >= start) & (F.col("timestamp_sgt") < end)
         self.readings.replace(self._decoded(self.raw.filter(in_days)), days)
-        places = self._places(days).checkpoint()
+        places = stored(self._places(days), "places")
         first = places.agg(F.count(F.lit(1)).alias("n"), F.min(F.coalesce("place.day", F.lit(""))).alias("day")).first()
         if not first.n:
             return

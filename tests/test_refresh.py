@@ -6,10 +6,12 @@ import datetime as dt
 
 import pytest
 
-from spindlewise.plans import refresh
+from spindlewise.plans import daily, refresh
+from spindlewise.plans.cycles import assign_cycles
 from spindlewise.plans.daily import DailyProduction, daily_incremental_refresh
 from spindlewise.plans.production import production_report_from_staged
 from spindlewise.plans.staging import staged_readings
+from spindlewise.sources.partitions import day_text
 from tests.rows import WORKED_TIMELINE, frame, reading, status
 from tests.sqlcheck import normalize
 
@@ -77,3 +79,13 @@ def test_full_refresh_counts(spark, tmp_path):
     assert counts["production_report"] == counts["production_cycles"]
     report = spark.read.parquet(str(tmp_path / "full" / "check_report"))
     assert report.count() == 17
+
+
+def test_only_readings_that_may_be_a_days_last_are_sorted(spark):
+    raw = three_days(spark)
+    readings = staged_readings(raw).select(*daily.READING).withColumns({"key": daily._key(), "day": day_text("timestamp_sgt")})
+    summaries = daily._day_summaries(readings, assign_cycles(daily._progress(readings), 0))
+    plan = summaries._jdf.queryExecution().optimizedPlan().toString()
+    assert "_progress" in plan.split("Aggregate", 1)[1].split("Filter", 1)[1]
+    assert {row.progress["row"].timestamp_sgt for row in summaries.filter("key = '084' and day = '2024-01-01'").collect()} \
+        == {dt.datetime(2024, 1, 1, 23, 50)}
