@@ -26,7 +26,7 @@ from spindlewise.plans.staging import staged_readings, tag_filter
 from spindlewise.session import shared_dir
 from spindlewise.sources.partitions import PartitionedTable, day_text
 from spindlewise.sources.tables import (TAG_LOG_COLUMNS, TAG_LOG_SCHEMA, current_version,
-                                        path_exists, publish_version)
+                                        path_exists, publish_version, stored)
 
 READING_KEY = ["machine_no", "timestamp_utc", "pointname"]
 LATEST_RANK = ["ingested_at", "value", "status", "timestamp_sgt"]
@@ -300,11 +300,10 @@ def stream_production_cycles(spark: SparkSession, source_dir: str, state_dir: st
         b = seq.neighbours(both, prev={"_prev": "monitor_progress"})
         starts = (~F.col("_seed") & (F.col("monitor_progress") > 0) &
                   (F.col("_prev").isNull() | (F.col("_prev") == 0))).cast("long")
-        b = seq.running(b.withColumn("_start", starts), "_n", "_start", "sum")
-        b = seq.running(b, "_base", F.coalesce(F.col("_offset"), F.lit(0)), "max")
-        ids = seq.finish(b).filter(~F.col("_seed")).withColumn(
-            "production_cycle_id", (F.col("_base") + F.col("_n")).cast("long")) \
-            .select(*cols, "utc_day", "epoch", "production_cycle_id").checkpoint()
+        # the seed counts for all cycles up to it
+        b = seq.running(b, "production_cycle_id", F.coalesce("_offset", starts), "sum")
+        ids = stored(seq.finish(b).filter(~F.col("_seed"))
+                     .select(*cols, "utc_day", "epoch", "production_cycle_id"), "cycle-readings")
         _replace_parts(ids, readings_t, "utc_day")
         last = ids.groupBy(MACHINE, "utc_day").agg(
             F.max(F.struct(*cols[1:], "production_cycle_id")).alias("last"))
