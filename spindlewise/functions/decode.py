@@ -45,8 +45,11 @@ def tag_of(pointname) -> Column:
 
 def machine_code(machine_no) -> Column:
     """Machine number as a zero-padded three-digit code; NULL stays NULL."""
-    c = _col(machine_no)
-    return F.when(c.isNotNull(), F.format_string("%03d", c.cast("int")))
+    n = _col(machine_no).cast("int")
+    text = n.cast("string")
+    # padding is much faster than format_string, which every reading would pay for
+    return (F.when(n.between(0, 99), F.lpad(text, 3, "0"))
+            .when(n.between(-9, -1), F.concat(F.lit("-0"), F.substring(text, 2, 1))).otherwise(text))
 
 
 def extract(value, pattern: str, group: int = 1) -> Column:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from spindlewise.functions import decode as d
 from spindlewise.operators.asof import asof_label
 from spindlewise.plans.alarms import ALARM_REPORT_SQL, alarm_report
-from spindlewise.plans.common import MACHINE
+from spindlewise.plans.common import MACHINE, UTC_ORDER
 from spindlewise.plans.staging import publish_and_read
 from spindlewise.plans.cycles import (COUNTER_DELTAS_SQL, PRODUCTION_CYCLES_SQL, counter_deltas,
                                       production_cycles, staged_for)
+from spindlewise.sources.tables import stored
 
 PRODUCTION_COLUMNS = [
     "production_day", "production_machineno", "production_progname", "production_starttime",
@@ -25,7 +26,9 @@ PRODUCTION_COLUMNS = [
     "production_waitiingtime", "production_stoppingtime", "production_alarmcount",
     "production_hitscountfinish", "production_endtimefinish", "production_timelog",
 ]
-
+# What the report reads of the staged readings; the other fields need not be decoded.
+REPORT_READINGS = [MACHINE, *UTC_ORDER, "opctag", "monitor_progress", "monitor_program", "monitor_nu",
+                   "machine_mode", "alarm_alarmcode", "alarm_content"]
 
 
 def _cycle_struct() -> F.Column:
@@ -122,7 +125,9 @@ def production_report_from_staged(staged: DataFrame, chunk_seconds: int) -> Data
 def production_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the production table, publish it in full and return it."""
     staged, width = staged_for(spark, data_dir, d.STATUS, d.TOOLS, d.ERROR)
-    return publish_and_read(spark, production_report_from_staged(staged, width),
+    # cycles and downtime both read the Status readings, which are slow to decode
+    readings = stored(staged.select(*REPORT_READINGS), "readings")
+    return publish_and_read(spark, production_report_from_staged(readings, width),
                             "production_report", ["production_day"])
 
 

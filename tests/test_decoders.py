@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from spindlewise.functions.decode import machine_code
 from spindlewise.plans.positional import positional_decode
 from spindlewise.plans.staging import staged_readings
 from tests.rows import frame, reading
@@ -48,6 +49,13 @@ def test_status_run_time_past_a_day(spark):
     assert p["monitor_elapsed"] == 108001
 
 
+@pytest.mark.parametrize("number,code", [(7, "007"), (84, "084"), (999, "999"), (1000, "1000"), (0, "000"),
+                                         (-5, "-05"), (-10, "-10"), (None, None)])
+def test_machine_code(spark, number, code):
+    rows = spark.createDataFrame([(number,)], "machine_no smallint")
+    assert rows.select(machine_code("machine_no")).first()[0] == code
+
+
 def test_tools(spark):
     p, q = decode(spark, "Tools", "T12,NU3400")
     assert (p["monitor_toolno"], p["monitor_nu"]) == (12, 3400) == (q["monitor_toolno"], q["monitor_nu"])

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from spindlewise.operators.checks import equal_tables
-from spindlewise.plans import alarms, cycles, monitoring, snapshot, summaries, tables, utilization
+from spindlewise.plans import alarms, cycles, monitoring, production, snapshot, summaries, tables, utilization
 from spindlewise.plans.common import chunk_seconds_for
 from spindlewise.plans.positional import decoder_agreement
 from spindlewise.plans.production import production_report_from_staged
@@ -73,6 +73,15 @@ def test_chunked_steps_read_stored_rows(spark, data_root):
     assert "StringEndsWith" not in plan_of(cycles.counter_deltas(staged, 3600))
 
 
+def test_production_report_decodes_each_reading_once(spark, data_root, monkeypatch):
+    """Cycles and downtime both read the Status readings, so those are stored once decoded."""
+    build, given = production.production_report_from_staged, []
+    monkeypatch.setattr(production, "production_report_from_staged",
+                        lambda staged, width: given.append(plan_of(staged)) or build(staged, width))
+    production.production_report_job(spark, os.path.join(data_root, "sf0.001"))
+    assert "StringEndsWith" not in given[0] and "regexp_extract" not in given[0]
+
+
 def test_tables_are_compared_in_one_pass(spark):
     plan = plan_of(equal_tables(spark.range(5), spark.range(1, 6)))
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
