@@ -191,8 +191,8 @@ def stream_halfhour_hits(spark: SparkSession, source_dir: str, readings_table: s
     Stored state: the Tools readings (partitioned by local day) and each
     machine's last reading per day.  A micro-batch recomputes, per touched
     machine, only the days from the earliest day the batch touches; the
-    counter before that day is seeded from the per-day last readings.  Result
-    partitions (machine, day) of those days are replaced whole.
+    counter before that day is seeded from the per-day last readings.  The
+    result's partitions of those days are replaced whole.
     """
     staged = staged_readings(read_landed(spark, source_dir, files_per_batch), (d.TOOLS,))
     last_table = f"{readings_table}_last_per_day"
@@ -201,34 +201,28 @@ def stream_halfhour_hits(spark: SparkSession, source_dir: str, readings_table: s
         s = batch.sparkSession
         tools = batch.filter(F.col("monitor_nu").isNotNull()).select(
             MACHINE, *SGT_ORDER, "monitor_nu").checkpoint()
-        cuts = tools.groupBy(MACHINE).agg(F.min(F.to_date("timestamp_sgt")).alias("_cut"))
+        cuts = _machine_cuts(tools.withColumn("day", F.to_date("timestamp_sgt")), "day").checkpoint()
         first_cut = cuts.agg(F.min("_cut")).first()[0]
         if first_cut is None:
             return
         _append_state(tools, readings_table, epoch_id)
-        c = cuts.withColumnRenamed(MACHINE, "_m")
-        on_machine = F.col(MACHINE).eqNullSafe(F.col("_m"))
         history = (s.read.parquet(readings_table)
                    .filter(F.col("reading_day") >= F.lit(first_cut))
-                   .join(c, on_machine, "inner")
+                   .join(cuts, _on_machine(), "inner")
                    .filter(F.col("reading_day") >= F.col("_cut"))
-                   .drop("_m", "_cut", "epoch").checkpoint())
+                   .drop("_m", "_cut", "epoch"))
         if path_exists(s, last_table):
-            before = (s.read.parquet(last_table).join(c, on_machine, "inner")
+            before = (s.read.parquet(last_table).join(cuts, _on_machine(), "inner")
                       .filter(F.col("day") < F.col("_cut")))
             seeds = before.groupBy(MACHINE).agg(F.max("last").alias("last")) \
                 .select(MACHINE, "last.*")
         else:
             seeds = s.createDataFrame([], history.drop("reading_day").schema)
         result = _hits_from(history.drop("reading_day"), seeds)
-        (result.withColumn("machine_part", F.coalesce(F.col(MACHINE), F.lit("none")))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("machine_part", "day").parquet(result_table))
+        _replace_days(result, result_table, "day", cuts, first_cut)
         last = history.groupBy(MACHINE, F.col("reading_day").alias("day")).agg(
             F.max(F.struct(*SGT_ORDER, "monitor_nu")).alias("last"))
-        (last.withColumn("machine_part", F.coalesce(F.col(MACHINE), F.lit("none")))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("machine_part", "day").parquet(last_table))
+        _replace_days(last, last_table, "day", cuts, first_cut)
 
     writer = staged.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, trigger_interval)
@@ -243,6 +237,21 @@ def _on_machine() -> F.Column:
     return F.col(MACHINE).eqNullSafe(F.col("_m"))
 
 
+def _replace_days(new: DataFrame, table: str, day: str, cuts: DataFrame, first_cut) -> None:
+    """Let `new` take the place of each machine's rows from its cut on.
+
+    The table is partitioned by day alone, since a file per machine and day would take longer to
+    write than the rows themselves.  Rows of other machines in the same days are written again.
+    """
+    s = new.sparkSession
+    if path_exists(s, table):
+        kept = (s.read.parquet(table).filter(F.col(day) >= F.lit(first_cut)).join(
+            cuts, _on_machine() & (F.col(day) >= F.col("_cut")), "left_anti"))
+        new = new.unionByName(kept)
+    (stored(new, "days").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(day).parquet(table))
+
+
 def _replace_parts(df: DataFrame, table: str, *parts: str) -> None:
     (df.withColumn("machine_part", F.coalesce(F.col(MACHINE), F.lit("none")))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
